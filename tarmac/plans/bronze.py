@@ -132,3 +132,40 @@ def day_batch_calendar_report(spark: SparkSession, input_dir: str) -> DataFrame:
 def bronze_batch_sizes(spark: SparkSession, input_dir: str) -> DataFrame:
     cal = day_batch_calendar(read_flight_records(spark, input_dir), DEFAULT_BATCH_SIZE_DAYS)
     return batch_sizes(cal).select("batch_id", "first_day", "last_day", "days", "rows")
+
+
+# Reference SQL (DuckDB, over the delivered records as ``flight_records``) ------------
+
+# Each observed day with its 7-day batch number and row count.
+DAY_BATCH_CALENDAR_SQL = """
+WITH d AS (SELECT FlightDate, count(*) AS day_rows FROM flight_records WHERE FlightDate IS NOT NULL GROUP BY 1)
+SELECT CAST(FlightDate AS DATE) AS Date,
+       CAST((row_number() OVER (ORDER BY CAST(FlightDate AS DATE)) - 1) // 7 AS BIGINT) AS batch_id,
+       CAST(day_rows AS BIGINT) AS day_rows
+FROM d
+"""
+
+BRONZE_BATCH_SIZES_SQL = f"""
+WITH c AS ({DAY_BATCH_CALENDAR_SQL})
+SELECT batch_id, min(Date) AS first_day, max(Date) AS last_day, count(*) AS days, CAST(sum(day_rows) AS BIGINT) AS rows
+FROM c GROUP BY batch_id
+"""
+
+INGEST_BATCH_SUMMARY_SQL = """
+SELECT CAST(7 AS BIGINT) AS batch_size_days,
+       count(*) AS total_rows,
+       CAST(count(DISTINCT FlightDate) // 7 AS BIGINT) AS total_batches,
+       CAST(ceil(count(DISTINCT FlightDate) / 7.0) AS BIGINT) AS batches_written
+FROM flight_records
+"""
+
+BRONZE_DAY_BATCH_INGEST_SQL = f"""
+WITH c AS ({DAY_BATCH_CALENDAR_SQL})
+SELECT r.*, CAST(r.FlightDate AS DATE) AS Date, c.batch_id
+FROM flight_records r JOIN c ON CAST(r.FlightDate AS DATE) = c.Date
+"""
+
+# Bronze after streaming every record: each dated record once, with its parsed date.
+BRONZE_APPEND_SQL = """
+SELECT *, CAST(FlightDate AS DATE) AS Date FROM flight_records WHERE FlightDate IS NOT NULL
+"""

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tarmac.functions.flights import is_delayed
 from tarmac.operators.aggregates import build_marts
 from tarmac.plans.bronze import bronze_rows
-from tarmac.plans.silver import read_silver, replayed_silver, silver_rows
+from tarmac.plans.silver import INCREMENTAL_SILVER_SQL, SILVER_SQL, replayed_silver, silver_rows
 from tarmac.session import new_run_dir
 from tarmac.sources.flights import read_flight_records
 from tarmac.sources.schemas import FEATURE_MART_COLUMNS
@@ -127,3 +127,58 @@ def cleaning_rule_rejections(spark: SparkSession, input_dir: str) -> DataFrame:
         bronze.groupBy("FlightDate", first_failed_rule().alias("rule"))
         .agg(F.count(F.lit(1)).cast("bigint").alias("rows"))
     )
+
+
+# Reference SQL (DuckDB, over the delivered records as ``flight_records``) ------------
+
+ROUTE_DELAY_MART_SQL = f"""
+WITH silver AS ({SILVER_SQL})
+SELECT route, dep_hour, avg(ArrDelayMinutes) AS avg_arr_delay, avg(DepDelayMinutes) AS avg_dep_delay
+FROM silver GROUP BY route, dep_hour
+"""
+
+AIRLINE_DELAY_MART_SQL = f"""
+WITH silver AS ({SILVER_SQL})
+SELECT Marketing_Airline_Network, Flight_Number_Marketing_Airline,
+       avg(ArrDelayMinutes) AS avg_arr_delay, avg(DepDelayMinutes) AS avg_dep_delay
+FROM silver GROUP BY Marketing_Airline_Network, Flight_Number_Marketing_Airline
+"""
+
+MERGED_SILVER_ROUTE_MART_SQL = f"""
+WITH silver AS ({INCREMENTAL_SILVER_SQL})
+SELECT route, dep_hour, avg(ArrDelayMinutes) AS avg_arr_delay, avg(DepDelayMinutes) AS avg_dep_delay
+FROM silver GROUP BY route, dep_hour
+"""
+
+DELAY_FEATURE_MART_SQL = f"""
+WITH silver AS ({SILVER_SQL})
+SELECT ArrDelayMinutes, Distance, dep_hour, day_of_week, Flight_Number_Marketing_Airline, Origin,
+       CAST(CASE WHEN ArrDelayMinutes >= 15 THEN 1 ELSE 0 END AS INTEGER) AS is_delayed
+FROM silver
+"""
+
+DELAY_LABEL_BALANCE_SQL = f"""
+WITH silver AS ({SILVER_SQL}),
+labels AS (
+  SELECT 1 AS threshold, CASE WHEN ArrDelayMinutes >= 1 THEN 1 ELSE 0 END AS is_delayed FROM silver
+  UNION ALL
+  SELECT 15 AS threshold, CASE WHEN ArrDelayMinutes >= 15 THEN 1 ELSE 0 END AS is_delayed FROM silver),
+c AS (SELECT threshold, is_delayed, count(*) AS n FROM labels GROUP BY 1, 2),
+t AS (SELECT threshold, count(*) AS total FROM labels GROUP BY 1)
+SELECT CAST(c.threshold AS INTEGER) AS threshold, CAST(is_delayed AS INTEGER) AS is_delayed,
+       CAST(n AS BIGINT) AS rows, CAST(n AS DOUBLE) / total AS share, CAST(total AS DOUBLE) / (2.0 * n) AS balanced_weight
+FROM c JOIN t USING (threshold)
+"""
+
+CLEANING_RULE_REJECTIONS_SQL = """
+SELECT FlightDate,
+       CASE WHEN Cancelled IS NULL OR Cancelled <> 0 THEN 'cancelled'
+            WHEN DepTime IS NULL OR DepTime = '' THEN 'no_dep_time'
+            WHEN ArrTime IS NULL OR ArrTime = '' THEN 'no_arr_time'
+            WHEN DepDelayMinutes IS NULL THEN 'no_dep_delay'
+            WHEN ArrDelayMinutes IS NULL THEN 'no_arr_delay'
+            ELSE 'kept' END AS rule,
+       count(*) AS rows
+FROM flight_records WHERE FlightDate IS NOT NULL
+GROUP BY 1, 2
+"""

@@ -174,13 +174,18 @@ def regression_task(mart: DataFrame, numeric=NUMERIC_FEATURES, categorical=CATEG
 
 
 def run_classifier_tuning(spark: SparkSession, input_dir: str) -> str:
+    """The classification task on the feature mart built from ``input_dir``; returns the run's folder."""
+    mart = feature_mart_from_records(spark, input_dir, PIPELINE_DELAY_THRESHOLD)
+    return classifier_tuning_on(spark, mart, model_store(spark, input_dir))
+
+
+def classifier_tuning_on(spark: SparkSession, mart: DataFrame, store: str) -> str:
     """The whole classification task: tune, refit, evaluate, save model, log run, write importances.
 
-    Returns the run's folder.
+    Everything goes to a new run folder under ``store``; returns that folder.
     """
-    store = model_store(spark, input_dir)
     run = task_runs(spark, store, "classifier").next_path()
-    result = classification_task(feature_mart_from_records(spark, input_dir, PIPELINE_DELAY_THRESHOLD))
+    result = classification_task(mart)
     save_model(result.model, f"{run}/model")
     metrics = {k: result.report[k] for k in ("accuracy", "precision", "recall", "f1", "roc_auc")}
     append_run_record(spark, f"{store}/run_log", "flight_delay_logreg", "logistic_regression", metrics, result.best)
@@ -202,13 +207,18 @@ def run_classifier_tuning(spark: SparkSession, input_dir: str) -> str:
 
 
 def run_regressor_tuning(spark: SparkSession, input_dir: str) -> str:
+    """The regression task on the feature mart built from ``input_dir``; returns the run's folder."""
+    mart = feature_mart_from_records(spark, input_dir, PIPELINE_DELAY_THRESHOLD)
+    return regressor_tuning_on(spark, mart, model_store(spark, input_dir))
+
+
+def regressor_tuning_on(spark: SparkSession, mart: DataFrame, store: str) -> str:
     """The whole regression task: tune ridge, refit, evaluate, save model, log run, write importances.
 
-    Returns the run's folder.
+    Everything goes to a new run folder under ``store``; returns that folder.
     """
-    store = model_store(spark, input_dir)
     run = task_runs(spark, store, "regressor").next_path()
-    result = regression_task(feature_mart_from_records(spark, input_dir, PIPELINE_DELAY_THRESHOLD))
+    result = regression_task(mart)
     save_model(result.model, f"{run}/model")
     metrics = {k: result.report[k] for k in ("rmse", "mae", "r2")}
     append_run_record(spark, f"{store}/run_log", "flight_delay_ridge", "ridge", metrics, result.best)

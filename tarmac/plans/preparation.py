@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tarmac.operators.sampling import approximate_split, assign_folds, exact_sample, exact_train_test_split
-from tarmac.plans.gold import NOTEBOOK_DELAY_THRESHOLD, PIPELINE_DELAY_THRESHOLD, feature_mart_from_records
+from tarmac.plans.gold import DELAY_FEATURE_MART_SQL, NOTEBOOK_DELAY_THRESHOLD, PIPELINE_DELAY_THRESHOLD, feature_mart_from_records
 from tarmac.sources.schemas import FEATURE_MART_COLUMNS, NUMERIC_FEATURES
 
 SEED = 42
@@ -93,3 +93,27 @@ def numeric_feature_scaling_stats(spark: SparkSession, input_dir: str) -> DataFr
 def one_hot_origin_encoding(spark: SparkSession, input_dir: str) -> DataFrame:
     mart = feature_mart_from_records(spark, input_dir, PIPELINE_DELAY_THRESHOLD)
     return one_hot_categories(mart, "Origin")
+
+
+# Reference SQL (DuckDB, over the delivered records as ``flight_records``) ------------
+
+NUMERIC_FEATURE_SCALING_STATS_SQL = f"""
+WITH m AS ({DELAY_FEATURE_MART_SQL}),
+s AS (
+  SELECT 'Distance' AS feature, avg(Distance) AS mean, stddev_pop(Distance) AS std_pop FROM m
+  UNION ALL SELECT 'dep_hour', avg(dep_hour), stddev_pop(dep_hour) FROM m
+  UNION ALL SELECT 'day_of_week', avg(day_of_week), stddev_pop(day_of_week) FROM m
+  UNION ALL SELECT 'Flight_Number_Marketing_Airline', avg(Flight_Number_Marketing_Airline),
+                   stddev_pop(Flight_Number_Marketing_Airline) FROM m)
+SELECT feature, CAST(mean AS DOUBLE) AS mean, CAST(std_pop AS DOUBLE) AS std_pop,
+       CAST(CASE WHEN std_pop = 0 THEN 1.0 ELSE std_pop END AS DOUBLE) AS scale
+FROM s
+"""
+
+ONE_HOT_ORIGIN_ENCODING_SQL = f"""
+WITH m AS ({DELAY_FEATURE_MART_SQL}),
+c AS (SELECT Origin, count(*) AS rows FROM m WHERE Origin IS NOT NULL GROUP BY Origin)
+SELECT Origin, CAST(row_number() OVER (ORDER BY Origin) - 1 AS INTEGER) AS position, CAST(rows AS BIGINT) AS rows,
+       CAST(count(*) OVER () AS INTEGER) AS width
+FROM c
+"""

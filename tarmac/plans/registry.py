@@ -140,3 +140,114 @@ def experiment_run_log(spark: SparkSession, input_dir: str) -> DataFrame:
     log = run_log(read_predictions(spark, input_dir), read_runs(spark, input_dir))
     append_table(log, path)
     return read_table(spark, path).select(*log.columns)
+
+
+# Reference SQL (DuckDB, over ``prediction_log`` and ``experiment_runs``) ------------
+
+# Each logged score once, joined to its run.
+SCORED_ROWS_SQL = """
+SELECT p.*, r.experiment, r.model_name, r.task, r.status, r.started_at
+FROM (SELECT * FROM prediction_log QUALIFY row_number() OVER (PARTITION BY prediction_id) = 1) p
+JOIN experiment_runs r USING (run_id)
+"""
+
+RUN_CLASSIFICATION_METRICS_SQL = f"""
+WITH j AS ({SCORED_ROWS_SQL}),
+c AS (
+  SELECT run_id, count(*) AS rows,
+         count(*) FILTER (WHERE actual = 1 AND prediction = 1) AS tp,
+         count(*) FILTER (WHERE actual = 0 AND prediction = 1) AS fp,
+         count(*) FILTER (WHERE actual = 1 AND prediction = 0) AS fn,
+         count(*) FILTER (WHERE actual = 0 AND prediction = 0) AS tn
+  FROM j WHERE task = 'cls' GROUP BY run_id),
+r AS (
+  SELECT *, CASE WHEN tp + fp = 0 THEN 0.0 ELSE tp / (tp + fp) END AS precision,
+            CASE WHEN tp + fn = 0 THEN 0.0 ELSE tp / (tp + fn) END AS recall
+  FROM c)
+SELECT run_id, rows, tp, fp, fn, tn,
+       CASE WHEN rows = 0 THEN 0.0 ELSE (tp + tn) / rows END AS accuracy,
+       precision, recall,
+       CASE WHEN precision + recall = 0 THEN 0.0 ELSE 2 * precision * recall / (precision + recall) END AS f1
+FROM r
+"""
+
+# Share of (positive, negative) pairs ordered correctly, ties counting one half.
+RUN_ROC_AUC_SQL = f"""
+WITH j AS ({SCORED_ROWS_SQL}),
+c AS (SELECT run_id, actual, probability FROM j WHERE task = 'cls' AND probability IS NOT NULL),
+pairs AS (
+  SELECT pos.run_id,
+         sum(CASE WHEN pos.probability > neg.probability THEN 1.0
+                  WHEN pos.probability = neg.probability THEN 0.5 ELSE 0.0 END) AS u
+  FROM c pos JOIN c neg ON pos.run_id = neg.run_id AND pos.actual = 1 AND neg.actual = 0
+  GROUP BY pos.run_id),
+n AS (
+  SELECT run_id, count(*) AS scored_rows, count(*) FILTER (WHERE actual = 1) AS np,
+         count(*) FILTER (WHERE actual = 0) AS nn
+  FROM c GROUP BY run_id)
+SELECT n.run_id, scored_rows,
+       CASE WHEN np = 0 OR nn = 0 THEN NULL ELSE CAST(u AS DOUBLE) / (np * nn) END AS roc_auc
+FROM n LEFT JOIN pairs USING (run_id)
+"""
+
+RUN_LOG_LOSS_SQL = f"""
+WITH j AS ({SCORED_ROWS_SQL}),
+c AS (SELECT run_id, actual, least(greatest(probability, 1e-15), 1 - 1e-15) AS p
+      FROM j WHERE task = 'cls' AND probability IS NOT NULL)
+SELECT run_id, count(*) AS scored_rows, avg(-(actual * ln(p) + (1 - actual) * ln(1 - p))) AS log_loss
+FROM c GROUP BY run_id
+"""
+
+RUN_REGRESSION_METRICS_SQL = f"""
+WITH j AS ({SCORED_ROWS_SQL}),
+c AS (SELECT run_id, actual, prediction, avg(actual) OVER (PARTITION BY run_id) AS mean_actual
+      FROM j WHERE task = 'reg'),
+a AS (
+  SELECT run_id, count(*) AS rows, sum((actual - prediction) * (actual - prediction)) AS sse,
+         avg(abs(actual - prediction)) AS mae, sum((actual - mean_actual) * (actual - mean_actual)) AS sst
+  FROM c GROUP BY run_id)
+SELECT run_id, rows, sse / rows AS mse, sqrt(sse / rows) AS rmse, mae,
+       CASE WHEN sst = 0 THEN (CASE WHEN sse = 0 THEN 1.0 ELSE 0.0 END) ELSE 1 - sse / sst END AS r2
+FROM a
+"""
+
+EXPERIMENT_MODEL_COMPARISON_SQL = f"""
+WITH cls AS ({RUN_CLASSIFICATION_METRICS_SQL}),
+auc AS ({RUN_ROC_AUC_SQL}),
+reg AS ({RUN_REGRESSION_METRICS_SQL}),
+m AS (
+  SELECT r.experiment, r.run_id, r.model_name, r.task, r.started_at,
+         CASE WHEN r.task = 'cls' THEN cls.f1 END AS f1,
+         CASE WHEN r.task = 'cls' THEN auc.roc_auc END AS roc_auc,
+         CASE WHEN r.task = 'reg' THEN reg.rmse END AS rmse,
+         CASE WHEN r.task = 'reg' THEN reg.r2 END AS r2
+  FROM experiment_runs r
+  LEFT JOIN cls USING (run_id) LEFT JOIN auc USING (run_id) LEFT JOIN reg USING (run_id)
+  WHERE r.status = 'FINISHED' AND ((r.task = 'cls' AND cls.run_id IS NOT NULL) OR (r.task = 'reg' AND reg.run_id IS NOT NULL)))
+SELECT experiment, run_id, model_name, task, f1, roc_auc, rmse, r2,
+       row_number() OVER (PARTITION BY experiment
+                          ORDER BY CASE WHEN task = 'cls' THEN -f1 ELSE rmse END ASC NULLS LAST, started_at, run_id) = 1
+         AS is_best
+FROM m
+"""
+
+EXPERIMENT_RUN_LOG_SQL = f"""
+WITH cls AS ({RUN_CLASSIFICATION_METRICS_SQL}),
+auc AS ({RUN_ROC_AUC_SQL}),
+reg AS ({RUN_REGRESSION_METRICS_SQL}),
+n AS (SELECT run_id, count(DISTINCT prediction_id) AS scored_rows FROM prediction_log GROUP BY run_id)
+SELECT r.run_id, r.experiment, r.model_name, r.status, r.test_size, r.random_state, r.delay_threshold,
+       r.params.C AS C, r.params.max_iter AS max_iter, r.params.alpha AS alpha,
+       r.params.n_estimators AS n_estimators, r.params.max_depth AS max_depth, r.params.learning_rate AS learning_rate,
+       CAST(coalesce(n.scored_rows, 0) AS BIGINT) AS scored_rows,
+       CASE WHEN r.task = 'cls' THEN cls.accuracy END AS accuracy,
+       CASE WHEN r.task = 'cls' THEN cls.precision END AS precision,
+       CASE WHEN r.task = 'cls' THEN cls.recall END AS recall,
+       CASE WHEN r.task = 'cls' THEN cls.f1 END AS f1,
+       CASE WHEN r.task = 'cls' THEN auc.roc_auc END AS roc_auc,
+       CASE WHEN r.task = 'reg' THEN reg.rmse END AS rmse,
+       CASE WHEN r.task = 'reg' THEN reg.mae END AS mae,
+       CASE WHEN r.task = 'reg' THEN reg.r2 END AS r2
+FROM experiment_runs r
+LEFT JOIN n USING (run_id) LEFT JOIN cls USING (run_id) LEFT JOIN auc USING (run_id) LEFT JOIN reg USING (run_id)
+"""

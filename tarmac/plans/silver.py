@@ -56,7 +56,7 @@ def read_silver(spark: SparkSession, path: str) -> DataFrame:
     return read_table(spark, path, SILVER_SCHEMA).select(*SILVER_COLUMNS)
 
 
-def _load_dates(df: DataFrame) -> list[str]:
+def load_dates(df: DataFrame) -> list[str]:
     """Distinct flight dates of a load; bounded by the calendar, not by row count."""
     return [r[0] for r in df.select("FlightDate").where(F.col("FlightDate").isNotNull()).distinct().collect()]
 
@@ -77,7 +77,7 @@ def merge_into_silver(
         inserted = rows.checkpoint() if keep_inserted else rows
         create_table(inserted, table.next_path(), SILVER_PARTITION_COLUMNS)
         return inserted if keep_inserted else None
-    dates = _load_dates(rows)
+    dates = load_dates(rows)
     target = read_silver(spark, current).where(F.col("FlightDate").isin(dates))
     inserted = insert_only_merge(rows, target, SILVER_MERGE_KEYS)
     if keep_inserted:
@@ -162,3 +162,138 @@ def silver_incremental_merge(spark: SparkSession, input_dir: str) -> DataFrame:
     merger = IncrementalSilverMerge(spark, f"{run}/silver", f"{run}/applied_loads")
     merger.run(records)
     return read_silver(spark, merger.table.current_path())
+
+
+def optimize_silver_layout(spark: SparkSession, silver_base: str, target_file_bytes: int | None = None) -> str:
+    """Cluster each date partition by ``route`` and compact it; the rewrite becomes the current version.
+
+    Reads the current version and writes the next one, so the path being read
+    is never overwritten; readers switch once the new version has committed.
+    """
+    from tarmac.operators.layout import TARGET_FILE_BYTES, clustered_compacted, write_layout
+    from tarmac.sources.tables import total_bytes
+
+    table = VersionedTable(spark, silver_base)
+    current = table.current_path()
+    if current is None:
+        raise FileNotFoundError(f"no silver table under {silver_base}")
+    rows = clustered_compacted(
+        read_silver(spark, current),
+        SILVER_PARTITION_COLUMNS,
+        ["route"],
+        ["dep_hour", "Flight_Number_Marketing_Airline"],
+        total_bytes(spark, current),
+        target_file_bytes or TARGET_FILE_BYTES,
+    )
+    target = table.next_path()
+    write_layout(rows, target, SILVER_PARTITION_COLUMNS)
+    return target
+
+
+def silver_layout_optimize(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Create silver from all records, then rewrite it clustered by route and compacted."""
+    run = new_run_dir(spark, "silver_layout_optimize")
+    refresh_silver(spark, bronze_rows(read_flight_records(spark, input_dir)), f"{run}/silver")
+    return read_silver(spark, optimize_silver_layout(spark, f"{run}/silver"))
+
+
+# Late deliveries checked against silver built from earlier ones.
+NEW_KEYS_CUTOFF = "2024-03-20 06:00:00"
+
+
+def silver_merge_new_keys(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Cleaned rows delivered at or after the cutoff whose key silver from earlier deliveries lacks."""
+    cleaned = silver_rows(bronze_rows(read_flight_records(spark, input_dir)), keep=["delivered_at"])
+    cutoff = F.to_timestamp_ntz(F.lit(NEW_KEYS_CUTOFF))
+    target = cleaned.where(F.col("delivered_at") < cutoff)
+    source = cleaned.where(F.col("delivered_at") >= cutoff)
+    return insert_only_merge(source, target, SILVER_MERGE_KEYS).select(*SILVER_COLUMNS)
+
+
+def merge_load_counts(records: DataFrame, load_col: str = "delivered_at") -> DataFrame:
+    """Per load: rows delivered, rows passing cleaning, rows inserted and rows skipped as known keys."""
+    cleaned = silver_rows(bronze_rows(records), keep=[load_col])
+    inserted = replay_insert_only_loads(cleaned, SILVER_MERGE_KEYS, load_col)
+    source = records.groupBy(load_col).agg(F.count(F.lit(1)).alias("source_rows"))
+    clean_n = cleaned.groupBy(load_col).agg(F.count(F.lit(1)).alias("cleaned_rows"))
+    ins_n = inserted.groupBy(load_col).agg(F.count(F.lit(1)).alias("inserted_rows"))
+    joined = source.join(clean_n, load_col, "left").join(ins_n, load_col, "left")
+    c, i = F.coalesce(F.col("cleaned_rows"), F.lit(0)), F.coalesce(F.col("inserted_rows"), F.lit(0))
+    return joined.select(
+        load_col,
+        F.col("source_rows").cast("bigint").alias("source_rows"),
+        c.cast("bigint").alias("cleaned_rows"),
+        i.cast("bigint").alias("inserted_rows"),
+        (c - i).cast("bigint").alias("skipped_rows"),
+    )
+
+
+def merge_load_metrics(spark: SparkSession, input_dir: str) -> DataFrame:
+    return merge_load_counts(read_flight_records(spark, input_dir))
+
+
+# Reference SQL (DuckDB, over the delivered records as ``flight_records``) ------------
+
+# Silver as created from every delivered record.
+SILVER_SQL = """
+SELECT FlightDate, Flight_Number_Marketing_Airline, ArrDelayMinutes, DepDelayMinutes, Distance,
+       CAST(CASE WHEN DepTime = '2400' THEN 0 ELSE CAST(substr(DepTime, 1, 2) AS INTEGER) END AS INTEGER) AS dep_hour,
+       CAST(isodow(CAST(FlightDate AS DATE)) AS INTEGER) AS day_of_week,
+       Origin || Dest AS route,
+       Year, Origin, Marketing_Airline_Network
+FROM flight_records
+WHERE FlightDate IS NOT NULL AND Cancelled = 0 AND DepTime <> '' AND ArrTime <> ''
+  AND DepDelayMinutes IS NOT NULL AND ArrDelayMinutes IS NOT NULL
+"""
+
+# Silver rows that keep their delivery.
+SILVER_WITH_LOAD_SQL = SILVER_SQL.replace("Marketing_Airline_Network\nFROM", "Marketing_Airline_Network, delivered_at\nFROM")
+
+# Silver after applying every delivery in order with the insert-only merge: a row is
+# inserted when no earlier delivery carried a cleaned row with its key.
+INCREMENTAL_SILVER_SQL = f"""
+WITH s AS ({SILVER_WITH_LOAD_SQL})
+SELECT FlightDate, Flight_Number_Marketing_Airline, ArrDelayMinutes, DepDelayMinutes, Distance,
+       dep_hour, day_of_week, route, Year, Origin, Marketing_Airline_Network
+FROM s
+WHERE NOT EXISTS (
+  SELECT 1 FROM s e
+  WHERE e.FlightDate = s.FlightDate
+    AND e.Flight_Number_Marketing_Airline = s.Flight_Number_Marketing_Airline
+    AND e.delivered_at < s.delivered_at)
+"""
+
+# Rows delivered from the cutoff on whose key no earlier cleaned row carries.
+SILVER_MERGE_NEW_KEYS_SQL = f"""
+WITH s AS ({SILVER_WITH_LOAD_SQL})
+SELECT FlightDate, Flight_Number_Marketing_Airline, ArrDelayMinutes, DepDelayMinutes, Distance,
+       dep_hour, day_of_week, route, Year, Origin, Marketing_Airline_Network
+FROM s
+WHERE s.delivered_at >= TIMESTAMP '{NEW_KEYS_CUTOFF}'
+  AND NOT EXISTS (
+    SELECT 1 FROM s t
+    WHERE t.delivered_at < TIMESTAMP '{NEW_KEYS_CUTOFF}'
+      AND t.FlightDate = s.FlightDate
+      AND t.Flight_Number_Marketing_Airline = s.Flight_Number_Marketing_Airline)
+"""
+
+# Rows delivered, cleaned, inserted and skipped per delivery.
+MERGE_LOAD_METRICS_SQL = f"""
+WITH s AS ({SILVER_WITH_LOAD_SQL}),
+ins AS (
+  SELECT delivered_at FROM s
+  WHERE NOT EXISTS (
+    SELECT 1 FROM s e
+    WHERE e.FlightDate = s.FlightDate
+      AND e.Flight_Number_Marketing_Airline = s.Flight_Number_Marketing_Airline
+      AND e.delivered_at < s.delivered_at)),
+src AS (SELECT delivered_at, count(*) AS source_rows FROM flight_records GROUP BY 1),
+cl AS (SELECT delivered_at, count(*) AS cleaned_rows FROM s GROUP BY 1),
+io AS (SELECT delivered_at, count(*) AS inserted_rows FROM ins GROUP BY 1)
+SELECT src.delivered_at,
+       CAST(source_rows AS BIGINT) AS source_rows,
+       CAST(coalesce(cleaned_rows, 0) AS BIGINT) AS cleaned_rows,
+       CAST(coalesce(inserted_rows, 0) AS BIGINT) AS inserted_rows,
+       CAST(coalesce(cleaned_rows, 0) - coalesce(inserted_rows, 0) AS BIGINT) AS skipped_rows
+FROM src LEFT JOIN cl USING (delivered_at) LEFT JOIN io USING (delivered_at)
+"""

@@ -59,10 +59,14 @@ def linear_coefficients(model: PipelineModel, numeric: Sequence[str], categorica
     return [(n, float(c)) for n, c in zip(names, coefs)] + [("intercept", float(est.intercept))]
 
 
+def importance_shares(coefficients: Sequence[float]) -> list[float]:
+    """Absolute coefficients over their sum (all zeros when every coefficient is 0)."""
+    a = np.abs(np.asarray(coefficients, dtype=float))
+    total = a.sum()
+    return [float(v) for v in (a / total if total > 0 else np.zeros_like(a))]
+
+
 def coefficient_importance(model: PipelineModel, numeric: Sequence[str], categorical: Sequence[str]) -> list[tuple[str, float]]:
     """Each feature's absolute coefficient over the sum of all of them (intercept excluded)."""
     pairs = [p for p in linear_coefficients(model, numeric, categorical) if p[0] != "intercept"]
-    a = np.abs(np.array([c for _, c in pairs]))
-    total = a.sum()
-    shares = a / total if total > 0 else np.zeros_like(a)
-    return [(n, float(s)) for (n, _), s in zip(pairs, shares)]
+    return list(zip([n for n, _ in pairs], importance_shares([c for _, c in pairs])))

@@ -81,6 +81,10 @@ def parse_landed_lines(lines: DataFrame) -> DataFrame:
         F.col("line").endswith("\r").alias("crlf"),
         F.regexp_replace(_drop_trailing_cr(F.col("line")), "^" + BYTE_ORDER_MARK, "").alias("header_text"),
     ).withColumn("header_names", split_fields(F.col("header_text")))
+    # Where each wanted column sits in this file's header (0 when absent), computed once per file.
+    headers = headers.withColumn(
+        "positions", F.array(*[F.array_position(F.col("header_names"), F.lit(n)).cast("int") for n in CSV_COLUMNS])
+    )
 
     text = _drop_trailing_cr(F.col("line"))
     body = lines.join(headers, "file_name", "left").withColumn("text", text)
@@ -94,23 +98,25 @@ def parse_landed_lines(lines: DataFrame) -> DataFrame:
         "fields", F.when(F.col("kind") == "data", split_fields(F.col("text")))
     )
 
-    def field(name: str) -> Column:
-        pos = F.array_position(F.col("header_names"), F.lit(name))
-        return F.when(pos > 0, F.try_element_at(F.col("fields"), pos.cast("int")))
+    def field(i: int) -> Column:
+        pos = F.col("positions")[i]
+        return F.when(pos > 0, F.try_element_at(F.col("fields"), pos))
 
-    raw = {name: field(name) for name in CSV_COLUMNS}
-    trimmed = {name: F.trim(raw[name]) for name in NUMERIC_CSV_FIELDS}
-    cleaned_numeric = {name: F.when(trimmed[name] != "", trimmed[name]) for name in NUMERIC_CSV_FIELDS}
+    # Each field is bound once into its own column, then referenced by name.
+    body = body.withColumns({f"__raw_{n}": field(i) for i, n in enumerate(CSV_COLUMNS)})
+    body = body.withColumns(
+        {f"__num_{n}": F.when(F.trim(F.col(f"__raw_{n}")) != "", F.trim(F.col(f"__raw_{n}"))) for n in NUMERIC_CSV_FIELDS}
+    )
 
     bad_number = F.lit(False)
     for name in NUMERIC_CSV_FIELDS:
-        v = cleaned_numeric[name]
+        v = F.col(f"__num_{name}")
         bad_number = bad_number | (v.isNotNull() & ~is_plain_decimal(v))
 
     reason = (
         F.when(F.col("kind") != "data", F.lit(None).cast("string"))
         .when(F.size(F.col("fields")) != F.size(F.col("header_names")), F.lit("field_count"))
-        .when(~valid_iso_date(raw["FlightDate"]), F.lit("bad_date"))
+        .when(~valid_iso_date(F.col("__raw_FlightDate")), F.lit("bad_date"))
         .when(bad_number, F.lit("bad_number"))
     )
 
@@ -118,11 +124,11 @@ def parse_landed_lines(lines: DataFrame) -> DataFrame:
     ok = F.col("reason").isNull() & (F.col("kind") == "data")
     for name, typ in CSV_FIELDS:
         if typ == "string":
-            value = raw[name]
+            value = F.col(f"__raw_{name}")
         elif typ == "bigint":
-            value = cleaned_numeric[name].cast("double").cast("bigint")
+            value = F.col(f"__num_{name}").cast("double").cast("bigint")
         else:
-            value = cleaned_numeric[name].cast("double")
+            value = F.col(f"__num_{name}").cast("double")
         typed.append(F.when(ok, value).alias(name))
 
     return (

@@ -37,10 +37,15 @@ def ingest_landed_files(parsed: DataFrame, bronze_path: str, quarantine_path: st
         parsed.unpersist()
 
 
-def landed_silver_rows(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Accepted CSV rows that pass the silver cleaning, derived as in silver."""
-    accepted = accepted_rows(parse_landed_lines(read_csv_drops(spark, input_dir)))
-    return silver_rows(accepted.withColumn("Date", F.to_date("FlightDate", "yyyy-MM-dd")), keep=["file_name", "line_no"])
+def land_files(spark: SparkSession, input_dir: str, run: str) -> str:
+    """Ingest the landed files into ``run``; returns the landed bronze table's path."""
+    ingest_landed_files(parse_landed_lines(read_csv_drops(spark, input_dir)), f"{run}/bronze", f"{run}/quarantine")
+    return f"{run}/bronze"
+
+
+def landed_silver_rows(spark: SparkSession, bronze_path: str) -> DataFrame:
+    """Stored landed rows that pass the silver cleaning, derived as in silver."""
+    return silver_rows(read_table(spark, bronze_path), keep=["file_name", "line_no"])
 
 
 # Jobs over the landed files ------------------------------------------------------
@@ -71,7 +76,7 @@ def csv_drop_silver_merge(spark: SparkSession, input_dir: str) -> DataFrame:
     run = new_run_dir(spark, "csv_drop_silver_merge")
     refresh_silver(spark, bronze_rows(read_flight_records(spark, input_dir)), f"{run}/silver")
     table = VersionedTable(spark, f"{run}/silver")
-    source = landed_silver_rows(spark, input_dir).select(*SILVER_COLUMNS)
+    source = landed_silver_rows(spark, land_files(spark, input_dir, f"{run}/landed")).select(*SILVER_COLUMNS)
     inserted = merge_into_silver(spark, source, table, keep_inserted=True)
     return inserted.select(*SILVER_COLUMNS)
 

@@ -59,7 +59,7 @@ RIDGE_ALPHA = [1.0, 10.0, 50.0, 100.0]
 TASK_FOLDS = 3
 # Iteration limit and tolerance for the single fits, which should converge fully.
 FULL_FIT_MAX_ITER = 1000
-FULL_FIT_TOL = 1e-10
+FULL_FIT_TOL = 1e-9
 
 
 def log_loss_evaluator(label: str = LABEL) -> MulticlassClassificationEvaluator:
@@ -297,10 +297,11 @@ def saved_model_scoring(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def csv_drop_delay_scoring(spark: SparkSession, input_dir: str) -> DataFrame:
     """Score cleaned rows of newly landed CSV files with the saved classifier."""
-    from tarmac.plans.landing import landed_silver_rows
+    from tarmac.plans.landing import land_files, landed_silver_rows
+    from tarmac.session import new_run_dir
 
     model = saved_classifier(spark, input_dir)
-    rows = landed_silver_rows(spark, input_dir)
+    rows = landed_silver_rows(spark, land_files(spark, input_dir, new_run_dir(spark, "csv_drop_delay_scoring")))
     return score_classifier(model, rows, ["file_name", "line_no"])
 
 

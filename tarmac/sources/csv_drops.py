@@ -120,16 +120,17 @@ def parse_landed_lines(lines: DataFrame) -> DataFrame:
         .when(bad_number, F.lit("bad_number"))
     )
 
+    # Typed values do not refer to the reason, so filters that the optimizer pushes below this
+    # projection do not repeat the validation; on accepted lines every cast succeeds.
     typed = []
-    ok = F.col("reason").isNull() & (F.col("kind") == "data")
     for name, typ in CSV_FIELDS:
         if typ == "string":
             value = F.col(f"__raw_{name}")
         elif typ == "bigint":
-            value = F.col(f"__num_{name}").cast("double").cast("bigint")
+            value = F.col(f"__num_{name}").try_cast("double").cast("bigint")
         else:
-            value = F.col(f"__num_{name}").cast("double")
-        typed.append(F.when(ok, value).alias(name))
+            value = F.col(f"__num_{name}").try_cast("double")
+        typed.append(value.alias(name))
 
     return (
         body.withColumn("reason", reason)

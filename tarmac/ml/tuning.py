@@ -1,10 +1,12 @@
 """Grid search with cross-validation over user-assigned folds.
 
 Folds come from :func:`tarmac.operators.sampling.assign_folds` (stratified
-for classifiers), so MLlib's ``CrossValidator`` runs with ``foldCol``. The
-whole pipeline, encoding included, is refitted inside each fold, and scoring
-is unweighted. Candidates are fitted in parallel threads; the training rows
-are cached for the many passes.
+for classifiers). For every fold the feature encoding is fitted on that
+fold's training rows only, and the encoded training and validation rows are
+cached; every (fold, candidate) fit then runs from a thread pool, so the
+whole grid shares the cores rather than going fold by fold. Scoring is
+unweighted. The best candidate (the first on ties, so order the grid by the
+tie rule) is refitted, encoding included, on all training rows.
 
 Boosted trees get one more trick: with no row subsampling a boosted model of
 ``r`` rounds is the first ``r`` trees of a longer one, so for each depth and
@@ -21,7 +23,6 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark import StorageLevel
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.evaluation import Evaluator
-from pyspark.ml.tuning import CrossValidator
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -31,6 +32,35 @@ from tarmac.ml.models import boosted_trees_classifier
 DEFAULT_PARALLELISM = 8
 
 
+class EncodedFolds:
+    """Per fold: encoding fitted on the fold's training rows, encoded rows cached."""
+
+    def __init__(self, train: DataFrame, numeric: Sequence[str], categorical: Sequence[str], label: str, fold_col: str, folds: int):
+        self.data = train.persist(StorageLevel.MEMORY_AND_DISK)
+        self.sets = []
+        for f in range(folds):
+            fit_rows = self.data.where(F.col(fold_col) != f)
+            held_out = self.data.where(F.col(fold_col) == f)
+            encoder = Pipeline(stages=encoding_stages(numeric, categorical)).fit(fit_rows)
+            tr = encoder.transform(fit_rows).select("features", label).persist(StorageLevel.MEMORY_AND_DISK)
+            va = encoder.transform(held_out).select("features", label).persist(StorageLevel.MEMORY_AND_DISK)
+            # Fill the caches now, so concurrent fits do not each recompute the encoding.
+            tr.count()
+            va.count()
+            self.sets.append((tr, va))
+
+    def release(self) -> None:
+        for tr, va in self.sets:
+            tr.unpersist()
+            va.unpersist()
+        self.data.unpersist()
+
+
+def _pool_map(fn, jobs, parallelism):
+    with ThreadPoolExecutor(max_workers=max(1, min(parallelism, len(jobs)))) as pool:
+        return list(pool.map(fn, jobs))
+
+
 def grid_search_cv(
     train: DataFrame,
     numeric: Sequence[str],
@@ -45,28 +75,30 @@ def grid_search_cv(
     """Cross-validate every candidate and refit the best on all training rows.
 
     Returns the refitted pipeline, ``[(candidate, mean metric)]`` in grid
-    order, and the best index (the first on ties, so order the grid by the
-    tie rule).
+    order, and the best index.
     """
-    pipeline = Pipeline(stages=encoding_stages(numeric, categorical) + [estimator])
-    cv = CrossValidator(
-        estimator=pipeline,
-        estimatorParamMaps=list(grid),
-        evaluator=evaluator,
-        numFolds=folds,
-        foldCol=fold_col,
-        parallelism=max(1, min(parallelism, len(grid))),
-    )
-    data = train.persist(StorageLevel.MEMORY_AND_DISK)
+    label = estimator.getLabelCol()
+    encoded = EncodedFolds(train, numeric, categorical, label, fold_col, folds)
     try:
-        model = cv.fit(data)
+
+        def score(job: tuple[int, int]) -> tuple[int, float]:
+            f, i = job
+            tr, va = encoded.sets[f]
+            model = estimator.copy(grid[i]).fit(tr)
+            return i, evaluator.copy().evaluate(model.transform(va))
+
+        jobs = [(f, i) for i in range(len(grid)) for f in range(folds)]
+        sums = [0.0] * len(grid)
+        for i, m in _pool_map(score, jobs, parallelism):
+            sums[i] += m
+        metrics = [v / folds for v in sums]
+        larger = evaluator.isLargerBetter()
+        best = max(range(len(metrics)), key=lambda i: (metrics[i] if larger else -metrics[i], -i))
+        final = Pipeline(stages=encoding_stages(numeric, categorical) + [estimator.copy(grid[best])]).fit(encoded.data)
     finally:
-        data.unpersist()
-    metrics = list(model.avgMetrics)
+        encoded.release()
     results = [({p.name: v for p, v in cand.items()}, m) for cand, m in zip(grid, metrics)]
-    larger = evaluator.isLargerBetter()
-    best = max(range(len(metrics)), key=lambda i: (metrics[i] if larger else -metrics[i], -i))
-    return model.bestModel, results, best
+    return final, results, best
 
 
 def staged_boosting_cv(
@@ -88,24 +120,20 @@ def staged_boosting_cv(
     """
     rounds, depths = sorted(rounds), list(depths)
     top = max(rounds)
-    data = train.persist(StorageLevel.MEMORY_AND_DISK)
-
-    def fold_losses(job: tuple[int, int]) -> tuple[int, int, list[float]]:
-        fold, depth = job
-        fit_rows = data.where(F.col(fold_col) != fold)
-        held_out = data.where(F.col(fold_col) == fold)
-        encoder = Pipeline(stages=encoding_stages(numeric, categorical)).fit(fit_rows)
-        booster = boosted_trees_classifier(top, depth, label, seed).fit(encoder.transform(fit_rows))
-        # Spark's logistic boosting loss is twice the log loss of its probabilities.
-        staged = booster.evaluateEachIteration(encoder.transform(held_out))
-        return fold, depth, [staged[r - 1] / 2.0 for r in rounds]
-
-    jobs = [(f, d) for d in depths for f in range(folds)]
+    encoded = EncodedFolds(train, numeric, categorical, label, fold_col, folds)
     try:
-        with ThreadPoolExecutor(max_workers=max(1, min(parallelism, len(jobs)))) as pool:
-            out = list(pool.map(fold_losses, jobs))
+
+        def fold_losses(job: tuple[int, int]) -> tuple[int, int, list[float]]:
+            fold, depth = job
+            tr, va = encoded.sets[fold]
+            booster = boosted_trees_classifier(top, depth, label, seed).fit(tr)
+            # Spark's logistic boosting loss is twice the log loss of its probabilities.
+            staged = booster.evaluateEachIteration(va)
+            return fold, depth, [staged[r - 1] / 2.0 for r in rounds]
+
+        jobs = [(f, d) for d in depths for f in range(folds)]
         totals: dict[tuple[int, int], float] = {}
-        for _, depth, losses in out:
+        for _, depth, losses in _pool_map(fold_losses, jobs, parallelism):
             for r, loss in zip(rounds, losses):
                 totals[(r, depth)] = totals.get((r, depth), 0.0) + loss / folds
         results = [({"maxIter": r, "maxDepth": d}, totals[(r, d)]) for r in rounds for d in depths]
@@ -113,7 +141,7 @@ def staged_boosting_cv(
         best_rounds, best_depth = results[best][0]["maxIter"], results[best][0]["maxDepth"]
         final = Pipeline(
             stages=encoding_stages(numeric, categorical) + [boosted_trees_classifier(best_rounds, best_depth, label, seed)]
-        ).fit(data)
+        ).fit(encoded.data)
     finally:
-        data.unpersist()
+        encoded.release()
     return final, results, best

@@ -211,20 +211,32 @@ def silver_merge_new_keys(spark: SparkSession, input_dir: str) -> DataFrame:
 
 
 def merge_load_counts(records: DataFrame, load_col: str = "delivered_at") -> DataFrame:
-    """Per load: rows delivered, rows passing cleaning, rows inserted and rows skipped as known keys."""
-    cleaned = silver_rows(bronze_rows(records), keep=[load_col])
-    inserted = replay_insert_only_loads(cleaned, SILVER_MERGE_KEYS, load_col)
-    source = records.groupBy(load_col).agg(F.count(F.lit(1)).alias("source_rows"))
-    clean_n = cleaned.groupBy(load_col).agg(F.count(F.lit(1)).alias("cleaned_rows"))
-    ins_n = inserted.groupBy(load_col).agg(F.count(F.lit(1)).alias("inserted_rows"))
-    joined = source.join(clean_n, load_col, "left").join(ins_n, load_col, "left")
-    c, i = F.coalesce(F.col("cleaned_rows"), F.lit(0)), F.coalesce(F.col("inserted_rows"), F.lit(0))
-    return joined.select(
+    """Per load: rows delivered, rows passing cleaning, rows inserted and rows skipped as known keys.
+
+    One pass over the records: each row is flagged as cleaned, each key's first
+    load comes from a grouped minimum over cleaned rows (a partial aggregate),
+    and a single grouped count per load adds up the flags.
+    """
+    flagged = records.withColumn("__clean", F.coalesce(is_clean(), F.lit(False)))
+    keyed = F.col("FlightDate").isNotNull() & F.col("Flight_Number_Marketing_Airline").isNotNull()
+    first_load = (
+        flagged.where(F.col("__clean") & keyed)
+        .groupBy(*SILVER_MERGE_KEYS)
+        .agg(F.min(load_col).alias("__first_load"))
+    )
+    joined = flagged.join(first_load, SILVER_MERGE_KEYS, "left")
+    inserted = F.col("__clean") & (F.col("__first_load").isNull() | (F.col(load_col) == F.col("__first_load")))
+    counts = joined.groupBy(load_col).agg(
+        F.count(F.lit(1)).alias("source_rows"),
+        F.count_if(F.col("__clean")).alias("cleaned_rows"),
+        F.count_if(inserted).alias("inserted_rows"),
+    )
+    return counts.select(
         load_col,
         F.col("source_rows").cast("bigint").alias("source_rows"),
-        c.cast("bigint").alias("cleaned_rows"),
-        i.cast("bigint").alias("inserted_rows"),
-        (c - i).cast("bigint").alias("skipped_rows"),
+        F.col("cleaned_rows").cast("bigint").alias("cleaned_rows"),
+        F.col("inserted_rows").cast("bigint").alias("inserted_rows"),
+        (F.col("cleaned_rows") - F.col("inserted_rows")).cast("bigint").alias("skipped_rows"),
     )
 
 

@@ -118,3 +118,27 @@ def test_boosted_model_with_fewer_rounds_is_a_prefix(spark):
     assert list(long.treeWeights[:3]) == list(short.treeWeights)
     staged = long.evaluateEachIteration(df)
     assert staged[2] == pytest.approx(short.evaluateEachIteration(df)[-1])
+
+
+def test_grid_search_matches_mllib_cross_validator(spark):
+    from pyspark.ml.evaluation import RegressionEvaluator
+    from pyspark.ml.tuning import CrossValidator
+
+    from tarmac.ml.tuning import grid_search_cv
+
+    rng = np.random.default_rng(3)
+    rows = [(float(rng.normal()), f"O{i % 5}", float(rng.normal() * 3 + i % 5), i % 3) for i in range(240)]
+    df = spark.createDataFrame(rows, "Distance double, Origin string, y double, fold int")
+    est = RidgeRegression(labelCol="y")
+    grid = [{est.alpha: a} for a in (0.1, 10.0, 1000.0)]
+    ev = RegressionEvaluator(metricName="mse", labelCol="y")
+    _, results, best = grid_search_cv(df, ["Distance"], ["Origin"], est, grid, ev, "fold", 3)
+    cv = CrossValidator(
+        estimator=Pipeline(stages=encoding_stages(["Distance"], ["Origin"]) + [est]),
+        estimatorParamMaps=grid,
+        evaluator=ev,
+        numFolds=3,
+        foldCol="fold",
+    ).fit(df)
+    assert [m for _, m in results] == pytest.approx(list(cv.avgMetrics))
+    assert best == int(np.argmin(cv.avgMetrics))

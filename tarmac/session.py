@@ -1,9 +1,9 @@
 """Session helpers: building a local session and locating shared storage.
 
 Jobs that write tables put them under the folder the cluster names in
-``spark.checkpoint.dir`` (shared storage every executor can reach). Only when
-that setting is absent, as in a local session, a private folder is created and
-registered as the checkpoint directory.
+``spark.checkpoint.dir`` (shared storage every executor can reach). Only a
+local session without that setting gets a private folder, registered as its
+checkpoint directory; on a cluster the setting is required.
 """
 
 from __future__ import annotations
@@ -37,6 +37,8 @@ def storage_root(spark: SparkSession) -> str:
     current = spark.sparkContext.getCheckpointDir()
     if current:
         return current.rstrip("/")
+    if not spark.sparkContext.master.startswith("local"):
+        raise ValueError("set spark.checkpoint.dir to a folder on storage shared by the cluster")
     local = tempfile.mkdtemp(prefix="tarmac-")
     spark.sparkContext.setCheckpointDir(local)
     return spark.sparkContext.getCheckpointDir().rstrip("/")

@@ -244,6 +244,48 @@ def merge_load_metrics(spark: SparkSession, input_dir: str) -> DataFrame:
     return merge_load_counts(read_flight_records(spark, input_dir))
 
 
+def correction_losses(records: DataFrame, load_col: str = "delivered_at") -> DataFrame:
+    """Per delivery: records re-sent, re-sent with a changed arrival delay, and how many of those the merge kept.
+
+    A record is re-sent when its ``record_id`` arrived in an earlier delivery;
+    it is a correction when its ``ArrDelayMinutes`` differs (NULL-safe) from the
+    first delivered version. The insert-only merge keeps a correction only when
+    its key was still new; the others are lost. The first version of each
+    record comes from one grouped aggregate (``min_by``), and the merge flags
+    from the same first-load aggregate the merge replay uses.
+    """
+    firsts = records.groupBy("record_id").agg(
+        F.min(load_col).alias("__first_at"),
+        F.min_by("ArrDelayMinutes", load_col).alias("__first_arr"),
+    )
+    flagged = records.withColumn("__clean", F.coalesce(is_clean(), F.lit(False)))
+    keyed = F.col("FlightDate").isNotNull() & F.col("Flight_Number_Marketing_Airline").isNotNull()
+    first_load = (
+        flagged.where(F.col("__clean") & keyed).groupBy(*SILVER_MERGE_KEYS).agg(F.min(load_col).alias("__first_load"))
+    )
+    rows = flagged.join(firsts, "record_id", "inner").join(first_load, SILVER_MERGE_KEYS, "left")
+    resent = F.col(load_col) > F.col("__first_at")
+    corrected = resent & ~F.col("ArrDelayMinutes").eqNullSafe(F.col("__first_arr"))
+    inserted = F.col("__clean") & (F.col("__first_load").isNull() | (F.col(load_col) == F.col("__first_load")))
+    out = rows.groupBy(load_col).agg(
+        F.count_if(resent).alias("resent_rows"),
+        F.count_if(corrected).alias("corrected_rows"),
+        F.count_if(corrected & inserted).alias("corrections_applied"),
+    )
+    return out.select(
+        load_col,
+        F.col("resent_rows").cast("bigint").alias("resent_rows"),
+        F.col("corrected_rows").cast("bigint").alias("corrected_rows"),
+        F.col("corrections_applied").cast("bigint").alias("corrections_applied"),
+        (F.col("corrected_rows") - F.col("corrections_applied")).cast("bigint").alias("corrections_lost"),
+    )
+
+
+def correction_drop_report(spark: SparkSession, input_dir: str) -> DataFrame:
+    """How many delivered corrections the insert-only merge keeps and loses, per delivery."""
+    return correction_losses(read_flight_records(spark, input_dir))
+
+
 # Reference SQL (DuckDB, over the delivered records as ``flight_records``) ------------
 
 # Silver as created from every delivered record.
@@ -309,3 +351,31 @@ SELECT src.delivered_at,
        CAST(coalesce(cleaned_rows, 0) - coalesce(inserted_rows, 0) AS BIGINT) AS skipped_rows
 FROM src LEFT JOIN cl USING (delivered_at) LEFT JOIN io USING (delivered_at)
 """
+
+# Re-sent and corrected records per delivery, and the corrections the merge keeps.
+CORRECTION_DROP_REPORT_SQL = """
+WITH f AS (SELECT record_id, min(delivered_at) AS first_at FROM flight_records GROUP BY record_id),
+fv AS (
+  SELECT DISTINCT r.record_id, r.ArrDelayMinutes AS first_arr
+  FROM flight_records r JOIN f ON r.record_id = f.record_id AND r.delivered_at = f.first_at),
+c AS (
+  SELECT r.*, coalesce(FlightDate IS NOT NULL AND Cancelled = 0 AND DepTime <> '' AND ArrTime <> ''
+                       AND DepDelayMinutes IS NOT NULL AND ArrDelayMinutes IS NOT NULL, false) AS is_clean
+  FROM flight_records r),
+x AS (
+  SELECT c.delivered_at,
+         c.delivered_at > f.first_at AS resent,
+         c.delivered_at > f.first_at AND c.ArrDelayMinutes IS DISTINCT FROM fv.first_arr AS corrected,
+         c.is_clean AND NOT EXISTS (
+           SELECT 1 FROM c e
+           WHERE e.is_clean AND e.FlightDate = c.FlightDate
+             AND e.Flight_Number_Marketing_Airline = c.Flight_Number_Marketing_Airline
+             AND e.delivered_at < c.delivered_at) AS inserted
+  FROM c JOIN f USING (record_id) JOIN fv USING (record_id))
+SELECT delivered_at,
+       count(*) FILTER (WHERE resent) AS resent_rows,
+       count(*) FILTER (WHERE corrected) AS corrected_rows,
+       count(*) FILTER (WHERE corrected AND inserted) AS corrections_applied,
+       count(*) FILTER (WHERE corrected AND NOT inserted) AS corrections_lost
+FROM x GROUP BY delivered_at
+"""

@@ -22,6 +22,7 @@ CASES = [
     ("silver_incremental_merge", silver.silver_incremental_merge, silver.INCREMENTAL_SILVER_SQL),
     ("silver_merge_new_keys", silver.silver_merge_new_keys, silver.SILVER_MERGE_NEW_KEYS_SQL),
     ("merge_load_metrics", silver.merge_load_metrics, silver.MERGE_LOAD_METRICS_SQL),
+    ("correction_drop_report", silver.correction_drop_report, silver.CORRECTION_DROP_REPORT_SQL),
     ("silver_layout_optimize", silver.silver_layout_optimize, silver.SILVER_SQL),
     ("streaming_bronze_append", streams.streaming_bronze_append, bronze.BRONZE_APPEND_SQL),
     ("streaming_route_mart", streams.streaming_route_mart, gold.ROUTE_DELAY_MART_SQL),

@@ -120,6 +120,7 @@ def bronze_day_batch_ingest(spark: SparkSession, input_dir: str) -> DataFrame:
 
 
 def ingest_batch_summary(spark: SparkSession, input_dir: str) -> DataFrame:
+    """One row describing the bronze load: batch size, input rows, whole and written batches."""
     return ingest_summary(read_flight_records(spark, input_dir))
 
 
@@ -130,6 +131,7 @@ def day_batch_calendar_report(spark: SparkSession, input_dir: str) -> DataFrame:
 
 
 def bronze_batch_sizes(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Each ingest batch's first and last day, number of days and rows."""
     cal = day_batch_calendar(read_flight_records(spark, input_dir), DEFAULT_BATCH_SIZE_DAYS)
     return batch_sizes(cal).select("batch_id", "first_day", "last_day", "days", "rows")
 

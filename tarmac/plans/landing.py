@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tarmac.functions.parsing import strict_iso_date
 from tarmac.plans.bronze import bronze_rows
-from tarmac.plans.silver import merge_into_silver, read_silver, refresh_silver, silver_rows
+from tarmac.plans.silver import merge_into_silver, refresh_silver, silver_rows
 from tarmac.session import new_run_dir
 from tarmac.sources.csv_drops import (
     CSV_COLUMNS,
@@ -79,7 +79,3 @@ def csv_drop_silver_merge(spark: SparkSession, input_dir: str) -> DataFrame:
     source = landed_silver_rows(spark, land_files(spark, input_dir, f"{run}/landed")).select(*SILVER_COLUMNS)
     inserted = merge_into_silver(spark, source, table, keep_inserted=True)
     return inserted.select(*SILVER_COLUMNS)
-
-
-def stored_silver(spark: SparkSession, base: str) -> DataFrame:
-    return read_silver(spark, VersionedTable(spark, base).current_path())

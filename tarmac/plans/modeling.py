@@ -335,12 +335,14 @@ THREE_FEATURE_NUMERIC = ["Distance", "Flight_Number_Marketing_Airline"]
 
 
 def logistic_three_feature_fit(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Balanced logistic fit on distance, flight number and origin only, for parity checks."""
     mart = feature_mart_from_records(spark, input_dir, PIPELINE_DELAY_THRESHOLD)
     est = BalancedLogisticRegression(labelCol=LABEL, C=1.0, maxIter=FULL_FIT_MAX_ITER, tol=FULL_FIT_TOL)
     return _coefficients_frame(spark, _full_fit(mart, THREE_FEATURE_NUMERIC, CATEGORICAL_FEATURES, est))
 
 
 def ridge_three_feature_fit(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Ridge fit on distance, flight number and origin only, for parity checks."""
     mart = feature_mart_from_records(spark, input_dir, PIPELINE_DELAY_THRESHOLD)
     est = RidgeRegression(labelCol=TARGET, alpha=1.0)
     return _coefficients_frame(spark, _full_fit(mart, THREE_FEATURE_NUMERIC, CATEGORICAL_FEATURES, est))

@@ -134,18 +134,21 @@ def model_report(spark: SparkSession, input_dir: str, name: str, reuse: bool = T
 
 
 def forest_delay_classifier(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Tuned class-balanced random forest on the shared sample: best grid point and held-out metrics."""
     return model_report(spark, input_dir, "random_forest", reuse=False).select(
         "test_rows", "best_trees", "best_depth", "accuracy", "precision", "recall", "f1", "roc_auc"
     )
 
 
 def boosted_delay_classifier(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Tuned gradient-boosted trees on the shared sample: best grid point and held-out metrics."""
     return model_report(spark, input_dir, "boosted_trees", reuse=False).select(
         "test_rows", "best_rounds", "best_depth", "accuracy", "precision", "recall", "f1", "roc_auc"
     )
 
 
 def forest_delay_regressor(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Tuned random forest regressor of arrival delay on the shared sample: best grid point and test metrics."""
     return model_report(spark, input_dir, "random_forest_regressor", reuse=False).select(
         "test_rows", "best_trees", "best_depth", "rmse", "mae", "r2"
     )

@@ -57,11 +57,13 @@ def notebook_sample(spark: SparkSession, input_dir: str) -> DataFrame:
 
 
 def random_train_test_split(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Feature-mart rows labelled train/test with exactly ceil(0.2 * N) test rows (the regression split)."""
     mart = feature_mart_from_records(spark, input_dir, PIPELINE_DELAY_THRESHOLD)
     return exact_train_test_split(mart, TEST_SIZE, SEED).select(*FEATURE_MART_COLUMNS, "split")
 
 
 def stratified_train_test_split(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Feature-mart rows labelled train/test, exact test size, class shares kept (the classification split)."""
     mart = feature_mart_from_records(spark, input_dir, PIPELINE_DELAY_THRESHOLD)
     return exact_train_test_split(mart, TEST_SIZE, SEED, stratify="is_delayed").select(*FEATURE_MART_COLUMNS, "split")
 
@@ -82,15 +84,18 @@ def cv_fold_assignment(spark: SparkSession, input_dir: str) -> DataFrame:
 
 
 def exact_feature_sample(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Exactly min(100000, N) feature-mart rows at the 1-minute threshold, drawn without replacement."""
     return notebook_sample(spark, input_dir).select(*FEATURE_MART_COLUMNS)
 
 
 def numeric_feature_scaling_stats(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Mean, population deviation and scale of each numeric model feature."""
     mart = feature_mart_from_records(spark, input_dir, PIPELINE_DELAY_THRESHOLD)
     return scaling_stats(mart, NUMERIC_FEATURES)
 
 
 def one_hot_origin_encoding(spark: SparkSession, input_dir: str) -> DataFrame:
+    """The origin airport's one-hot categories in code-point order, with positions and row counts."""
     mart = feature_mart_from_records(spark, input_dir, PIPELINE_DELAY_THRESHOLD)
     return one_hot_categories(mart, "Origin")
 

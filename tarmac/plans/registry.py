@@ -115,22 +115,27 @@ def run_log(predictions: DataFrame, runs: DataFrame) -> DataFrame:
 
 
 def run_classification_metrics(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Confusion counts, accuracy, and precision, recall and F1 of class 1 per logged classification run."""
     return run_metric_tables(read_predictions(spark, input_dir), read_runs(spark, input_dir))["classification"]
 
 
 def run_roc_auc(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Exact ROC AUC per logged classification run, ties counting one half."""
     return run_metric_tables(read_predictions(spark, input_dir), read_runs(spark, input_dir))["roc_auc"]
 
 
 def run_log_loss(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Mean clipped log loss per logged classification run, the score classifiers are tuned on."""
     return run_metric_tables(read_predictions(spark, input_dir), read_runs(spark, input_dir))["log_loss"]
 
 
 def run_regression_metrics(spark: SparkSession, input_dir: str) -> DataFrame:
+    """MSE, RMSE, MAE and R squared per logged regression run."""
     return run_metric_tables(read_predictions(spark, input_dir), read_runs(spark, input_dir))["regression"]
 
 
 def experiment_model_comparison(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Finished runs of each experiment side by side, with the best run marked."""
     return compare_experiment_runs(read_predictions(spark, input_dir), read_runs(spark, input_dir))
 
 

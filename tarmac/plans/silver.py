@@ -241,6 +241,7 @@ def merge_load_counts(records: DataFrame, load_col: str = "delivered_at") -> Dat
 
 
 def merge_load_metrics(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Rows arrived, cleaned, inserted and skipped for every delivery applied to silver."""
     return merge_load_counts(read_flight_records(spark, input_dir))
 
 

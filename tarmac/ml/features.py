@@ -23,6 +23,7 @@ from pyspark.ml.param.shared import HasInputCols, HasOutputCols
 from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 
 class _ScalerParams(HasInputCols, HasOutputCols):
@@ -72,6 +73,26 @@ class PopulationStandardScalerModel(Model, _ScalerParams, DefaultParamsReadable,
         return dataset.withColumns(exprs)
 
 
+NUMERIC_TYPES = (T.ByteType, T.ShortType, T.IntegerType, T.LongType, T.FloatType, T.DoubleType, T.DecimalType)
+
+
+def feature_columns(schema: T.StructType, exclude: Sequence[str]) -> tuple[list[str], list[str]]:
+    """Numeric and categorical (string) feature columns by type, leaving out ``exclude``.
+
+    Every numeric type counts, so integer hour and weekday columns reach the
+    model along with the floating-point ones.
+    """
+    numeric, categorical = [], []
+    for f in schema.fields:
+        if f.name in exclude:
+            continue
+        if isinstance(f.dataType, NUMERIC_TYPES):
+            numeric.append(f.name)
+        elif isinstance(f.dataType, T.StringType):
+            categorical.append(f.name)
+    return numeric, categorical
+
+
 def encoding_stages(numeric: Sequence[str], categorical: Sequence[str], features_col: str = "features") -> list:
     """Stages that turn raw columns into the ``features`` vector."""
     numeric, categorical = list(numeric), list(categorical)

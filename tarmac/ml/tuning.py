@@ -131,9 +131,10 @@ def staged_boosting_cv(
             staged = booster.evaluateEachIteration(va)
             return fold, depth, [staged[r - 1] / 2.0 for r in rounds]
 
-        jobs = [(f, d) for d in depths for f in range(folds)]
+        # Deepest (longest) fits first, and all of them at once: the fits are driver-bound, not core-bound.
+        jobs = [(f, d) for d in sorted(depths, reverse=True) for f in range(folds)]
         totals: dict[tuple[int, int], float] = {}
-        for _, depth, losses in _pool_map(fold_losses, jobs, parallelism):
+        for _, depth, losses in _pool_map(fold_losses, jobs, max(parallelism, len(jobs))):
             for r, loss in zip(rounds, losses):
                 totals[(r, depth)] = totals.get((r, depth), 0.0) + loss / folds
         results = [({"maxIter": r, "maxDepth": d}, totals[(r, d)]) for r in rounds for d in depths]

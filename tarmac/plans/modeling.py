@@ -38,7 +38,7 @@ from tarmac.ml.evaluation import (
     score_classifier,
     score_regressor,
 )
-from tarmac.ml.features import encoding_stages
+from tarmac.ml.features import encoding_stages, feature_columns
 from tarmac.ml.models import BalancedLogisticRegression, RidgeRegression
 from tarmac.ml.tuning import grid_search_cv
 from tarmac.operators.sampling import KEY, ROW_ID, assign_folds, exact_train_test_split
@@ -153,24 +153,31 @@ class TaskResult:
     extra: dict = field(default_factory=dict)
 
 
-def classification_task(mart: DataFrame, numeric=NUMERIC_FEATURES, categorical=CATEGORICAL_FEATURES) -> TaskResult:
+def task_features(mart: DataFrame) -> tuple[list[str], list[str]]:
+    """Every mart column except the label and the regression target, classed by type."""
+    return feature_columns(mart.schema, [LABEL, TARGET])
+
+
+def classification_task(mart: DataFrame) -> TaskResult:
     """Stratified split, 3-fold grid search over C x max_iter, refit, held-out evaluation."""
+    numeric, categorical = task_features(mart)
     data = split_for_task(mart, LABEL, TASK_FOLDS)
     est = BalancedLogisticRegression(labelCol=LABEL)
     grid = [{est.C: c, est.maxIter: m} for c in LOGISTIC_C for m in LOGISTIC_MAX_ITER]
     model, cv, best = grid_search_cv(data.train, numeric, categorical, est, grid, log_loss_evaluator(), "fold", TASK_FOLDS)
     report = classification_report(score_classifier(model, data.test, [LABEL]), LABEL)
-    return TaskResult(model, cv, cv[best][0], report, data.train_rows, data.test_rows)
+    return TaskResult(model, cv, cv[best][0], report, data.train_rows, data.test_rows, {"features": (numeric, categorical)})
 
 
-def regression_task(mart: DataFrame, numeric=NUMERIC_FEATURES, categorical=CATEGORICAL_FEATURES) -> TaskResult:
+def regression_task(mart: DataFrame) -> TaskResult:
     """Plain split, 3-fold grid search over alpha, refit, held-out evaluation."""
+    numeric, categorical = task_features(mart)
     data = split_for_task(mart, None, TASK_FOLDS)
     est = RidgeRegression(labelCol=TARGET)
     grid = [{est.alpha: a} for a in RIDGE_ALPHA]
     model, cv, best = grid_search_cv(data.train, numeric, categorical, est, grid, mse_evaluator(), "fold", TASK_FOLDS)
     report = regression_report(score_regressor(model, data.test, [TARGET]), TARGET)
-    return TaskResult(model, cv, cv[best][0], report, data.train_rows, data.test_rows)
+    return TaskResult(model, cv, cv[best][0], report, data.train_rows, data.test_rows, {"features": (numeric, categorical)})
 
 
 def run_classifier_tuning(spark: SparkSession, input_dir: str) -> str:
@@ -189,7 +196,7 @@ def classifier_tuning_on(spark: SparkSession, mart: DataFrame, store: str) -> st
     save_model(result.model, f"{run}/model")
     metrics = {k: result.report[k] for k in ("accuracy", "precision", "recall", "f1", "roc_auc")}
     append_run_record(spark, f"{store}/run_log", "flight_delay_logreg", "logistic_regression", metrics, result.best)
-    importance = coefficient_importance(result.model, NUMERIC_FEATURES, CATEGORICAL_FEATURES)
+    importance = coefficient_importance(result.model, *result.extra["features"])
     write_importance_csv(spark, importance, f"{run}/importance_csv")
     summary = spark.createDataFrame(
         [(result.train_rows, result.test_rows, float(result.best["C"]), int(result.best["maxIter"]),
@@ -222,7 +229,7 @@ def regressor_tuning_on(spark: SparkSession, mart: DataFrame, store: str) -> str
     save_model(result.model, f"{run}/model")
     metrics = {k: result.report[k] for k in ("rmse", "mae", "r2")}
     append_run_record(spark, f"{store}/run_log", "flight_delay_ridge", "ridge", metrics, result.best)
-    importance = coefficient_importance(result.model, NUMERIC_FEATURES, CATEGORICAL_FEATURES)
+    importance = coefficient_importance(result.model, *result.extra["features"])
     write_importance_csv(spark, importance, f"{run}/importance_csv")
     summary = spark.createDataFrame(
         [(result.train_rows, result.test_rows, float(result.best["alpha"]), metrics["rmse"], metrics["mae"], metrics["r2"])],

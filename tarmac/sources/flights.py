@@ -1,10 +1,11 @@
-"""Readers for the delivered flight-record table."""
+"""Readers for the delivered flight records: the typed table and raw CSV files."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tarmac.sources.schemas import FLIGHT_RECORD_COLUMNS
+from tarmac.sources.schemas import FLIGHT_RECORD_COLUMNS, FLIGHT_RECORD_SCHEMA
 
 
 def flight_records_path(input_dir: str) -> str:
@@ -14,3 +15,21 @@ def flight_records_path(input_dir: str) -> str:
 def read_flight_records(spark: SparkSession, input_dir: str) -> DataFrame:
     """The typed on-time records as delivered, one row per record version."""
     return spark.read.parquet(flight_records_path(input_dir)).select(*FLIGHT_RECORD_COLUMNS)
+
+
+def read_flight_csv(spark: SparkSession, path: str) -> DataFrame:
+    """Raw on-time CSV files (with a header) as typed records, columns bound by name.
+
+    Every field is read as a string, so clock times keep their leading zero
+    and ``FlightDate`` stays text; known columns are then cast to their types
+    by name (a partial schema would bind by position). Columns the file lacks
+    are NULL; columns the feed adds are kept as strings after the known ones.
+    """
+    raw = spark.read.option("header", True).option("inferSchema", False).option("escape", '"').csv(path)
+    known = {f.name: f.dataType for f in FLIGHT_RECORD_SCHEMA.fields}
+    typed = [
+        (F.col(f"`{name}`").cast(dtype) if name in raw.columns else F.lit(None).cast(dtype)).alias(name)
+        for name, dtype in known.items()
+    ]
+    extra = [F.col(f"`{c}`") for c in raw.columns if c not in known]
+    return raw.select(*typed, *extra)

@@ -104,3 +104,21 @@ def test_invalid_date_fails_the_load(spark):
         bronze_rows(spark.createDataFrame([row], SCHEMA)).collect()
     with pytest.raises(PySparkException):
         day_batch_calendar(spark.createDataFrame([row], SCHEMA), 7).collect()
+
+
+def test_csv_files_round_trip_to_typed_records(spark, data_root, scratch):
+    import os
+    from collections import Counter
+
+    from tarmac.sources.flights import read_flight_csv, read_flight_records
+
+    records = read_flight_records(spark, os.path.join(data_root, "sf0.001"))
+    records.write.option("header", True).option("escape", '"').csv(f"{scratch}/csv")
+    back = read_flight_csv(spark, f"{scratch}/csv")
+    assert back.schema == records.schema
+    assert back.where(F.col("DepTime").startswith("0")).count() > 0
+    # CSV cannot tell an empty string from NULL; both mean a missing value to the cleaning rules.
+    def norm(rows):
+        return Counter(tuple(None if v == "" else v for v in r) for r in rows)
+
+    assert norm(back.collect()) == norm(records.collect())

@@ -34,3 +34,22 @@ def test_no_python_evaluation_in_relational_jobs(spark, data_root):
     for df in frames:
         plan = plan_text(df)
         assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
+
+
+def test_merge_reads_only_the_loads_dates_of_the_target(spark, data_root, scratch):
+    from pyspark.sql import functions as F
+
+    from tarmac.operators.merge import insert_only_merge
+    from tarmac.plans.bronze import bronze_rows
+    from tarmac.plans.silver import SILVER_MERGE_KEYS, load_dates, read_silver, refresh_silver, silver_rows
+    from tarmac.sources.flights import read_flight_records
+
+    records = read_flight_records(spark, os.path.join(data_root, "sf0.001"))
+    path = refresh_silver(spark, bronze_rows(records), f"{scratch}/silver")
+    load = silver_rows(records.where(F.col("source_file") == "ontime_20240310.csv"))
+    dates = load_dates(load)
+    target = read_silver(spark, path).where(F.col("FlightDate").isin(dates))
+    plan = plan_text(insert_only_merge(load, target, SILVER_MERGE_KEYS))
+    partition_filters = [line for line in plan.splitlines() if line.startswith("PartitionFilters: [") and "FlightDate" in line]
+    assert partition_filters and " IN (" in partition_filters[0]
+    assert 0 < len(dates) < 31

@@ -3,6 +3,8 @@
 Every metric is computed per group (for example per logged run) in one
 distributed pass; an empty group list gives one row for the whole input.
 Ratios are 0 when their denominator is 0, as the classification report does.
+With ``weight`` every input row stands for that many identical rows, so the
+metrics can run on pre-aggregated counts.
 """
 
 from __future__ import annotations
@@ -26,15 +28,26 @@ def _grouped(df: DataFrame, groups: Sequence[str]):
     return df.groupBy(*groups) if groups else df.groupBy()
 
 
-def confusion_metrics(df: DataFrame, groups: Sequence[str], label: str = "actual", prediction: str = "prediction") -> DataFrame:
+def _w(weight: str | None) -> Column:
+    return F.lit(1) if weight is None else F.col(weight)
+
+
+def _count(cond: Column | None, weight: str | None) -> Column:
+    w = _w(weight)
+    return F.sum(w if cond is None else F.when(cond, w).otherwise(F.lit(0)))
+
+
+def confusion_metrics(
+    df: DataFrame, groups: Sequence[str], label: str = "actual", prediction: str = "prediction", weight: str | None = None
+) -> DataFrame:
     """Counts of (actual, predicted) pairs, accuracy, and precision, recall and F1 of class 1."""
     a, p = F.col(label), F.col(prediction)
     counted = _grouped(df, groups).agg(
-        F.count(F.lit(1)).cast("bigint").alias("rows"),
-        F.count_if((a == 1) & (p == 1)).cast("bigint").alias("tp"),
-        F.count_if((a == 0) & (p == 1)).cast("bigint").alias("fp"),
-        F.count_if((a == 1) & (p == 0)).cast("bigint").alias("fn"),
-        F.count_if((a == 0) & (p == 0)).cast("bigint").alias("tn"),
+        _count(None, weight).cast("bigint").alias("rows"),
+        _count((a == 1) & (p == 1), weight).cast("bigint").alias("tp"),
+        _count((a == 0) & (p == 1), weight).cast("bigint").alias("fp"),
+        _count((a == 1) & (p == 0), weight).cast("bigint").alias("fn"),
+        _count((a == 0) & (p == 0), weight).cast("bigint").alias("tn"),
     )
     tp, fp, fn, tn, rows = (F.col(c) for c in ("tp", "fp", "fn", "tn", "rows"))
     precision = _ratio(tp, tp + fp)
@@ -53,7 +66,9 @@ def confusion_metrics(df: DataFrame, groups: Sequence[str], label: str = "actual
     )
 
 
-def exact_roc_auc(df: DataFrame, groups: Sequence[str], label: str = "actual", score: str = "probability") -> DataFrame:
+def exact_roc_auc(
+    df: DataFrame, groups: Sequence[str], label: str = "actual", score: str = "probability", weight: str | None = None
+) -> DataFrame:
     """Exact ROC AUC per group: the share of (positive, negative) pairs ranked correctly, ties one half.
 
     Rows with a NULL score are ignored; the AUC is NULL when a group lacks
@@ -73,8 +88,8 @@ def exact_roc_auc(df: DataFrame, groups: Sequence[str], label: str = "actual", s
         df.where(s.isNotNull())
         .groupBy(*groups, score)
         .agg(
-            F.count_if(F.col(label) == 1).cast("double").alias("__pos"),
-            F.count_if(F.col(label) != 1).cast("double").alias("__neg"),
+            _count(F.col(label) == 1, weight).cast("double").alias("__pos"),
+            _count(F.col(label) != 1, weight).cast("double").alias("__neg"),
         )
     )
     ranges = per_score.groupBy(*groups).agg(F.min(score).alias("__lo"), F.max(score).alias("__hi"))
@@ -108,27 +123,44 @@ def exact_roc_auc(df: DataFrame, groups: Sequence[str], label: str = "actual", s
     return totals.select(*([] if whole else groups), "scored_rows", auc.alias("roc_auc"))
 
 
-def mean_log_loss(df: DataFrame, groups: Sequence[str], label: str = "actual", probability: str = "probability") -> DataFrame:
+def mean_log_loss(
+    df: DataFrame, groups: Sequence[str], label: str = "actual", probability: str = "probability", weight: str | None = None
+) -> DataFrame:
     """Mean log loss of the positive-class probability, clipped to [eps, 1 - eps]; NULL scores ignored."""
     p = F.least(F.greatest(F.col(probability), F.lit(LOG_LOSS_EPS)), F.lit(1 - LOG_LOSS_EPS))
     y = F.col(label)
     loss = -(y * F.log(p) + (F.lit(1) - y) * F.log(F.lit(1) - p))
-    return (
-        _grouped(df.where(F.col(probability).isNotNull()), groups)
-        .agg(F.count(F.lit(1)).cast("bigint").alias("scored_rows"), F.avg(loss).alias("log_loss"))
+    agg = _grouped(df.where(F.col(probability).isNotNull()), groups).agg(
+        _count(None, weight).alias("__n"), F.sum(_w(weight) * loss).alias("__loss")
     )
+    return agg.select(*groups, F.col("__n").cast("bigint").alias("scored_rows"), (F.col("__loss") / F.col("__n")).alias("log_loss"))
+
 
+def regression_metrics(
+    df: DataFrame, groups: Sequence[str], label: str = "actual", prediction: str = "prediction", weight: str | None = None
+) -> DataFrame:
+    """MSE, RMSE, MAE and R squared; when the label is constant, R squared is 1 for a perfect fit, else 0.
 
-def regression_metrics(df: DataFrame, groups: Sequence[str], label: str = "actual", prediction: str = "prediction") -> DataFrame:
-    """MSE, RMSE, MAE and R squared; when the label is constant, R squared is 1 for a perfect fit, else 0."""
-    err = F.col(label) - F.col(prediction)
-    agg = _grouped(df, groups).agg(
-        F.count(F.lit(1)).cast("bigint").alias("rows"),
-        F.sum(err * err).alias("__sse"),
-        F.avg(F.abs(err)).alias("mae"),
-        (F.var_pop(F.col(label)) * F.count(F.lit(1))).alias("__sst"),
+    The total sum of squares comes from a per-group mean computed first, so it
+    stays accurate for large groups.
+    """
+    whole = not groups
+    if whole:
+        df, groups = df.withColumn("__all", F.lit(0)), ["__all"]
+    groups = list(groups)
+    y, w = F.col(label), _w(weight)
+    err = y - F.col(prediction)
+    # One row per group; adaptive execution broadcasts it when it is small.
+    means = df.groupBy(*groups).agg((F.sum(w * y) / _count(None, weight)).alias("__mean"))
+    agg = df.join(means, groups, "inner").groupBy(*groups).agg(
+        _count(None, weight).alias("__n"),
+        F.sum(w * err * err).alias("__sse"),
+        F.sum(w * F.abs(err)).alias("__abs"),
+        F.sum(w * (y - F.col("__mean")) * (y - F.col("__mean"))).alias("__sst"),
     )
-    sse, sst = F.col("__sse"), F.col("__sst")
+    n, sse, sst = F.col("__n"), F.col("__sse"), F.col("__sst")
     r2 = F.when(sst == 0, F.when(sse == 0, F.lit(1.0)).otherwise(F.lit(0.0))).otherwise(F.lit(1.0) - sse / sst)
-    mse = sse / F.col("rows")
-    return agg.select(*groups, "rows", mse.alias("mse"), F.sqrt(mse).alias("rmse"), "mae", r2.alias("r2"))
+    mse = sse / n
+    return agg.select(
+        *([] if whole else groups), n.cast("bigint").alias("rows"), mse.alias("mse"), F.sqrt(mse).alias("rmse"), (F.col("__abs") / n).alias("mae"), r2.alias("r2")
+    )

@@ -34,16 +34,28 @@ def scored_rows(predictions: DataFrame, runs: DataFrame) -> DataFrame:
     )
 
 
+def scored_counts(predictions: DataFrame, runs: DataFrame) -> DataFrame:
+    """Logged scores, each once, counted per (run, task, actual, prediction, probability).
+
+    Classifier scores collapse heavily (two labels, two classes, rounded
+    probabilities), and every metric below reads these counts, so the
+    de-duplication shuffle and this pre-aggregate are one shared subplan.
+    """
+    return scored_rows(predictions, runs).groupBy("run_id", "task", "actual", "prediction", "probability").agg(
+        F.count(F.lit(1)).alias("n")
+    )
+
+
 def run_metric_tables(predictions: DataFrame, runs: DataFrame) -> dict[str, DataFrame]:
     """Per-run classification, AUC, log-loss and regression metrics."""
-    scored = scored_rows(predictions, runs)
-    cls = scored.where(F.col("task") == "cls")
-    reg = scored.where(F.col("task") == "reg")
+    counts = scored_counts(predictions, runs)
+    cls = counts.where(F.col("task") == "cls")
+    reg = counts.where(F.col("task") == "reg")
     return {
-        "classification": confusion_metrics(cls, ["run_id"]),
-        "roc_auc": exact_roc_auc(cls, ["run_id"]),
-        "log_loss": mean_log_loss(cls, ["run_id"]),
-        "regression": regression_metrics(reg, ["run_id"]),
+        "classification": confusion_metrics(cls, ["run_id"], weight="n"),
+        "roc_auc": exact_roc_auc(cls, ["run_id"], weight="n"),
+        "log_loss": mean_log_loss(cls, ["run_id"], weight="n"),
+        "regression": regression_metrics(reg, ["run_id"], weight="n"),
     }
 
 

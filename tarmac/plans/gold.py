@@ -7,7 +7,7 @@ Each mart replaces its table (as a new version; nothing is deleted). The feature
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tarmac.functions.flights import is_delayed
@@ -101,20 +101,27 @@ def delay_feature_mart(spark: SparkSession, input_dir: str) -> DataFrame:
 
 
 def delay_label_balance(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Class sizes, shares and balanced weights at the pipeline and notebook thresholds."""
+    """Class sizes, shares and balanced weights at the pipeline and notebook thresholds.
+
+    Both labels come from one pass over silver (one row per threshold and
+    class after a partial aggregate); the per-threshold totals then come from
+    a window over those four rows.
+    """
     silver = silver_from_records(spark, input_dir)
-    per = []
-    for t in (NOTEBOOK_DELAY_THRESHOLD, PIPELINE_DELAY_THRESHOLD):
-        per.append(feature_mart(silver, t).select(F.lit(t).cast("int").alias("threshold"), "is_delayed"))
-    labels = per[0].unionByName(per[1])
+    thresholds = (NOTEBOOK_DELAY_THRESHOLD, PIPELINE_DELAY_THRESHOLD)
+    labels = silver.select(
+        F.explode(
+            F.array(*[F.struct(F.lit(t).cast("int").alias("threshold"), is_delayed(t).alias("is_delayed")) for t in thresholds])
+        ).alias("l")
+    ).select("l.threshold", "l.is_delayed")
     counts = labels.groupBy("threshold", "is_delayed").agg(F.count(F.lit(1)).alias("rows"))
-    totals = labels.groupBy("threshold").agg(F.count(F.lit(1)).alias("total"))
-    return counts.join(totals, "threshold").select(
+    total = F.sum("rows").over(Window.partitionBy("threshold"))
+    return counts.select(
         "threshold",
         "is_delayed",
         F.col("rows").cast("bigint").alias("rows"),
-        (F.col("rows") / F.col("total")).alias("share"),
-        (F.col("total") / (F.lit(2.0) * F.col("rows"))).alias("balanced_weight"),
+        (F.col("rows") / total).alias("share"),
+        (total / (F.lit(2.0) * F.col("rows"))).alias("balanced_weight"),
     )
 
 

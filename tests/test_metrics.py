@@ -69,3 +69,16 @@ def test_exact_auc_per_group_with_many_distinct_scores(spark):
     got = {r.run_id: r.roc_auc for r in exact_roc_auc(df, ["run_id"]).collect()}
     for g in (1, 2, 3):
         assert got[g] == pytest.approx(brute_auc([(a, p) for gg, a, p in rows if gg == g]))
+
+
+def test_weighted_counts_equal_expanded_rows(spark):
+    rnd = random.Random(11)
+    rows = [(g, rnd.randint(0, 1), rnd.randint(0, 1), round(rnd.random(), 1), rnd.randint(1, 4)) for g in (1, 2) for _ in range(60)]
+    weighted = spark.createDataFrame(rows, "g int, actual int, prediction int, probability double, n int")
+    expanded = spark.createDataFrame([r[:4] for r in rows for _ in range(r[4])], "g int, actual int, prediction int, probability double")
+
+    def table(df):
+        return sorted(tuple(round(v, 9) if isinstance(v, float) else v for v in r) for r in df.collect())
+
+    for fn in (confusion_metrics, exact_roc_auc, mean_log_loss, regression_metrics):
+        assert table(fn(weighted, ["g"], weight="n")) == table(fn(expanded, ["g"]))

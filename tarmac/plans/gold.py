@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tarmac.functions.flights import is_delayed
+from tarmac.functions.flights import first_failed_rule, is_delayed
 from tarmac.operators.aggregates import build_marts
 from tarmac.plans.bronze import bronze_rows
 from tarmac.plans.silver import INCREMENTAL_SILVER_SQL, SILVER_SQL, replayed_silver, silver_rows
@@ -127,8 +127,6 @@ def delay_label_balance(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def cleaning_rule_rejections(spark: SparkSession, input_dir: str) -> DataFrame:
     """Per flight day, rows kept by the silver cleaning and rows removed by each rule."""
-    from tarmac.functions.flights import first_failed_rule
-
     bronze = read_flight_records(spark, input_dir).where(F.col("FlightDate").isNotNull())
     return (
         bronze.groupBy("FlightDate", first_failed_rule().alias("rule"))

@@ -25,9 +25,9 @@ import hashlib
 import os
 from dataclasses import dataclass, field
 
-from pyspark.ml import PipelineModel
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.evaluation import MulticlassClassificationEvaluator, RegressionEvaluator
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tarmac.ml.evaluation import (
@@ -43,7 +43,8 @@ from tarmac.ml.models import BalancedLogisticRegression, RidgeRegression
 from tarmac.ml.tuning import grid_search_cv
 from tarmac.operators.sampling import KEY, ROW_ID, assign_folds, exact_train_test_split
 from tarmac.plans.gold import PIPELINE_DELAY_THRESHOLD, feature_mart_from_records
-from tarmac.session import storage_root
+from tarmac.plans.landing import land_files, landed_silver_rows
+from tarmac.session import new_run_dir, storage_root
 from tarmac.sources.schemas import CATEGORICAL_FEATURES, FEATURE_MART_COLUMNS, NUMERIC_FEATURES
 from tarmac.sources.tables import VersionedTable, append_table, read_table
 
@@ -254,8 +255,6 @@ def saved_classifier(spark: SparkSession, input_dir: str) -> PipelineModel:
 
 
 def _ranked(df: DataFrame, metric: str, ties: list[str]) -> DataFrame:
-    from pyspark.sql import Window
-
     # One row per candidate: the window holds the grid, a handful of rows.
     w = Window.orderBy(F.col(metric).asc(), *[F.col(t).asc() for t in ties])
     return df.withColumn("rank", F.row_number().over(w).cast("int"))
@@ -304,17 +303,12 @@ def saved_model_scoring(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def csv_drop_delay_scoring(spark: SparkSession, input_dir: str) -> DataFrame:
     """Score cleaned rows of newly landed CSV files with the saved classifier."""
-    from tarmac.plans.landing import land_files, landed_silver_rows
-    from tarmac.session import new_run_dir
-
     model = saved_classifier(spark, input_dir)
     rows = landed_silver_rows(spark, land_files(spark, input_dir, new_run_dir(spark, "csv_drop_delay_scoring")))
     return score_classifier(model, rows, ["file_name", "line_no"])
 
 
 def _full_fit(mart: DataFrame, numeric, categorical, estimator) -> list[tuple[str, float]]:
-    from pyspark.ml import Pipeline
-
     model = Pipeline(stages=encoding_stages(numeric, categorical) + [estimator]).fit(mart)
     return linear_coefficients(model, numeric, categorical)
 

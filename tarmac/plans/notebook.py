@@ -16,14 +16,25 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.ml.regression import RandomForestRegressor
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tarmac.ml.evaluation import classification_report, regression_report, score_classifier, score_regressor
 from tarmac.ml.models import BalancedLogisticRegression, BalancedRandomForestClassifier, RidgeRegression
 from tarmac.ml.tuning import grid_search_cv, staged_boosting_cv
 from tarmac.operators.sampling import KEY, ROW_ID, assign_folds, exact_train_test_split
-from tarmac.plans.modeling import LABEL, SEED, TARGET, TEST_SIZE, log_loss_evaluator, mark_complete, model_store, mse_evaluator, save_report, task_runs
+from tarmac.plans.modeling import (
+    LABEL,
+    SEED,
+    TARGET,
+    TEST_SIZE,
+    log_loss_evaluator,
+    mark_complete,
+    model_store,
+    mse_evaluator,
+    save_report,
+    task_runs,
+)
 from tarmac.plans.preparation import notebook_sample
 from tarmac.sources.schemas import CATEGORICAL_FEATURES, NUMERIC_FEATURES
 from tarmac.sources.tables import read_table
@@ -162,8 +173,6 @@ def notebook_classifier_comparison(spark: SparkSession, input_dir: str) -> DataF
             F.lit(name).alias("model_name"), F.lit(pos).alias("__pos"), "test_rows", "accuracy", "precision", "recall", "f1", "roc_auc"
         )
         rows = r if rows is None else rows.unionByName(r)
-    from pyspark.sql import Window
-
     # Three rows: one per model.
     w = Window.orderBy(F.col("f1").desc(), F.col("__pos").asc())
     return rows.withColumn("is_best", F.row_number().over(w) == 1).drop("__pos")

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tarmac.functions.flights import dep_hour, is_clean, iso_day_of_week, route
 from tarmac.functions.parsing import strict_iso_date
+from tarmac.operators.layout import TARGET_FILE_BYTES, clustered_compacted, write_layout
 from tarmac.operators.merge import insert_only_merge, replay_insert_only_loads
 from tarmac.plans.bronze import bronze_rows
 from tarmac.session import new_run_dir
@@ -29,6 +30,7 @@ from tarmac.sources.tables import (
     create_table,
     path_exists,
     read_table,
+    total_bytes,
 )
 
 
@@ -170,9 +172,6 @@ def optimize_silver_layout(spark: SparkSession, silver_base: str, target_file_by
     Reads the current version and writes the next one, so the path being read
     is never overwritten; readers switch once the new version has committed.
     """
-    from tarmac.operators.layout import TARGET_FILE_BYTES, clustered_compacted, write_layout
-    from tarmac.sources.tables import total_bytes
-
     table = VersionedTable(spark, silver_base)
     current = table.current_path()
     if current is None:

@@ -111,6 +111,23 @@ def ingest_summary(records: DataFrame, batch_size_days: int = DEFAULT_BATCH_SIZE
 # Jobs over the delivered records -------------------------------------------------
 
 
+def lateness_profile(records: DataFrame) -> DataFrame:
+    """Rows per delivery and days between flight date and delivery (NULL for a missing or invalid date).
+
+    A delivery's lateness range is how many past ``FlightDate`` partitions an
+    insert-only merge of that delivery has to read. One grouped count.
+    """
+    late = F.datediff(F.to_date(F.col("delivered_at")), F.try_to_date(F.col("FlightDate"), "yyyy-MM-dd"))
+    return records.groupBy("delivered_at", late.cast("int").alias("lateness_days")).agg(
+        F.count(F.lit(1)).cast("bigint").alias("rows")
+    )
+
+
+def delivery_lateness_profile(spark: SparkSession, input_dir: str) -> DataFrame:
+    """How late each delivery's records are, in days after their flight date."""
+    return lateness_profile(read_flight_records(spark, input_dir))
+
+
 def bronze_day_batch_ingest(spark: SparkSession, input_dir: str) -> DataFrame:
     """Load all records into an empty bronze location; return the stored bronze rows."""
     run = new_run_dir(spark, "bronze_day_batch_ingest")
@@ -167,6 +184,14 @@ SELECT r.*, CAST(r.FlightDate AS DATE) AS Date, c.batch_id
 FROM flight_records r JOIN c ON CAST(r.FlightDate AS DATE) = c.Date
 """
 
+# Rows per delivery by days between flight date and delivery.
+DELIVERY_LATENESS_PROFILE_SQL = """
+SELECT delivered_at,
+       CAST(date_diff('day', TRY_CAST(FlightDate AS DATE), CAST(delivered_at AS DATE)) AS INTEGER) AS lateness_days,
+       count(*) AS rows
+FROM flight_records GROUP BY 1, 2
+"""
+
 # Bronze after streaming every record: each dated record once, with its parsed date.
 BRONZE_APPEND_SQL = """
 SELECT *, CAST(FlightDate AS DATE) AS Date FROM flight_records WHERE FlightDate IS NOT NULL

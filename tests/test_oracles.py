@@ -18,6 +18,7 @@ CASES = [
     ("ingest_batch_summary", bronze.ingest_batch_summary, bronze.INGEST_BATCH_SUMMARY_SQL),
     ("day_batch_calendar", bronze.day_batch_calendar_report, bronze.DAY_BATCH_CALENDAR_SQL),
     ("bronze_batch_sizes", bronze.bronze_batch_sizes, bronze.BRONZE_BATCH_SIZES_SQL),
+    ("delivery_lateness_profile", bronze.delivery_lateness_profile, bronze.DELIVERY_LATENESS_PROFILE_SQL),
     ("silver_full_refresh", silver.silver_full_refresh, silver.SILVER_SQL),
     ("silver_incremental_merge", silver.silver_incremental_merge, silver.INCREMENTAL_SILVER_SQL),
     ("silver_merge_new_keys", silver.silver_merge_new_keys, silver.SILVER_MERGE_NEW_KEYS_SQL),

@@ -64,7 +64,7 @@ def load_dates(df: DataFrame) -> list[str]:
 
 
 def merge_into_silver(
-    spark: SparkSession, rows: DataFrame, table: VersionedTable, keep_inserted: bool = False
+    spark: SparkSession, rows: DataFrame, table: VersionedTable, keep_inserted: bool = False, dates: list[str] | None = None
 ) -> DataFrame | None:
     """Insert-only merge of silver ``rows`` into the current silver version.
 
@@ -72,14 +72,15 @@ def merge_into_silver(
     load carries, which Spark turns into a partition filter. With
     ``keep_inserted`` the inserted rows are checkpointed to shared storage
     before the append (re-reading them lazily afterwards would see them as
-    already present) and returned.
+    already present) and returned. ``dates``, when known, lists the load's
+    flight dates and saves computing them.
     """
     current = table.current_path()
     if current is None:
         inserted = rows.checkpoint() if keep_inserted else rows
         create_table(inserted, table.next_path(), SILVER_PARTITION_COLUMNS)
         return inserted if keep_inserted else None
-    dates = load_dates(rows)
+    dates = load_dates(rows) if dates is None else dates
     target = read_silver(spark, current).where(F.col("FlightDate").isin(dates))
     inserted = insert_only_merge(rows, target, SILVER_MERGE_KEYS)
     if keep_inserted:
@@ -121,9 +122,9 @@ class IncrementalSilverMerge:
         done = self.applied_loads()
         return [t for t in loads if t not in done]
 
-    def apply(self, records: DataFrame, load) -> None:
+    def apply(self, records: DataFrame, load, dates: list[str] | None = None) -> None:
         rows = silver_rows(records.where(F.col(self.load_col) == F.lit(load)))
-        merge_into_silver(self.spark, rows, self.table)
+        merge_into_silver(self.spark, rows, self.table, dates=dates)
         log = self.spark.createDataFrame([(load,)], f"{self.load_col} timestamp_ntz")
         append_table(log, self.log_path)
 
@@ -132,8 +133,13 @@ class IncrementalSilverMerge:
         pending = self.pending_loads(records)
         if max_loads is not None:
             pending = pending[:max_loads]
+        # Flight dates per load, in one grouped pass: bounded by loads x days a load spans.
+        dates: dict = {}
+        pairs = records.where(F.col("FlightDate").isNotNull()).select(self.load_col, "FlightDate").distinct().collect()
+        for r in pairs:
+            dates.setdefault(r[0], []).append(r[1])
         for load in pending:
-            self.apply(records, load)
+            self.apply(records, load, dates.get(load, []))
         return len(pending)
 
 

@@ -86,17 +86,17 @@ def parse_landed_lines(lines: DataFrame) -> DataFrame:
         "positions", F.array(*[F.array_position(F.col("header_names"), F.lit(n)).cast("int") for n in CSV_COLUMNS])
     )
 
-    text = _drop_trailing_cr(F.col("line"))
-    body = lines.join(headers, "file_name", "left").withColumn("text", text)
+    # Lines are split before the join: filters on the result need both sides, so the optimizer
+    # keeps them above the join, where the fields are a column rather than an expression to repeat.
+    split_lines = lines.withColumn("text", _drop_trailing_cr(F.col("line"))).withColumn("fields", split_fields(F.col("text")))
+    body = split_lines.join(headers, "file_name", "left")
     kind = (
         F.when(F.col("line_no") == 1, F.lit("header"))
         .when(F.col("text") == "", F.lit("blank"))
         .when(F.col("text") == F.col("header_text"), F.lit("header_repeat"))
         .otherwise(F.lit("data"))
     )
-    body = body.withColumn("kind", kind).withColumn(
-        "fields", F.when(F.col("kind") == "data", split_fields(F.col("text")))
-    )
+    body = body.withColumn("kind", kind)
 
     def field(i: int) -> Column:
         pos = F.col("positions")[i]

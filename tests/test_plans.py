@@ -53,3 +53,13 @@ def test_merge_reads_only_the_loads_dates_of_the_target(spark, data_root, scratc
     partition_filters = [line for line in plan.splitlines() if line.startswith("PartitionFilters: [") and "FlightDate" in line]
     assert partition_filters and " IN (" in partition_filters[0]
     assert 0 < len(dates) < 31
+
+
+def test_filters_on_parsed_lines_do_not_repeat_the_split(spark, data_root):
+    from tarmac.sources.csv_drops import accepted_rows, rejected_lines
+
+    parsed = parse_landed_lines(read_csv_drops(spark, os.path.join(data_root, "sf0.001")))
+    for df in (rejected_lines(parsed), accepted_rows(parsed)):
+        mode = spark._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("simple")
+        plan = df._jdf.queryExecution().explainString(mode).split("== Physical Plan ==")[-1]
+        assert plan.count("split(") <= 2

@@ -1,7 +1,7 @@
-"""Delay models as MLlib estimators with the reference's objectives.
+"""Delay models as MLlib estimators with summed-loss objectives.
 
-``C`` and ``alpha`` in the reference apply to *summed* losses, while MLlib
-averages the loss over (weighted) rows. The estimators here translate the
+``C`` and ``alpha`` here apply to *summed* losses (the scikit-style
+convention), while MLlib averages the loss over (weighted) rows. The estimators here translate the
 penalty from the training rows they are fitted on, so the translation is
 redone inside every cross-validation fold:
 

@@ -331,7 +331,8 @@ def ridge_delay_fit(spark: SparkSession, input_dir: str) -> DataFrame:
     return _coefficients_frame(spark, _full_fit(mart, NUMERIC_FEATURES, CATEGORICAL_FEATURES, est))
 
 
-# The features the reference's model actually receives: its type filter drops dep_hour and day_of_week.
+# The three-feature variant: a feature filter that keeps only 64-bit numeric and string columns
+# passes distance, flight number and origin, and drops the 32-bit dep_hour and day_of_week.
 THREE_FEATURE_NUMERIC = ["Distance", "Flight_Number_Marketing_Airline"]
 
 

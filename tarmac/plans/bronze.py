@@ -1,7 +1,8 @@
 """Bronze: delivered flight records stored in batches of N distinct flight days.
 
-Batch rules: a batch is N *observed* days in ascending order, rows with a NULL ``FlightDate`` belong to no batch and are not written,
-nothing is de-duplicated, and an unparseable date fails the load.
+Batch rules: a batch is N *observed* days in ascending order, rows with a
+NULL ``FlightDate`` belong to no batch and are not written, nothing is
+de-duplicated, and an unparseable date fails the load.
 
 Storage is partitioned by ``batch_id``. Committed batches are recorded in a
 log table; a restart writes only the batches the log lacks. A batch whose

@@ -45,3 +45,30 @@ def test_streams_restart_without_double_counting(spark, data_root, scratch):
     from tarmac.plans.silver import replayed_silver
 
     assert Counter(tuple(r) for r in silver.collect()) == Counter(tuple(r) for r in replayed_silver(records).collect())
+
+
+def test_streams_over_several_landed_files(spark, data_root, scratch):
+    import datetime as dt
+
+    from tarmac.plans.silver import replayed_silver
+
+    records = read_flight_records(spark, os.path.join(data_root, "sf0.001"))
+    # Deliveries land as four files, each holding several deliveries, oldest first.
+    cuts = [dt.datetime(2024, 3, d, 6) for d in (1, 9, 17, 25)] + [dt.datetime(2024, 5, 1)]
+    landing = f"{scratch}/landing"
+    for lo, hi in zip(cuts, cuts[1:]):
+        part = records.where((F.col("delivered_at") >= F.lit(lo)) & (F.col("delivered_at") < F.lit(hi)))
+        part.coalesce(1).write.mode("append").parquet(landing)
+    stream = record_stream(spark, landing, "*.parquet")
+    merger = StreamingSilverMerge(spark, f"{scratch}/silver", f"{scratch}/applied")
+    merger.start(stream, f"{scratch}/cp_silver").awaitTermination()
+    start_route_mart(spark, stream, f"{scratch}/mart", f"{scratch}/cp_mart").awaitTermination()
+    assert read_table(spark, f"{scratch}/applied").count() == 4
+    silver = read_silver(spark, merger.table.current_path())
+    assert Counter(tuple(r) for r in silver.collect()) == Counter(tuple(r) for r in replayed_silver(records).collect())
+    mart = {(r.route, r.dep_hour): (r.avg_arr_delay, r.avg_dep_delay) for r in read_current(spark, f"{scratch}/mart").collect()}
+    from tarmac.plans.gold import delay_marts
+
+    batch = {(r.route, r.dep_hour): (r.avg_arr_delay, r.avg_dep_delay) for r in delay_marts(silver_rows(bronze_rows(records)))["route_mart"].collect()}
+    assert mart.keys() == batch.keys()
+    assert all(abs(mart[k][0] - batch[k][0]) < 1e-9 and abs(mart[k][1] - batch[k][1]) < 1e-9 for k in mart)

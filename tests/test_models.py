@@ -142,3 +142,35 @@ def test_grid_search_matches_mllib_cross_validator(spark):
     ).fit(df)
     assert [m for _, m in results] == pytest.approx(list(cv.avgMetrics))
     assert best == int(np.argmin(cv.avgMetrics))
+
+
+def test_importances_sum_to_one_and_rank_in_order(spark):
+    from tarmac.ml.evaluation import coefficient_importance
+
+    rng = np.random.default_rng(5)
+    rows = [(float(rng.normal()), float(rng.normal()), f"O{i % 6}", int(rng.random() < 0.3)) for i in range(300)]
+    df = spark.createDataFrame(rows, "a double, b double, Origin string, y int")
+    model = Pipeline(stages=encoding_stages(["a", "b"], ["Origin"]) + [BalancedLogisticRegression(labelCol="y")]).fit(df)
+    pairs = coefficient_importance(model, ["a", "b"], ["Origin"])
+    assert [n for n, _ in pairs] == ["a", "b"] + [f"Origin=O{i}" for i in range(6)]
+    assert sum(v for _, v in pairs) == pytest.approx(1.0)
+    assert all(0.0 <= v <= 1.0 for _, v in pairs)
+
+
+def test_forest_beats_a_constant_and_survives_save_and_load(spark, scratch):
+    from tarmac.ml.models import BalancedRandomForestClassifier
+    from tarmac.operators.metrics import exact_roc_auc
+
+    rng = np.random.default_rng(9)
+    rows = []
+    for i in range(400):
+        d = float(rng.normal())
+        rows.append((d, f"O{i % 3}", int(d + (i % 3) * 0.5 + rng.normal() * 0.5 > 0.8)))
+    df = spark.createDataFrame(rows, "Distance double, Origin string, is_delayed int")
+    pipe = Pipeline(stages=encoding_stages(["Distance"], ["Origin"]) + [BalancedRandomForestClassifier(labelCol="is_delayed", numTrees=20, maxDepth=4)])
+    model = pipe.fit(df)
+    scored = score_classifier(model, df, ["is_delayed"])
+    assert exact_roc_auc(scored, [], label="is_delayed").first().roc_auc > 0.75
+    model.write().save(f"{scratch}/forest")
+    again = score_classifier(PipelineModel.load(f"{scratch}/forest"), df, ["is_delayed"])
+    assert sorted(tuple(r) for r in again.collect()) == sorted(tuple(r) for r in scored.collect())

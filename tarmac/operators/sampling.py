@@ -16,8 +16,9 @@ task holding all rows:
 3. Rows are labelled by comparing their key with those thresholds, a
    narrow projection.
 
-The keyed rows are checkpointed to shared storage first, so every pass sees
-the same keys even if executors are lost and partitions recomputed.
+The keyed rows are written to a table in shared storage first, so every pass
+sees the same keys even if executors are lost and partitions recomputed, and
+each pass reads only the columns it needs.
 """
 
 from __future__ import annotations
@@ -28,7 +29,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tarmac.session import storage_root
+from tarmac.session import new_run_dir
 
 KEY_BITS = 53
 STEP_BITS = 12
@@ -39,12 +40,18 @@ KEY, ROW_ID = "__k", "__id"
 
 
 def with_random_key(df: DataFrame, seed: int) -> DataFrame:
-    """Add the per-row random key and unique id, and checkpoint the result."""
-    storage_root(df.sparkSession)
+    """Add the per-row random key and unique id, stored as a table in shared storage.
+
+    The later passes (counts, histogram levels, labelling) read only the
+    columns they need from this columnar copy, and it cuts the lineage.
+    """
+    spark = df.sparkSession
     keyed = df.withColumn(KEY, F.floor(F.rand(seed) * F.lit(float(1 << KEY_BITS))).cast("long")).withColumn(
         ROW_ID, F.monotonically_increasing_id()
     )
-    return keyed.checkpoint(eager=True)
+    path = new_run_dir(spark, "random-keys")
+    keyed.write.mode("errorifexists").parquet(path)
+    return spark.read.parquet(path)
 
 
 def _prefix(level: int) -> Column:
@@ -203,7 +210,8 @@ def exact_train_test_split(
     """Label rows ``test``/``train`` with exactly ``ceil(test_size * N)`` test rows.
 
     With ``stratify``, each class gets the floor or ceiling of its share of
-    the test rows. The result is checkpointed and keeps the random key columns.
+    the test rows. The result reads the stored keyed rows and keeps the
+    random key columns.
     """
     keyed = with_random_key(df, seed)
     counts = stratum_counts(keyed, stratify)

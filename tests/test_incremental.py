@@ -56,3 +56,15 @@ def test_reapplying_a_load_inserts_only_null_keys(spark, scratch):
     got = read_silver(spark, merger.table.current_path())
     assert got.where(F.col("Flight_Number_Marketing_Airline").isNull()).count() == 2
     assert got.where(F.col("Flight_Number_Marketing_Airline") == 10).count() == 1
+
+
+def test_repeated_refresh_inserts_nothing(spark, data_root, scratch):
+    from tarmac.plans.bronze import bronze_rows
+    from tarmac.plans.silver import refresh_silver
+
+    records = read_flight_records(spark, os.path.join(data_root, "sf0.001"))
+    first = refresh_silver(spark, bronze_rows(records), f"{scratch}/silver")
+    n = read_silver(spark, first).count()
+    again = refresh_silver(spark, bronze_rows(records), f"{scratch}/silver")
+    assert again == first
+    assert read_silver(spark, again).count() == n

@@ -72,3 +72,18 @@ def test_streams_over_several_landed_files(spark, data_root, scratch):
     batch = {(r.route, r.dep_hour): (r.avg_arr_delay, r.avg_dep_delay) for r in delay_marts(silver_rows(bronze_rows(records)))["route_mart"].collect()}
     assert mart.keys() == batch.keys()
     assert all(abs(mart[k][0] - batch[k][0]) < 1e-9 and abs(mart[k][1] - batch[k][1]) < 1e-9 for k in mart)
+
+
+def test_layout_splits_a_hot_group_of_identical_rows(spark):
+    from tarmac.operators.layout import clustered_compacted
+
+    # Every row shares one date, route, hour and flight number.
+    df = spark.range(40000).select(
+        F.lit("2024-03-01").alias("FlightDate"),
+        F.lit("AAABBB").alias("route"),
+        F.lit(7).alias("dep_hour"),
+        F.lit(1).cast("bigint").alias("Flight_Number_Marketing_Airline"),
+    )
+    out = clustered_compacted(df, ["FlightDate"], ["route"], ["dep_hour", "Flight_Number_Marketing_Airline"], 4 * 128 * 1024 * 1024)
+    sizes = [r[1] for r in out.groupBy(F.spark_partition_id()).count().collect()]
+    assert len(sizes) == 4 and max(sizes) < 0.4 * 40000 and sum(sizes) == 40000

@@ -68,3 +68,14 @@ def test_repeated_refresh_inserts_nothing(spark, data_root, scratch):
     again = refresh_silver(spark, bronze_rows(records), f"{scratch}/silver")
     assert again == first
     assert read_silver(spark, again).count() == n
+
+
+def test_bronze_logs_stored_but_unlogged_batches_without_rewriting(spark, data_root, scratch):
+    records = read_flight_records(spark, os.path.join(data_root, "sf0.001"))
+    BronzeIngest(spark, f"{scratch}/bronze", f"{scratch}/log_a").run(records)
+    stored = read_bronze(spark, f"{scratch}/bronze").count()
+    # A fresh log over the same storage: as after a stop between the data commit and the log write.
+    again = BronzeIngest(spark, f"{scratch}/bronze", f"{scratch}/log_b")
+    assert again.run(records) == []
+    assert again.committed_batches() == {0, 1, 2, 3, 4}
+    assert read_bronze(spark, f"{scratch}/bronze").count() == stored

@@ -87,3 +87,15 @@ def test_layout_splits_a_hot_group_of_identical_rows(spark):
     out = clustered_compacted(df, ["FlightDate"], ["route"], ["dep_hour", "Flight_Number_Marketing_Airline"], 4 * 128 * 1024 * 1024)
     sizes = [r[1] for r in out.groupBy(F.spark_partition_id()).count().collect()]
     assert len(sizes) == 4 and max(sizes) < 0.4 * 40000 and sum(sizes) == 40000
+
+
+def test_stream_append_fails_on_an_unparseable_date(spark, data_root, scratch):
+    import pytest
+    from pyspark.errors import StreamingQueryException
+
+    records = read_flight_records(spark, os.path.join(data_root, "sf0.001")).limit(5)
+    # A made-up impossible date in an otherwise real record.
+    records.withColumn("FlightDate", F.lit("2024-13-01")).coalesce(1).write.parquet(f"{scratch}/landing")
+    query = start_bronze_append(record_stream(spark, f"{scratch}/landing"), f"{scratch}/bronze", f"{scratch}/cp")
+    with pytest.raises(StreamingQueryException):
+        query.awaitTermination()

@@ -15,12 +15,11 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tarmac.ml.evaluation import classification_report, regression_report, score_classifier, score_regressor
-from tarmac.ml.models import BalancedLogisticRegression, BalancedRandomForestClassifier, RidgeRegression
+from tarmac.ml.models import BalancedLogisticRegression, BalancedRandomForestClassifier, RidgeRegression, random_forest_regressor
 from tarmac.ml.tuning import grid_search_cv, staged_boosting_cv
 from tarmac.operators.sampling import KEY, ROW_ID, assign_folds, exact_train_test_split
 from tarmac.plans.modeling import (
@@ -95,7 +94,7 @@ def tune_boosted_classifier(train: DataFrame, test: DataFrame) -> dict:
 
 def tune_forest_regressor(train: DataFrame, test: DataFrame) -> dict:
     folded = assign_folds(train, REGRESSOR_FOREST_FOLDS, SEED)
-    est = RandomForestRegressor(labelCol=TARGET, featureSubsetStrategy="all", seed=SEED)
+    est = random_forest_regressor(REGRESSOR_FOREST_TREES[0], REGRESSOR_FOREST_DEPTHS[0], TARGET, SEED)
     grid = [{est.numTrees: t, est.maxDepth: d} for t in REGRESSOR_FOREST_TREES for d in REGRESSOR_FOREST_DEPTHS]
     model, cv, best = grid_search_cv(
         folded, NUMERIC_FEATURES, CATEGORICAL_FEATURES, est, grid, mse_evaluator(metric="rmse"), "fold", REGRESSOR_FOREST_FOLDS

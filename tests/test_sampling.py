@@ -71,3 +71,13 @@ def test_thresholds_descend_when_buckets_are_large(rows, monkeypatch):
     out = exact_train_test_split(rows, 0.3, 7, stratify="label")
     n_test = Counter(r.split for r in out.select("split").collect())["test"]
     assert n_test == math.ceil(0.3 * rows.count())
+
+
+def test_folds_exact_when_descent_goes_deep(rows, monkeypatch):
+    monkeypatch.setattr(sampling, "MAX_RESOLVE_ROWS", 1)
+    out = assign_folds(rows, 5, 3, stratify="label")
+    per = Counter((r.fold, r.label) for r in out.select("fold", "label").collect())
+    n_by = Counter(r.label for r in rows.collect())
+    for c, nc in n_by.items():
+        sizes = [per[(f, c)] for f in range(5)]
+        assert sum(sizes) == nc and max(sizes) - min(sizes) <= 1

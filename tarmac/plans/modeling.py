@@ -348,3 +348,43 @@ def ridge_three_feature_fit(spark: SparkSession, input_dir: str) -> DataFrame:
     mart = feature_mart_from_records(spark, input_dir, PIPELINE_DELAY_THRESHOLD)
     est = RidgeRegression(labelCol=TARGET, alpha=1.0)
     return _coefficients_frame(spark, _full_fit(mart, THREE_FEATURE_NUMERIC, CATEGORICAL_FEATURES, est))
+
+
+# Probability cut-offs the sweep reports, from 0.1 to 0.9.
+SWEEP_THRESHOLDS = [round(0.1 * i, 1) for i in range(1, 10)]
+
+
+def threshold_sweep(scored: DataFrame, label: str, thresholds: list[float]) -> DataFrame:
+    """Precision, recall and F1 of class 1 and predicted positives at each probability cut-off.
+
+    One aggregate computes every cut-off's counts together; a row is predicted
+    positive when its probability is above the cut-off.
+    """
+    p, y = F.col("probability"), F.col(label)
+    aggs = []
+    for i, t in enumerate(thresholds):
+        pos = p > F.lit(t)
+        aggs += [
+            F.count_if(pos & (y == 1)).alias(f"tp{i}"),
+            F.count_if(pos).alias(f"pp{i}"),
+        ]
+    counts = scored.agg(F.count_if(y == 1).alias("actual_pos"), *aggs).first()
+    rows = []
+    for i, t in enumerate(thresholds):
+        tp, pp, ap = counts[f"tp{i}"], counts[f"pp{i}"], counts["actual_pos"]
+        precision = tp / pp if pp else 0.0
+        recall = tp / ap if ap else 0.0
+        f1 = 2 * precision * recall / (precision + recall) if precision + recall else 0.0
+        rows.append((float(t), int(pp), precision, recall, f1))
+    return scored.sparkSession.createDataFrame(
+        rows, "threshold double, predicted_positive bigint, precision double, recall double, f1 double"
+    )
+
+
+def delay_classifier_threshold_sweep(spark: SparkSession, input_dir: str) -> DataFrame:
+    """How the saved classifier trades precision for recall on its held-out rows, cut-off by cut-off."""
+    model = saved_classifier(spark, input_dir)
+    mart = feature_mart_from_records(spark, input_dir, PIPELINE_DELAY_THRESHOLD)
+    split = exact_train_test_split(mart, TEST_SIZE, SEED, stratify=LABEL)
+    test = split.where(F.col("split") == "test").drop("split", KEY, ROW_ID)
+    return threshold_sweep(score_classifier(model, test, [LABEL]), LABEL, SWEEP_THRESHOLDS)

@@ -82,3 +82,20 @@ def test_weighted_counts_equal_expanded_rows(spark):
 
     for fn in (confusion_metrics, exact_roc_auc, mean_log_loss, regression_metrics):
         assert table(fn(weighted, ["g"], weight="n")) == table(fn(expanded, ["g"]))
+
+
+def test_threshold_sweep_matches_brute_force(spark):
+    from tarmac.plans.modeling import threshold_sweep
+
+    rnd = random.Random(5)
+    rows = [(rnd.randint(0, 1), round(rnd.random(), 2)) for _ in range(200)]
+    df = spark.createDataFrame(rows, "y int, probability double")
+    got = {r.threshold: r for r in threshold_sweep(df, "y", [0.2, 0.5, 0.8]).collect()}
+    for t in (0.2, 0.5, 0.8):
+        tp = sum(1 for y, p in rows if p > t and y == 1)
+        pp = sum(1 for _, p in rows if p > t)
+        ap = sum(y for y, _ in rows)
+        precision, recall = (tp / pp if pp else 0.0), (tp / ap if ap else 0.0)
+        assert got[t].predicted_positive == pp
+        assert got[t].precision == pytest.approx(precision) and got[t].recall == pytest.approx(recall)
+    assert got[0.2].recall >= got[0.5].recall >= got[0.8].recall

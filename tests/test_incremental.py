@@ -79,3 +79,15 @@ def test_bronze_logs_stored_but_unlogged_batches_without_rewriting(spark, data_r
     assert again.run(records) == []
     assert again.committed_batches() == {0, 1, 2, 3, 4}
     assert read_bronze(spark, f"{scratch}/bronze").count() == stored
+
+
+def test_bronze_ingest_from_raw_csv_files(spark, data_root, scratch):
+    from tarmac.sources.flights import read_flight_csv
+
+    records = read_flight_records(spark, os.path.join(data_root, "sf0.001"))
+    records.write.option("header", True).option("escape", '"').csv(f"{scratch}/raw")
+    ingest = BronzeIngest(spark, f"{scratch}/bronze", f"{scratch}/log")
+    assert ingest.run(read_flight_csv(spark, f"{scratch}/raw")) == [0, 1, 2, 3, 4]
+    stored = read_bronze(spark, f"{scratch}/bronze")
+    assert stored.count() == records.where(F.col("FlightDate").isNotNull()).count()
+    assert stored.where(F.col("DepTime").startswith("0")).count() > 0

@@ -4,10 +4,10 @@ Spark's ``sample``, ``randomSplit`` and ``sampleBy`` give only approximate
 sizes. These operators give exact sizes without a global sort or a single
 task holding all rows:
 
-1. Each row gets a uniform random 53-bit integer key ``k`` (from a seeded
-   ``rand``) and a unique ``monotonically_increasing_id``; ``(k, id)`` is a
-   total order. Because the key is drawn per row, identical rows get
-   independent keys and no bucket is hot, however skewed the data.
+1. Each row gets a 53-bit integer key ``k``, a hash of the seed, the row's
+   values and its number among identical rows, and a unique ``monotonically_increasing_id``; ``(k, id)`` is a
+   total order. Keys don't depend on how the input is split or ordered, so the same seed and rows
+   give the same result. Identical rows get independent keys and no bucket is hot, however skewed the data.
 2. The row of a wanted rank inside a stratum is found by descending a
    4096-way histogram of the key bits: each level is one grouped count
    (at most 4096 rows per wanted rank reach the driver), and once the bucket
@@ -37,18 +37,25 @@ FANOUT = 1 << STEP_BITS
 MAX_LEVELS = 4
 MAX_RESOLVE_ROWS = 100_000
 KEY, ROW_ID = "__k", "__id"
+# Identical rows that one task numbers at a time.
+COPY_BLOCK = 10_000
 
 
 def with_random_key(df: DataFrame, seed: int) -> DataFrame:
-    """Add the per-row random key and unique id, stored as a table in shared storage.
+    """Add the per-row key and unique id, stored as a table in shared storage.
+
+    Identical rows are counted, then numbered again in blocks that spread over the tasks, so a pile of them meets in none.
 
     The later passes (counts, histogram levels, labelling) read only the
     columns they need from this columnar copy, and it cuts the lineage.
     """
     spark = df.sparkSession
-    keyed = df.withColumn(KEY, F.floor(F.rand(seed) * F.lit(float(1 << KEY_BITS))).cast("long")).withColumn(
-        ROW_ID, F.monotonically_increasing_id()
-    )
+    counted = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("__n"))
+    blocks = counted.withColumn("__block", F.explode(F.sequence(F.lit(0), F.floor((F.col("__n") - 1) / COPY_BLOCK))))
+    last = F.least(F.col("__n"), (F.col("__block") + 1) * COPY_BLOCK) - 1
+    copies = blocks.repartition(F.xxhash64("__block", *df.columns)).withColumn("__copy", F.explode(F.sequence(F.col("__block") * COPY_BLOCK, last)))
+    key = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "__copy", *df.columns), 64 - KEY_BITS)
+    keyed = copies.select(*df.columns, key.alias(KEY)).withColumn(ROW_ID, F.monotonically_increasing_id())
     path = new_run_dir(spark, "random-keys")
     keyed.write.mode("errorifexists").parquet(path)
     return spark.read.parquet(path)

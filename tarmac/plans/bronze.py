@@ -4,17 +4,18 @@ Batch rules: a batch is N *observed* days in ascending order, rows with a
 NULL ``FlightDate`` belong to no batch and are not written, nothing is
 de-duplicated, and an unparseable date fails the load.
 
-Storage is partitioned by ``batch_id``. Committed batches are recorded in a
-log table; a restart writes only the batches the log lacks. A batch whose
-partition is already stored but not yet logged (a stop between the data
-commit and the log write) is logged without being written again, so no batch
-is ever written twice and nothing is deleted. All pending batches go out in
-one Spark job, so the source is scanned once however many batches it spans.
+Batches are counted anew for every load. A run writes all loads that the table lacks to one new folder,
+``run=<id>/load=<name>/batch_id=<n>``, in a single Spark job. Readers see only folders whose write has
+committed, so a stop at any point leaves whole loads, and a restart writes the
+others again in full. Nothing is overwritten or deleted.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import uuid
+from urllib.parse import unquote
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -23,11 +24,9 @@ from tarmac.operators.batching import batch_sizes, day_batch_calendar
 from tarmac.session import new_run_dir
 from tarmac.sources.flights import read_flight_records
 from tarmac.sources.schemas import BRONZE_SCHEMA, FLIGHT_RECORD_COLUMNS
-from tarmac.sources.tables import append_table, child_names, path_exists, read_table
+from tarmac.sources.tables import child_names, create_table, is_committed_table
 
 DEFAULT_BATCH_SIZE_DAYS = 7
-# Calendars up to this many days (about 270 years of daily data) are broadcast to the scan.
-MAX_BROADCAST_DAYS = 100_000
 BRONZE_COLUMNS = FLIGHT_RECORD_COLUMNS + ["Date"]
 BRONZE_TABLE_SCHEMA = T.StructType(BRONZE_SCHEMA.fields + [T.StructField("batch_id", T.LongType(), True)])
 
@@ -37,60 +36,50 @@ def bronze_rows(records: DataFrame) -> DataFrame:
     return records.where(F.col("FlightDate").isNotNull()).withColumn("Date", strict_iso_date(F.col("FlightDate")))
 
 
+def committed_runs(spark: SparkSession, path: str) -> list[str]:
+    """Folders of the finished writes to the bronze table."""
+    runs = [f"{path}/{name}" for name in child_names(spark, path) if name.startswith("run=")]
+    return [run for run in runs if is_committed_table(spark, run)]
+
+
 def read_bronze(spark: SparkSession, path: str) -> DataFrame:
-    return read_table(spark, path, BRONZE_TABLE_SCHEMA).select(*BRONZE_COLUMNS, "batch_id")
+    runs = committed_runs(spark, path)
+    if not runs:
+        return spark.createDataFrame([], BRONZE_TABLE_SCHEMA)
+    return spark.read.schema(BRONZE_TABLE_SCHEMA).option("basePath", path).parquet(*runs).select(*BRONZE_COLUMNS, "batch_id")
 
 
 class BronzeIngest:
-    """Load records into bronze in batches of ``batch_size_days`` distinct days."""
+    """Append loads to bronze, each in batches of ``batch_size_days`` of its distinct days."""
 
-    def __init__(self, spark: SparkSession, bronze_path: str, log_path: str, batch_size_days: int = DEFAULT_BATCH_SIZE_DAYS):
+    def __init__(self, spark: SparkSession, bronze_path: str, batch_size_days: int = DEFAULT_BATCH_SIZE_DAYS):
         self.spark = spark
         self.bronze_path = bronze_path
-        self.log_path = log_path
         self.batch_size_days = batch_size_days
 
-    def committed_batches(self) -> set[int]:
-        if not path_exists(self.spark, self.log_path):
-            return set()
-        return {int(r[0]) for r in self.spark.read.parquet(self.log_path).select("batch_id").collect()}
-
-    def run(self, records: DataFrame, max_batches: int | None = None) -> list[int]:
-        """Write pending batches (at most ``max_batches``, as a stop would); returns their ids."""
-        # One row per observed day: bounded by the calendar span, so it is collected and broadcast.
-        calendar = day_batch_calendar(records, self.batch_size_days).select("FlightDate", "batch_id").collect()
-        done = self.committed_batches()
-        pending = sorted({int(r["batch_id"]) for r in calendar} - done)
-        if max_batches is not None:
-            pending = pending[:max_batches]
-        if not pending:
-            return []
-        stored = self.stored_batches()
-        already = [b for b in pending if b in stored]
-        pending = [b for b in pending if b not in stored]
-        if already:
-            self._log(already)
+    def stored_loads(self) -> set[str]:
+        """Names of the loads that the table holds."""
+        folders = [name for run in committed_runs(self.spark, self.bronze_path) for name in child_names(self.spark, run)]
+        return {unquote(name.removeprefix("load=")) for name in folders if name.startswith("load=")}
+
+    def run(self, records: DataFrame, load: Column) -> list[tuple[str, int]]:
+        """Store the loads the table lacks; returns their (load, batch) pairs.
+
+        ``load`` names each record's load. A name that is already stored is skipped whole, so a new delivery needs a name of its own.
+        """
+        named = records.withColumn("load", load.cast("string"))
+        in_load = Window.partitionBy("load").orderBy("FlightDate")
+        # One row per load and observed day: bounded by the calendar, not by the number of records.
+        days = named.where("FlightDate is not null").select("load", "FlightDate").distinct()
+        batch = F.floor((F.row_number().over(in_load) - 1) / self.batch_size_days).cast("long")
+        stored = self.stored_loads()
+        pending = [tuple(r) for r in days.withColumn("batch_id", batch).collect() if r["load"] not in stored]
         if not pending:
             return []
-        wanted = set(pending)
-        days = self.spark.createDataFrame(
-            [(r["FlightDate"], int(r["batch_id"])) for r in calendar if int(r["batch_id"]) in wanted],
-            "FlightDate string, batch_id bigint",
-        )
-        if len(calendar) <= MAX_BROADCAST_DAYS:
-            days = F.broadcast(days)
-        rows = bronze_rows(records).join(days, "FlightDate", "inner").select(*BRONZE_COLUMNS, "batch_id")
-        append_table(rows, self.bronze_path, ["batch_id"])
-        self._log(pending)
-        return pending
-
-    def stored_batches(self) -> set[int]:
-        names = child_names(self.spark, self.bronze_path)
-        return {int(n.split("=", 1)[1]) for n in names if n.startswith("batch_id=") and n.split("=", 1)[1].isdigit()}
-
-    def _log(self, batches: list[int]) -> None:
-        log = self.spark.createDataFrame([(b,) for b in batches], "batch_id bigint")
-        append_table(log, self.log_path)
+        calendar = self.spark.createDataFrame(pending, "load string, FlightDate string, batch_id bigint")
+        rows = bronze_rows(named).join(calendar, ["load", "FlightDate"]).select(*BRONZE_COLUMNS, "load", "batch_id")
+        create_table(rows, f"{self.bronze_path}/run={uuid.uuid4().hex}", ["load", "batch_id"])
+        return sorted({(name, number) for name, _, number in pending})
 
 
 def ingest_summary(records: DataFrame, batch_size_days: int = DEFAULT_BATCH_SIZE_DAYS) -> DataFrame:
@@ -131,8 +120,16 @@ def delivery_lateness_profile(spark: SparkSession, input_dir: str) -> DataFrame:
 def bronze_day_batch_ingest(spark: SparkSession, input_dir: str) -> DataFrame:
     """Load all records into an empty bronze location; return the stored bronze rows."""
     run = new_run_dir(spark, "bronze_day_batch_ingest")
-    ingest = BronzeIngest(spark, f"{run}/bronze", f"{run}/bronze_batches")
-    ingest.run(read_flight_records(spark, input_dir))
+    ingest = BronzeIngest(spark, f"{run}/bronze")
+    ingest.run(read_flight_records(spark, input_dir), F.lit("all"))
+    return read_bronze(spark, ingest.bronze_path)
+
+
+def bronze_successive_loads(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Append every delivery as a load with batches of its own; return the stored bronze rows."""
+    run = new_run_dir(spark, "bronze_successive_loads")
+    ingest = BronzeIngest(spark, f"{run}/bronze")
+    ingest.run(read_flight_records(spark, input_dir), F.col("delivered_at"))
     return read_bronze(spark, ingest.bronze_path)
 
 

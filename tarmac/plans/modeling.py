@@ -275,13 +275,13 @@ def delay_regressor_tuning_run(spark: SparkSession, input_dir: str) -> DataFrame
 
 def logistic_grid_search_cv(spark: SparkSession, input_dir: str) -> DataFrame:
     """Mean 3-fold validation log loss and rank of each (C, max_iter) candidate."""
-    cv = read_table(spark, f"{latest_run(spark, input_dir, 'classifier', run_classifier_tuning)}/cv")
+    cv = read_table(spark, f"{run_classifier_tuning(spark, input_dir)}/cv")
     return _ranked(cv, "mean_log_loss", ["C", "max_iter"]).select("C", "max_iter", "mean_log_loss", "rank")
 
 
 def ridge_grid_search_cv(spark: SparkSession, input_dir: str) -> DataFrame:
     """Mean 3-fold validation MSE and rank of each ridge penalty."""
-    cv = read_table(spark, f"{latest_run(spark, input_dir, 'regressor', run_regressor_tuning)}/cv")
+    cv = read_table(spark, f"{run_regressor_tuning(spark, input_dir)}/cv")
     return _ranked(cv, "mean_mse", ["alpha"]).select("alpha", "mean_mse", "rank")
 
 

@@ -7,8 +7,8 @@ cross-validated grid search (5 stratified folds on log loss for classifiers;
 3 folds on RMSE for the forest regressor and 2 folds on MSE for ridge),
 refitted on all training rows and scored on the held-out rows.
 
-Each model's report is kept in the model store, so the comparison jobs reuse
-the reports of the single-model jobs on the same input.
+Each job tunes its models on the current input and keeps their reports in the
+model store.
 """
 
 from __future__ import annotations
@@ -124,19 +124,17 @@ MODELS: dict[str, tuple[bool, Callable, str]] = {
 }
 
 
-def model_report(spark: SparkSession, input_dir: str, name: str, reuse: bool = True) -> DataFrame:
-    """The held-out report of one tuned notebook model, from the store or freshly tuned."""
+def model_report(spark: SparkSession, input_dir: str, name: str) -> DataFrame:
+    """The held-out report of one notebook model, tuned on the current input and kept in the model store."""
     is_cls, tuner, schema = MODELS[name]
     runs = task_runs(spark, model_store(spark, input_dir), f"notebook_{name}")
-    current = runs.current_path() if reuse else None
-    if current is None:
-        train, test = _classifier_data(spark, input_dir) if is_cls else _split(spark, input_dir, None)
-        values = tuner(train, test)
-        cols = [c.strip().split(" ")[0] for c in schema.split(",")]
-        report = spark.createDataFrame([tuple(values[c] for c in cols)], schema)
-        current = runs.next_path()
-        save_report(report, f"{current}/report")
-        mark_complete(spark, current)
+    train, test = _classifier_data(spark, input_dir) if is_cls else _split(spark, input_dir, None)
+    values = tuner(train, test)
+    cols = [c.strip().split(" ")[0] for c in schema.split(",")]
+    report = spark.createDataFrame([tuple(values[c] for c in cols)], schema)
+    current = runs.next_path()
+    save_report(report, f"{current}/report")
+    mark_complete(spark, current)
     return read_table(spark, f"{current}/report")
 
 
@@ -145,21 +143,21 @@ def model_report(spark: SparkSession, input_dir: str, name: str, reuse: bool = T
 
 def forest_delay_classifier(spark: SparkSession, input_dir: str) -> DataFrame:
     """Tuned class-balanced random forest on the shared sample: best grid point and held-out metrics."""
-    return model_report(spark, input_dir, "random_forest", reuse=False).select(
+    return model_report(spark, input_dir, "random_forest").select(
         "test_rows", "best_trees", "best_depth", "accuracy", "precision", "recall", "f1", "roc_auc"
     )
 
 
 def boosted_delay_classifier(spark: SparkSession, input_dir: str) -> DataFrame:
     """Tuned gradient-boosted trees on the shared sample: best grid point and held-out metrics."""
-    return model_report(spark, input_dir, "boosted_trees", reuse=False).select(
+    return model_report(spark, input_dir, "boosted_trees").select(
         "test_rows", "best_rounds", "best_depth", "accuracy", "precision", "recall", "f1", "roc_auc"
     )
 
 
 def forest_delay_regressor(spark: SparkSession, input_dir: str) -> DataFrame:
     """Tuned random forest regressor of arrival delay on the shared sample: best grid point and test metrics."""
-    return model_report(spark, input_dir, "random_forest_regressor", reuse=False).select(
+    return model_report(spark, input_dir, "random_forest_regressor").select(
         "test_rows", "best_trees", "best_depth", "rmse", "mae", "r2"
     )
 

@@ -114,7 +114,7 @@ class IncrementalSilverMerge:
     def applied_loads(self) -> set:
         if not path_exists(self.spark, self.log_path):
             return set()
-        return {r[0] for r in self.spark.read.parquet(self.log_path).select(self.load_col).collect()}
+        return {r[0] for r in self.spark.read.schema(f"{self.load_col} timestamp_ntz").parquet(self.log_path).collect()}
 
     def pending_loads(self, records: DataFrame) -> list:
         """Loads not yet applied, in ascending order (one entry per delivery)."""
@@ -128,11 +128,9 @@ class IncrementalSilverMerge:
         log = self.spark.createDataFrame([(load,)], f"{self.load_col} timestamp_ntz")
         append_table(log, self.log_path)
 
-    def run(self, records: DataFrame, max_loads: int | None = None) -> int:
-        """Apply pending loads in order; ``max_loads`` stops early (as a stop would). Returns loads applied."""
+    def run(self, records: DataFrame) -> int:
+        """Apply pending loads in order; returns their number."""
         pending = self.pending_loads(records)
-        if max_loads is not None:
-            pending = pending[:max_loads]
         # Flight dates per load, in one grouped pass: bounded by loads x days a load spans.
         dates: dict = {}
         pairs = records.where(F.col("FlightDate").isNotNull()).select(self.load_col, "FlightDate").distinct().collect()

@@ -24,8 +24,10 @@ def read_flight_csv(spark: SparkSession, path: str) -> DataFrame:
     and ``FlightDate`` stays text; known columns are then cast to their types
     by name (a partial schema would bind by position). Columns the file lacks
     are NULL; columns the feed adds are kept as strings after the known ones.
+    Files read together must have the same header; a file whose columns differ in order fails the read instead of mixing
+    them up, and is to be read by itself.
     """
-    raw = spark.read.option("header", True).option("inferSchema", False).option("escape", '"').csv(path)
+    raw = spark.read.option("header", True).option("inferSchema", False).option("escape", '"').option("enforceSchema", False).csv(path)
     known = {f.name: f.dataType for f in FLIGHT_RECORD_SCHEMA.fields}
     typed = [
         (F.col(f"`{name}`").cast(dtype) if name in raw.columns else F.lit(None).cast(dtype)).alias(name)

@@ -60,9 +60,14 @@ def read_table(spark: SparkSession, path: str, schema: T.StructType | None = Non
     return reader.parquet(path)
 
 
+def _gathered(df: DataFrame, partition_by: list[str] | None) -> DataFrame:
+    """Rows of one partition value brought together, so tasks don't each write a file for it; adaptive execution splits a hot value."""
+    return df.hint("rebalance", *partition_by) if partition_by else df
+
+
 def append_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
     """Append rows, creating the table when it is absent."""
-    writer = df.write.mode("append")
+    writer = _gathered(df, partition_by).write.mode("append")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
@@ -70,7 +75,7 @@ def append_table(df: DataFrame, path: str, partition_by: list[str] | None = None
 
 def create_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
     """Create a new table; fails if anything already exists at ``path``."""
-    writer = df.write.mode("errorifexists")
+    writer = _gathered(df, partition_by).write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)

@@ -32,18 +32,16 @@ from tarmac.sources.schemas import (
 from tarmac.sources.tables import VersionedTable, append_table, create_table, path_exists, replace_table
 
 
-def record_stream(spark: SparkSession, directory: str, file_glob: str = "*.parquet", files_per_trigger: int = 1) -> DataFrame:
+def record_stream(spark: SparkSession, directory: str, file_glob: str = "*.parquet", files_per_trigger: int | None = 1) -> DataFrame:
     """Delivered records read as a stream of the Parquet files landing in ``directory``.
 
     Files whose names match ``file_glob`` are picked up in arrival order, one
-    per micro-batch by default.
+    per micro-batch by default; with ``files_per_trigger`` None, all that have landed.
     """
-    return (
-        spark.readStream.schema(FLIGHT_RECORD_SCHEMA)
-        .option("pathGlobFilter", file_glob)
-        .option("maxFilesPerTrigger", files_per_trigger)
-        .parquet(directory)
-    )
+    reader = spark.readStream.schema(FLIGHT_RECORD_SCHEMA).option("pathGlobFilter", file_glob)
+    if files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", files_per_trigger)
+    return reader.parquet(directory)
 
 
 def start_bronze_append(records: DataFrame, bronze_path: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
@@ -79,7 +77,10 @@ def start_route_mart(spark: SparkSession, records: DataFrame, mart_base: str, ch
 
 
 class StreamingSilverMerge:
-    """Merge each micro-batch of deliveries into silver insert-only, loads in ``delivered_at`` order."""
+    """Merge each micro-batch of deliveries into silver insert-only, loads in ``delivered_at`` order.
+
+    A delivery must land within one micro-batch: read the stream with ``files_per_trigger=None`` when deliveries span files.
+    """
 
     def __init__(self, spark: SparkSession, silver_base: str, log_path: str, load_col: str = "delivered_at"):
         self.spark = spark
@@ -90,7 +91,7 @@ class StreamingSilverMerge:
     def _applied(self, epoch: int) -> bool:
         if not path_exists(self.spark, self.log_path):
             return False
-        return self.spark.read.parquet(self.log_path).where(F.col("epoch") == epoch).limit(1).count() > 0
+        return self.spark.read.schema("epoch bigint").parquet(self.log_path).where(F.col("epoch") == epoch).limit(1).count() > 0
 
     def apply_batch(self, batch: DataFrame, epoch: int) -> None:
         if self._applied(epoch):

@@ -5,7 +5,7 @@ import os
 
 from pyspark.sql import functions as F
 
-from tarmac.plans.bronze import BronzeIngest, read_bronze
+from tarmac.plans.bronze import BronzeIngest, bronze_rows, bronze_successive_loads, read_bronze
 from tarmac.plans.silver import IncrementalSilverMerge, read_silver, replayed_silver
 from tarmac.sources.flights import read_flight_records
 
@@ -16,22 +16,49 @@ def multiset(df):
     return Counter(tuple(r) for r in df.collect())
 
 
-def test_bronze_resumes_without_writing_a_batch_twice(spark, data_root, scratch):
+def test_two_loads_with_shared_days_keep_all_rows(spark, data_root, scratch):
     records = read_flight_records(spark, os.path.join(data_root, "sf0.001"))
-    ingest = BronzeIngest(spark, f"{scratch}/bronze", f"{scratch}/log")
-    assert ingest.run(records, max_batches=2) == [0, 1]
-    assert ingest.run(records) == [2, 3, 4]
-    assert ingest.run(records) == []
-    stored = read_bronze(spark, f"{scratch}/bronze")
-    assert stored.count() == records.where(F.col("FlightDate").isNotNull()).count()
+    dated = records.where(F.col("FlightDate").isNotNull())
+    early = F.col("delivered_at") < F.lit(dt.datetime(2024, 3, 15))
+    ingest = BronzeIngest(spark, f"{scratch}/bronze")
+    assert [n for _, n in ingest.run(records.where(early), F.lit("first half"))] == [0, 1]
+    assert ingest.run(records.where(~early), F.lit("second half"))[0] == ("second half", 0)
+    assert ingest.run(records, F.when(early, "first half").otherwise("second half")) == []
+    assert multiset(read_bronze(spark, f"{scratch}/bronze").drop("batch_id", "Date")) == multiset(dated)
+
+
+def test_an_interrupted_load_is_written_again_in_full(spark, data_root, scratch):
+    records = read_flight_records(spark, os.path.join(data_root, "sf0.001"))
+    ingest = BronzeIngest(spark, f"{scratch}/bronze")
+    # As after a stop: one batch is stored, but the write never finished.
+    bronze_rows(records.limit(50)).write.parquet(f"{scratch}/bronze/run=stopped/load=all/batch_id=0")
+    assert ingest.stored_loads() == set() and read_bronze(spark, f"{scratch}/bronze").count() == 0
+    assert len(ingest.run(records, F.lit("all"))) == 5
+    assert read_bronze(spark, f"{scratch}/bronze").count() == records.where("FlightDate is not null").count()
+
+
+def test_each_delivery_has_batches_of_its_own(spark, data_root):
+    folder = os.path.join(data_root, "sf0.001")
+    got = bronze_successive_loads(spark, folder)
+    days = got.select("delivered_at", "FlightDate", "batch_id").distinct().toPandas()
+    rank = days.groupby("delivered_at")["FlightDate"].rank().astype(int)
+    assert (days["batch_id"] == (rank - 1) // 7).all()
+    assert got.count() == read_flight_records(spark, folder).where("FlightDate is not null").count()
+
+
+def test_an_unfinished_log_does_not_stop_a_restart(spark, data_root, scratch):
+    records = read_flight_records(spark, os.path.join(data_root, "sf0.001")).where(F.col("delivered_at") < F.lit(dt.datetime(2024, 3, 4)))
+    os.makedirs(f"{scratch}/loads/_temporary")
+    merger = IncrementalSilverMerge(spark, f"{scratch}/silver", f"{scratch}/loads")
+    assert merger.run(records) == records.select("delivered_at").distinct().count()
 
 
 def test_incremental_merge_resumes_and_equals_replay(spark, data_root, scratch):
     records = read_flight_records(spark, os.path.join(data_root, "sf0.001"))
     first = records.where(F.col("delivered_at") < F.lit(dt.datetime(2024, 3, 6, 6)))
     merger = IncrementalSilverMerge(spark, f"{scratch}/silver", f"{scratch}/loads")
-    applied = merger.run(first, max_loads=2)
-    assert applied == 2
+    for load in merger.pending_loads(first)[:2]:
+        merger.apply(first, load)
     merger.run(first)
     assert merger.pending_loads(first) == []
     got = read_silver(spark, merger.table.current_path())
@@ -59,7 +86,6 @@ def test_reapplying_a_load_inserts_only_null_keys(spark, scratch):
 
 
 def test_repeated_refresh_inserts_nothing(spark, data_root, scratch):
-    from tarmac.plans.bronze import bronze_rows
     from tarmac.plans.silver import refresh_silver
 
     records = read_flight_records(spark, os.path.join(data_root, "sf0.001"))
@@ -70,24 +96,13 @@ def test_repeated_refresh_inserts_nothing(spark, data_root, scratch):
     assert read_silver(spark, again).count() == n
 
 
-def test_bronze_logs_stored_but_unlogged_batches_without_rewriting(spark, data_root, scratch):
-    records = read_flight_records(spark, os.path.join(data_root, "sf0.001"))
-    BronzeIngest(spark, f"{scratch}/bronze", f"{scratch}/log_a").run(records)
-    stored = read_bronze(spark, f"{scratch}/bronze").count()
-    # A fresh log over the same storage: as after a stop between the data commit and the log write.
-    again = BronzeIngest(spark, f"{scratch}/bronze", f"{scratch}/log_b")
-    assert again.run(records) == []
-    assert again.committed_batches() == {0, 1, 2, 3, 4}
-    assert read_bronze(spark, f"{scratch}/bronze").count() == stored
-
-
 def test_bronze_ingest_from_raw_csv_files(spark, data_root, scratch):
     from tarmac.sources.flights import read_flight_csv
 
     records = read_flight_records(spark, os.path.join(data_root, "sf0.001"))
     records.write.option("header", True).option("escape", '"').csv(f"{scratch}/raw")
-    ingest = BronzeIngest(spark, f"{scratch}/bronze", f"{scratch}/log")
-    assert ingest.run(read_flight_csv(spark, f"{scratch}/raw")) == [0, 1, 2, 3, 4]
+    ingest = BronzeIngest(spark, f"{scratch}/bronze")
+    assert len(ingest.run(read_flight_csv(spark, f"{scratch}/raw"), F.lit("export"))) == 5
     stored = read_bronze(spark, f"{scratch}/bronze")
     assert stored.count() == records.where(F.col("FlightDate").isNotNull()).count()
     assert stored.where(F.col("DepTime").startswith("0")).count() > 0

@@ -5,6 +5,7 @@ from collections import Counter
 
 from pyspark.sql import functions as F
 
+from tarmac.plans import streams
 from tarmac.plans.bronze import bronze_rows
 from tarmac.plans.silver import optimize_silver_layout, read_silver, silver_rows
 from tarmac.sources.flights import read_flight_records
@@ -18,7 +19,7 @@ def test_layout_keeps_rows_clusters_and_compacts(spark, data_root, scratch):
     table = VersionedTable(spark, f"{scratch}/silver")
     first = table.next_path()
     # Many small files, as a stream of small loads leaves them.
-    create_table(silver.repartition(12), first, SILVER_PARTITION_COLUMNS)
+    silver.repartition(12).write.partitionBy(*SILVER_PARTITION_COLUMNS).parquet(first)
     before = data_file_count(spark, first)
     rewritten = optimize_silver_layout(spark, f"{scratch}/silver")
     assert table.current_path() == rewritten != first
@@ -99,3 +100,18 @@ def test_stream_append_fails_on_an_unparseable_date(spark, data_root, scratch):
     query = start_bronze_append(record_stream(spark, f"{scratch}/landing"), f"{scratch}/bronze", f"{scratch}/cp")
     with pytest.raises(StreamingQueryException):
         query.awaitTermination()
+
+
+def test_streams_read_a_table_of_many_files(spark, data_root, scratch):
+    source = os.path.join(data_root, "sf0.001")
+    records = read_table(spark, f"{source}/flight_records.parquet")
+    records.repartition(6).write.parquet(f"{scratch}/flight_records.parquet")
+    for job in (streams.streaming_bronze_append, streams.streaming_route_mart, streams.streaming_silver_merge):
+        whole, parts = job(spark, source), job(spark, scratch)
+        assert whole.count() == parts.count() > 0
+
+
+def test_partitioned_writes_leave_few_files(spark, data_root, scratch):
+    records = read_table(spark, f"{data_root}/sf0.001/flight_records.parquet").where("FlightDate is not null")
+    create_table(records.repartition(8), f"{scratch}/table", ["FlightDate"])
+    assert data_file_count(spark, f"{scratch}/table") < 2 * records.select("FlightDate").distinct().count()

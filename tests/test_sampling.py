@@ -81,3 +81,8 @@ def test_folds_exact_when_descent_goes_deep(rows, monkeypatch):
     for c, nc in n_by.items():
         sizes = [per[(f, c)] for f in range(5)]
         assert sum(sizes) == nc and max(sizes) - min(sizes) <= 1
+
+
+def test_split_does_not_depend_on_how_the_input_is_split(spark, rows):
+    first, second = (exact_train_test_split(df, 0.2, 42).where("split = 'test'").select(*rows.columns) for df in (rows, rows.repartition(7)))
+    assert Counter(map(tuple, first.collect())) == Counter(map(tuple, second.collect()))

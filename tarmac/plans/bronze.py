@@ -22,7 +22,7 @@ from pyspark.sql import types as T
 from tarmac.functions.parsing import strict_iso_date
 from tarmac.operators.batching import batch_sizes, day_batch_calendar
 from tarmac.session import new_run_dir
-from tarmac.sources.flights import read_flight_records
+from tarmac.sources.flights import read_flight_csv, read_flight_records
 from tarmac.sources.schemas import BRONZE_SCHEMA, FLIGHT_RECORD_COLUMNS
 from tarmac.sources.tables import child_names, create_table, is_committed_table
 
@@ -42,11 +42,14 @@ def committed_runs(spark: SparkSession, path: str) -> list[str]:
     return [run for run in runs if is_committed_table(spark, run)]
 
 
-def read_bronze(spark: SparkSession, path: str) -> DataFrame:
+def read_bronze(spark: SparkSession, path: str, load: str | None = None) -> DataFrame:
+    """The stored rows, of one load when it is named; other loads' folders are then not read."""
     runs = committed_runs(spark, path)
     if not runs:
         return spark.createDataFrame([], BRONZE_TABLE_SCHEMA)
-    return spark.read.schema(BRONZE_TABLE_SCHEMA).option("basePath", path).parquet(*runs).select(*BRONZE_COLUMNS, "batch_id")
+    schema = T.StructType([*BRONZE_TABLE_SCHEMA.fields, T.StructField("load", T.StringType())])
+    stored = spark.read.schema(schema).option("basePath", path).parquet(*runs)
+    return (stored if load is None else stored.where(F.col("load") == load)).select(*BRONZE_COLUMNS, "batch_id")
 
 
 class BronzeIngest:
@@ -133,6 +136,12 @@ def bronze_successive_loads(spark: SparkSession, input_dir: str) -> DataFrame:
     return read_bronze(spark, ingest.bronze_path)
 
 
+def load_csv_export(spark: SparkSession, export: str, bronze_path: str) -> DataFrame:
+    """Load a folder of CSV files, whatever their column orders, into bronze as one load; return the stored rows."""
+    BronzeIngest(spark, bronze_path).run(read_flight_csv(spark, export), F.lit(export))
+    return read_bronze(spark, bronze_path, export)
+
+
 def ingest_batch_summary(spark: SparkSession, input_dir: str) -> DataFrame:
     """One row describing the bronze load: batch size, input rows, whole and written batches."""
     return ingest_summary(read_flight_records(spark, input_dir))
@@ -193,3 +202,9 @@ FROM flight_records GROUP BY 1, 2
 BRONZE_APPEND_SQL = """
 SELECT *, CAST(FlightDate AS DATE) AS Date FROM flight_records WHERE FlightDate IS NOT NULL
 """
+
+# Bronze as loaded from CSV files, which don't tell empty text from missing text.
+CSV_EXPORT_BRONZE_SQL = f"""
+WITH b AS ({BRONZE_DAY_BATCH_INGEST_SQL})
+SELECT * REPLACE (nullif(DepTime, '') AS DepTime, nullif(ArrTime, '') AS ArrTime) FROM b
+"""

@@ -30,6 +30,7 @@ from pyspark.ml.evaluation import MulticlassClassificationEvaluator, RegressionE
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tarmac.functions.flights import is_delayed
 from tarmac.ml.evaluation import (
     classification_report,
     coefficient_importance,
@@ -42,11 +43,11 @@ from tarmac.ml.features import encoding_stages, feature_columns
 from tarmac.ml.models import BalancedLogisticRegression, RidgeRegression
 from tarmac.ml.tuning import grid_search_cv
 from tarmac.operators.sampling import KEY, ROW_ID, assign_folds, exact_train_test_split
-from tarmac.plans.gold import PIPELINE_DELAY_THRESHOLD, feature_mart_from_records
+from tarmac.plans.gold import PIPELINE_DELAY_THRESHOLD, feature_mart_from_records, silver_from_records
 from tarmac.plans.landing import land_files, landed_silver_rows
 from tarmac.session import new_run_dir, storage_root
 from tarmac.sources.schemas import CATEGORICAL_FEATURES, FEATURE_MART_COLUMNS, NUMERIC_FEATURES
-from tarmac.sources.tables import VersionedTable, append_table, read_table
+from tarmac.sources.tables import VersionedTable, append_table, create_table, read_table
 
 SEED = 42
 TEST_SIZE = 0.2
@@ -388,3 +389,40 @@ def delay_classifier_threshold_sweep(spark: SparkSession, input_dir: str) -> Dat
     split = exact_train_test_split(mart, TEST_SIZE, SEED, stratify=LABEL)
     test = split.where(F.col("split") == "test").drop("split", KEY, ROW_ID)
     return threshold_sweep(score_classifier(model, test, [LABEL]), LABEL, SWEEP_THRESHOLDS)
+
+
+def backtest_weeks(mart: DataFrame, days_a_week: int = 7) -> DataFrame:
+    """Fit the delay classifier on all earlier weeks and test it on the next, week after week.
+
+    ``mart`` holds the features, the label and ``FlightDate``; a week is ``days_a_week`` observed days. Scaling,
+    encoding and class weights come from the training rows alone. Ratios are 0 where undefined, the AUC is NULL when
+    the test rows lack a class, and all four metrics are NULL when the training rows do.
+    """
+    day = F.col("FlightDate")
+    days = sorted(r[0] for r in mart.select(day).distinct().collect())  # bounded by the calendar
+    weeks = [days[i : i + days_a_week] for i in range(0, len(days), days_a_week)]
+    estimator = BalancedLogisticRegression(labelCol=LABEL, C=1.0, maxIter=FULL_FIT_MAX_ITER, tol=FULL_FIT_TOL)
+    rows = []
+    for number, week in enumerate(weeks[1:], 1):
+        train, test = mart.where(day < week[0]), mart.where(day.between(week[0], week[-1]))
+        classes = {r[0]: r[1] for r in train.groupBy(LABEL).count().collect()}
+        tested = test.agg(F.count(F.lit(1)), F.count_if(F.col(LABEL) == 1)).first()
+        metrics = [None] * 4
+        if len(classes) == 2:
+            model = Pipeline(stages=[*encoding_stages(NUMERIC_FEATURES, CATEGORICAL_FEATURES), estimator]).fit(train)
+            report = classification_report(score_classifier(model, test, [LABEL]), LABEL)
+            metrics = [report[k] for k in ("precision", "recall", "f1", "roc_auc")]
+        rows.append((number, week[0], week[-1], sum(classes.values()), *tested, *metrics))
+    return mart.sparkSession.createDataFrame(
+        rows,
+        "week int, first_day string, last_day string, train_rows bigint, test_rows bigint, delayed_rows bigint, "
+        "precision double, recall double, f1 double, roc_auc double",
+    )
+
+
+def weekly_delay_backtest(spark: SparkSession, input_dir: str) -> DataFrame:
+    """How well the delay classifier would have predicted each week from the ones before."""
+    stored = f"{new_run_dir(spark, 'weekly_delay_backtest')}/mart"
+    features = [*NUMERIC_FEATURES, *CATEGORICAL_FEATURES, "FlightDate", is_delayed(PIPELINE_DELAY_THRESHOLD).alias(LABEL)]
+    create_table(silver_from_records(spark, input_dir).select(*features), stored)
+    return backtest_weeks(read_table(spark, stored))

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tarmac.operators.metrics import confusion_metrics, exact_roc_auc, mean_log_loss, regression_metrics
 from tarmac.session import new_run_dir
+from tarmac.sources.flights import read_flight_records
 from tarmac.sources.tables import append_table, read_table
 
 RUN_PARAM_FIELDS = ["C", "max_iter", "alpha", "n_estimators", "max_depth", "learning_rate"]
@@ -123,6 +124,26 @@ def run_log(predictions: DataFrame, runs: DataFrame) -> DataFrame:
     )
 
 
+def airport_errors(predictions: DataFrame, runs: DataFrame, records: DataFrame) -> DataFrame:
+    """Per run and origin airport: scored rows, mean label, mean prediction and mean absolute error.
+
+    A record's airport is that of its last delivered version; each record is one row before the join, so re-sent
+    records never multiply a prediction. Predictions of unknown records have a NULL ``Origin``.
+    """
+    origins = records.groupBy("record_id").agg(F.max(F.struct("delivered_at", "Origin"))["Origin"].alias("Origin"))
+    return (
+        scored_rows(predictions, runs)
+        .join(origins, "record_id", "left")
+        .groupBy("run_id", "Origin", "model_name", "task")
+        .agg(
+            F.count(F.lit(1)).alias("rows"),
+            F.avg("actual").alias("mean_actual"),
+            F.avg("prediction").alias("mean_prediction"),
+            F.avg(F.abs(F.col("actual") - F.col("prediction"))).alias("mean_abs_error"),
+        )
+    )
+
+
 # Jobs over the registry ----------------------------------------------------------
 
 
@@ -159,6 +180,11 @@ def experiment_run_log(spark: SparkSession, input_dir: str) -> DataFrame:
     return read_table(spark, path).select(*log.columns)
 
 
+def prediction_error_by_airport(spark: SparkSession, input_dir: str) -> DataFrame:
+    """At which origin airports each logged model errs most."""
+    return airport_errors(read_predictions(spark, input_dir), read_runs(spark, input_dir), read_flight_records(spark, input_dir))
+
+
 # Reference SQL (DuckDB, over ``prediction_log`` and ``experiment_runs``) ------------
 
 # Each logged score once, joined to its run.
@@ -268,3 +294,13 @@ SELECT r.run_id, r.experiment, r.model_name, r.status, r.test_size, r.random_sta
 FROM experiment_runs r
 LEFT JOIN n USING (run_id) LEFT JOIN cls USING (run_id) LEFT JOIN auc USING (run_id) LEFT JOIN reg USING (run_id)
 """
+
+# Scored rows and errors per run and the origin airport of each record's last version.
+PREDICTION_ERROR_BY_AIRPORT_SQL = """
+WITH p AS (SELECT DISTINCT ON (prediction_id) * FROM prediction_log),
+f AS (SELECT record_id, arg_max(Origin, delivered_at) AS Origin FROM flight_records GROUP BY record_id)
+SELECT run_id, Origin, model_name, task, count(*) AS rows, avg(actual) AS mean_actual, avg(prediction) AS mean_prediction,
+       avg(abs(actual - prediction)) AS mean_abs_error
+FROM p JOIN experiment_runs USING (run_id) LEFT JOIN f USING (record_id)
+GROUP BY run_id, Origin, model_name, task
+"""

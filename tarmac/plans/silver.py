@@ -8,8 +8,9 @@ absent and otherwise merges insert-only on (``FlightDate``, flight number).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tarmac.functions.flights import dep_hour, is_clean, iso_day_of_week, route
 from tarmac.functions.parsing import strict_iso_date
@@ -290,6 +291,73 @@ def correction_drop_report(spark: SparkSession, input_dir: str) -> DataFrame:
     return correction_losses(read_flight_records(spark, input_dir))
 
 
+def apply_versions(records: DataFrame, table: str) -> None:
+    """Append the delivered record versions to a silver table that follows corrections.
+
+    The table keeps every version, partitioned by flight date: a clean one with its silver columns, any other as a mark that
+    removes the record. The newest version counts whenever the table is read, so deliveries may come in any
+    order, one or many at a time, and applying one again after a stop changes nothing. No stored file is rewritten.
+    """
+    clean = silver_rows(records, keep=["record_id", "delivered_at"]).withColumn("kept", F.lit(True))
+    removed = records.where(~F.coalesce(is_clean(), F.lit(False))).select("record_id", "delivered_at", "FlightDate", F.lit(False).alias("kept"))
+    append_table(clean.unionByName(removed, allowMissingColumns=True), table, SILVER_PARTITION_COLUMNS)
+
+
+def read_latest_versions(spark: SparkSession, table: str) -> DataFrame:
+    """``record_id``, ``delivered_at`` and the silver columns of every record whose newest version is clean.
+
+    A grouped maximum finds the newest version, so a record sent very often collapses before the shuffle.
+    """
+    schema = T.StructType([T.StructField("record_id", T.LongType()), T.StructField("delivered_at", T.TimestampNTZType()), T.StructField("kept", T.BooleanType()), *SILVER_SCHEMA.fields])
+    newest = F.max(F.struct("delivered_at", "kept", *SILVER_COLUMNS)).alias("newest")
+    return read_table(spark, table, schema).groupBy("record_id").agg(newest).where("newest.kept").select("record_id", "newest.*").drop("kept")
+
+
+def silver_with_corrections(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Silver in which every record has its last delivered version; records whose last version fails the cleaning are gone."""
+    table = f"{new_run_dir(spark, 'silver_with_corrections')}/silver"
+    apply_versions(read_flight_records(spark, input_dir), table)
+    return read_latest_versions(spark, table)
+
+
+def file_skipping(spark: SparkSession, before: str, after: str) -> DataFrame:
+    """Per route: all silver rows, those of the route, and the rows of all files in each of two silver folders whose range of routes holds it.
+
+    A file counts from its first route on and no longer after its last one, so running sums over the sorted
+    routes replace a comparison of every route with every file. The window sees one row per route.
+    """
+    counts = ["matching", "started_before", "ended_before", "started_after", "ended_after"]
+
+    def steps(rows: DataFrame, **given: Column) -> DataFrame:
+        return rows.select("route", *[given.get(c, F.lit(0)).cast("long").alias(c) for c in counts])
+
+    found = steps(read_silver(spark, after).groupBy("route").count(), matching=F.col("count"))
+    for name, path in (("before", before), ("after", after)):
+        files = read_table(spark, path, SILVER_SCHEMA).groupBy("_metadata.file_path").agg(
+            F.min("route").alias("first"), F.max("route").alias("last"), F.count(F.lit(1)).alias("rows")
+        )
+        found = found.unionByName(steps(files.withColumnRenamed("first", "route"), **{f"started_{name}": F.col("rows")}))
+        found = found.unionByName(steps(files.withColumnRenamed("last", "route"), **{f"ended_{name}": F.col("rows")}))
+    routes = found.where("route is not null").groupBy("route").agg(*[F.sum(c).alias(c) for c in counts])
+    upto = Window.orderBy("route").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    earlier = Window.orderBy("route").rowsBetween(Window.unboundedPreceding, -1)
+    read = lambda name: F.sum(f"started_{name}").over(upto) - F.coalesce(F.sum(f"ended_{name}").over(earlier), F.lit(0))
+    return routes.select(
+        "route",
+        F.lit(read_silver(spark, after).count()).alias("silver_rows"),
+        F.col("matching").alias("matching_rows"),
+        read("before").alias("rows_read_before"),
+        read("after").alias("rows_read_after"),
+    )
+
+
+def route_mart_file_skipping(spark: SparkSession, input_dir: str) -> DataFrame:
+    """What the layout rewrite saves: rows that a filter on each route can't skip by file, before and after it."""
+    base = f"{new_run_dir(spark, 'route_mart_file_skipping')}/silver"
+    before = refresh_silver(spark, bronze_rows(read_flight_records(spark, input_dir)), base)
+    return file_skipping(spark, before, optimize_silver_layout(spark, base))
+
+
 # Reference SQL (DuckDB, over the delivered records as ``flight_records``) ------------
 
 # Silver as created from every delivered record.
@@ -383,3 +451,9 @@ SELECT delivered_at,
        count(*) FILTER (WHERE corrected AND NOT inserted) AS corrections_lost
 FROM x GROUP BY delivered_at
 """
+
+# Silver built from each record's last delivered version.
+SILVER_WITH_CORRECTIONS_SQL = f"""
+WITH latest AS (SELECT DISTINCT ON (record_id) * FROM flight_records ORDER BY record_id, delivered_at DESC)
+{SILVER_SQL.replace("SELECT FlightDate", "SELECT record_id, delivered_at, FlightDate").replace("FROM flight_records", "FROM latest")}
+"""

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from functools import reduce
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,21 +20,42 @@ def read_flight_records(spark: SparkSession, input_dir: str) -> DataFrame:
     return spark.read.parquet(flight_records_path(input_dir)).select(*FLIGHT_RECORD_COLUMNS)
 
 
+def csv_headers(spark: SparkSession, path: str) -> dict[str, list[str]]:
+    """Files under ``path`` by their header line; one row per file reaches the driver."""
+    lines = spark.read.option("recursiveFileLookup", True).text(path)
+    first = (
+        lines.select(
+            "value",
+            F.col("_metadata.file_path").alias("file"),
+            F.col("_metadata.file_block_start").alias("at"),
+            F.monotonically_increasing_id().alias("place"),
+        )
+        .where("at = 0")
+        .groupBy("file")
+        .agg(F.min_by("value", "place").alias("header"))
+    )
+    files: dict[str, list[str]] = {}
+    for row in first.orderBy("file").collect():
+        files.setdefault(row["header"].removeprefix("\ufeff").rstrip("\r"), []).append(unquote(row["file"]))
+    return files
+
+
 def read_flight_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Raw on-time CSV files (with a header) as typed records, columns bound by name.
-
-    Every field is read as a string, so clock times keep their leading zero
-    and ``FlightDate`` stays text; known columns are then cast to their types
-    by name (a partial schema would bind by position). Columns the file lacks
-    are NULL; columns the feed adds are kept as strings after the known ones.
-    Files read together must have the same header; a file whose columns differ in order fails the read instead of mixing
-    them up, and is to be read by itself.
+    """Raw on-time CSV files (each with a header) as typed records, columns bound by name.
+
+    Files with the same header are read together, and the groups are united by column name, so files may differ in
+    column order. Every field is read as a string, so clock times keep their leading zero and ``FlightDate`` stays text; known
+    columns are then cast to their types. Empty fields and columns that a file lacks are NULL; columns the feed
+    adds are kept as strings after the known ones. Quoted fields may hold line breaks, so a file is read by one task.
     """
-    raw = spark.read.option("header", True).option("inferSchema", False).option("escape", '"').option("enforceSchema", False).csv(path)
+    reader = spark.read.options(header=True, inferSchema=False, escape='"', enforceSchema=False, multiLine=True)
     known = {f.name: f.dataType for f in FLIGHT_RECORD_SCHEMA.fields}
+    groups = [reader.csv(files) for files in csv_headers(spark, path).values()]
+    if not groups:
+        return spark.createDataFrame([], FLIGHT_RECORD_SCHEMA)
+    raw = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), groups)
     typed = [
         (F.col(f"`{name}`").cast(dtype) if name in raw.columns else F.lit(None).cast(dtype)).alias(name)
         for name, dtype in known.items()
     ]
-    extra = [F.col(f"`{c}`") for c in raw.columns if c not in known]
-    return raw.select(*typed, *extra)
+    return raw.select(*typed, *[F.col(f"`{c}`") for c in raw.columns if c not in known])

@@ -25,6 +25,7 @@ CASES = [
     ("merge_load_metrics", silver.merge_load_metrics, silver.MERGE_LOAD_METRICS_SQL),
     ("correction_drop_report", silver.correction_drop_report, silver.CORRECTION_DROP_REPORT_SQL),
     ("silver_layout_optimize", silver.silver_layout_optimize, silver.SILVER_SQL),
+    ("silver_with_corrections", silver.silver_with_corrections, silver.SILVER_WITH_CORRECTIONS_SQL),
     ("streaming_bronze_append", streams.streaming_bronze_append, bronze.BRONZE_APPEND_SQL),
     ("streaming_route_mart", streams.streaming_route_mart, gold.ROUTE_DELAY_MART_SQL),
     ("streaming_silver_merge", streams.streaming_silver_merge, silver.INCREMENTAL_SILVER_SQL),
@@ -34,6 +35,7 @@ CASES = [
     ("run_regression_metrics", registry.run_regression_metrics, registry.RUN_REGRESSION_METRICS_SQL),
     ("experiment_model_comparison", registry.experiment_model_comparison, registry.EXPERIMENT_MODEL_COMPARISON_SQL),
     ("experiment_run_log", registry.experiment_run_log, registry.EXPERIMENT_RUN_LOG_SQL),
+    ("prediction_error_by_airport", registry.prediction_error_by_airport, registry.PREDICTION_ERROR_BY_AIRPORT_SQL),
     ("numeric_feature_scaling_stats", preparation.numeric_feature_scaling_stats, preparation.NUMERIC_FEATURE_SCALING_STATS_SQL),
     ("one_hot_origin_encoding", preparation.one_hot_origin_encoding, preparation.ONE_HOT_ORIGIN_ENCODING_SQL),
 ]

@@ -123,22 +123,34 @@ class IncrementalSilverMerge:
         done = self.applied_loads()
         return [t for t in loads if t not in done]
 
-    def apply(self, records: DataFrame, load, dates: list[str] | None = None) -> None:
-        rows = silver_rows(records.where(F.col(self.load_col) == F.lit(load)))
+    def apply(self, records: DataFrame, load) -> None:
+        """Clean and merge the records of one load."""
+        self._merge(silver_rows(records.where(F.col(self.load_col) == F.lit(load))), load)
+
+    def _merge(self, rows: DataFrame, load, dates: list[str] | None = None) -> None:
         merge_into_silver(self.spark, rows, self.table, dates=dates)
         log = self.spark.createDataFrame([(load,)], f"{self.load_col} timestamp_ntz")
         append_table(log, self.log_path)
 
     def run(self, records: DataFrame) -> int:
-        """Apply pending loads in order; returns their number."""
+        """Apply pending loads in order; returns their number.
+
+        The source is read once: its silver rows are staged by load, and each merge reads its own load's folder.
+        """
         pending = self.pending_loads(records)
+        if not pending:
+            return 0
+        staged = new_run_dir(self.spark, "silver-loads")
+        due = records.where(F.col(self.load_col).isin(pending))
+        create_table(silver_rows(due, keep=[self.load_col]), staged, [self.load_col])
+        schema = T.StructType([*SILVER_SCHEMA.fields, T.StructField(self.load_col, T.TimestampNTZType())])
+        rows = read_table(self.spark, staged, schema)
         # Flight dates per load, in one grouped pass: bounded by loads x days a load spans.
         dates: dict = {}
-        pairs = records.where(F.col("FlightDate").isNotNull()).select(self.load_col, "FlightDate").distinct().collect()
-        for r in pairs:
+        for r in rows.select(self.load_col, "FlightDate").distinct().collect():
             dates.setdefault(r[0], []).append(r[1])
         for load in pending:
-            self.apply(records, load, dates.get(load, []))
+            self._merge(rows.where(F.col(self.load_col) == F.lit(load)).select(*SILVER_COLUMNS), load, dates.get(load, []))
         return len(pending)
 
 

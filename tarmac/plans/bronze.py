@@ -24,7 +24,7 @@ from tarmac.operators.batching import batch_sizes, day_batch_calendar
 from tarmac.session import new_run_dir
 from tarmac.sources.flights import read_flight_csv, read_flight_records
 from tarmac.sources.schemas import BRONZE_SCHEMA, FLIGHT_RECORD_COLUMNS
-from tarmac.sources.tables import child_names, create_table, is_committed_table
+from tarmac.sources.tables import child_names, committed_folders, create_table
 
 DEFAULT_BATCH_SIZE_DAYS = 7
 BRONZE_COLUMNS = FLIGHT_RECORD_COLUMNS + ["Date"]
@@ -36,15 +36,9 @@ def bronze_rows(records: DataFrame) -> DataFrame:
     return records.where(F.col("FlightDate").isNotNull()).withColumn("Date", strict_iso_date(F.col("FlightDate")))
 
 
-def committed_runs(spark: SparkSession, path: str) -> list[str]:
-    """Folders of the finished writes to the bronze table."""
-    runs = [f"{path}/{name}" for name in child_names(spark, path) if name.startswith("run=")]
-    return [run for run in runs if is_committed_table(spark, run)]
-
-
 def read_bronze(spark: SparkSession, path: str, load: str | None = None) -> DataFrame:
     """The stored rows, of one load when it is named; other loads' folders are then not read."""
-    runs = committed_runs(spark, path)
+    runs = committed_folders(spark, path)
     if not runs:
         return spark.createDataFrame([], BRONZE_TABLE_SCHEMA)
     schema = T.StructType([*BRONZE_TABLE_SCHEMA.fields, T.StructField("load", T.StringType())])
@@ -62,7 +56,7 @@ class BronzeIngest:
 
     def stored_loads(self) -> set[str]:
         """Names of the loads that the table holds."""
-        folders = [name for run in committed_runs(self.spark, self.bronze_path) for name in child_names(self.spark, run)]
+        folders = [name for run in committed_folders(self.spark, self.bronze_path) for name in child_names(self.spark, run)]
         return {unquote(name.removeprefix("load=")) for name in folders if name.startswith("load=")}
 
     def run(self, records: DataFrame, load: Column) -> list[tuple[str, int]]:

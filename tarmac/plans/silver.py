@@ -4,10 +4,15 @@ Cleaning and derivation are one narrow stage (filters and projections that
 Catalyst merges and pushes into the Parquet scan). Writes are partitioned by
 ``FlightDate``, which stays a string. A refresh creates the table when it is
 absent and otherwise merges insert-only on (``FlightDate``, flight number).
+
+A merge adds its rows in a folder of their own, ``<version>-added/load=<name>.<id>``, which readers see only once its
+write has committed: a stop at any point leaves whole merges. The layout rewrite folds these folders into the next version.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -28,6 +33,7 @@ from tarmac.sources.schemas import (
 from tarmac.sources.tables import (
     VersionedTable,
     append_table,
+    committed_folders,
     create_table,
     path_exists,
     read_table,
@@ -54,9 +60,41 @@ def silver_rows(df: DataFrame, keep: list[str] | tuple = ()) -> DataFrame:
     )
 
 
-def read_silver(spark: SparkSession, path: str) -> DataFrame:
-    """Read a silver folder with its schema, so ``FlightDate`` stays a string."""
-    return read_table(spark, path, SILVER_SCHEMA).select(*SILVER_COLUMNS)
+def added_folder(path: str) -> str:
+    """Where merges into the silver version at ``path`` put their rows."""
+    return f"{path.rstrip('/')}-added"
+
+
+def read_silver(spark: SparkSession, path: str, load_col: str | None = None) -> DataFrame:
+    """A silver version and all that merges have added to it, read with its schema, so ``FlightDate`` stays a string.
+
+    With ``load_col``, each row's load comes along; it is NULL where the row was stored without one.
+    """
+    columns = [*SILVER_COLUMNS, load_col] if load_col else SILVER_COLUMNS
+    schema = T.StructType([*SILVER_SCHEMA.fields, *([T.StructField(load_col, T.TimestampNTZType())] if load_col else [])])
+    stored = read_table(spark, path, schema).select(*columns)
+    merges = committed_folders(spark, added_folder(path))
+    if not merges:
+        return stored
+    named = T.StructType([*schema.fields, T.StructField("load", T.StringType())])
+    return stored.unionByName(spark.read.schema(named).option("basePath", added_folder(path)).parquet(*merges).select(*columns))
+
+
+def add_merged_rows(rows: DataFrame, path: str, load: str = "rows") -> None:
+    """Add rows to the silver version at ``path``: all of them or, after a stop, none."""
+    create_table(rows, f"{added_folder(path)}/load={load}.{uuid.uuid4().hex}", SILVER_PARTITION_COLUMNS)
+
+
+def merged_loads(spark: SparkSession, path: str) -> set[str]:
+    """Names of the loads whose rows were added to the silver version at ``path``."""
+    return {folder.rsplit("/load=", 1)[1].split(".")[0] for folder in committed_folders(spark, added_folder(path))}
+
+
+def started_version(rows: DataFrame, table: VersionedTable) -> str:
+    """The table's current version; an empty one with the columns of ``rows`` where there is none."""
+    if table.current_path() is None:
+        create_table(rows.limit(0), table.next_path(), SILVER_PARTITION_COLUMNS)
+    return table.current_path()
 
 
 def load_dates(df: DataFrame) -> list[str]:
@@ -65,7 +103,7 @@ def load_dates(df: DataFrame) -> list[str]:
 
 
 def merge_into_silver(
-    spark: SparkSession, rows: DataFrame, table: VersionedTable, keep_inserted: bool = False, dates: list[str] | None = None
+    spark: SparkSession, rows: DataFrame, table: VersionedTable, keep_inserted: bool = False, dates: list[str] | None = None, load: str | None = None
 ) -> DataFrame | None:
     """Insert-only merge of silver ``rows`` into the current silver version.
 
@@ -74,9 +112,10 @@ def merge_into_silver(
     ``keep_inserted`` the inserted rows are checkpointed to shared storage
     before the append (re-reading them lazily afterwards would see them as
     already present) and returned. ``dates``, when known, lists the load's
-    flight dates and saves computing them.
+    flight dates and saves computing them. ``load`` names the merge, so that
+    :func:`merged_loads` tells whether it was stored.
     """
-    current = table.current_path()
+    current = started_version(rows, table) if load else table.current_path()
     if current is None:
         inserted = rows.checkpoint() if keep_inserted else rows
         create_table(inserted, table.next_path(), SILVER_PARTITION_COLUMNS)
@@ -86,7 +125,7 @@ def merge_into_silver(
     inserted = insert_only_merge(rows, target, SILVER_MERGE_KEYS)
     if keep_inserted:
         inserted = inserted.checkpoint()
-    append_table(inserted, current, SILVER_PARTITION_COLUMNS)
+    add_merged_rows(inserted, current, load or "rows")
     return inserted if keep_inserted else None
 
 
@@ -102,8 +141,9 @@ class IncrementalSilverMerge:
 
     A load is every record sharing a ``delivered_at``. Loads are applied in
     ascending order and each applied load is recorded in a log table, so a
-    restart after a stop resumes at the first unapplied load. Re-applying a
-    load that was already applied inserts only rows with a NULL key part.
+    restart after a stop resumes at the first unapplied load. A load whose rows were stored just
+    before the stop, but not yet logged, is only logged. Applying a
+    load again by hand inserts only rows with a NULL key part.
     """
 
     def __init__(self, spark: SparkSession, silver_base: str, log_path: str, load_col: str = "delivered_at"):
@@ -121,16 +161,28 @@ class IncrementalSilverMerge:
         """Loads not yet applied, in ascending order (one entry per delivery)."""
         loads = [r[0] for r in records.select(self.load_col).distinct().orderBy(self.load_col).collect()]
         done = self.applied_loads()
-        return [t for t in loads if t not in done]
+        pending = [t for t in loads if t not in done]
+        current = self.table.current_path()
+        stored = merged_loads(self.spark, current) if pending and current else set()
+        for load in [t for t in pending if self._name(t) in stored]:
+            self._log(load)
+            pending.remove(load)
+        return pending
+
+    @staticmethod
+    def _name(load) -> str:
+        return f"{load:%Y%m%dT%H%M%S%f}"
+
+    def _log(self, load) -> None:
+        append_table(self.spark.createDataFrame([(load,)], f"{self.load_col} timestamp_ntz"), self.log_path)
 
     def apply(self, records: DataFrame, load) -> None:
         """Clean and merge the records of one load."""
         self._merge(silver_rows(records.where(F.col(self.load_col) == F.lit(load))), load)
 
     def _merge(self, rows: DataFrame, load, dates: list[str] | None = None) -> None:
-        merge_into_silver(self.spark, rows, self.table, dates=dates)
-        log = self.spark.createDataFrame([(load,)], f"{self.load_col} timestamp_ntz")
-        append_table(log, self.log_path)
+        merge_into_silver(self.spark, rows, self.table, dates=dates, load=self._name(load))
+        self._log(load)
 
     def run(self, records: DataFrame) -> int:
         """Apply pending loads in order; returns their number.
@@ -198,7 +250,7 @@ def optimize_silver_layout(spark: SparkSession, silver_base: str, target_file_by
         SILVER_PARTITION_COLUMNS,
         ["route"],
         ["dep_hour", "Flight_Number_Marketing_Airline"],
-        total_bytes(spark, current),
+        sum(total_bytes(spark, p) for p in (current, added_folder(current)) if path_exists(spark, p)),
         target_file_bytes or TARGET_FILE_BYTES,
     )
     target = table.next_path()

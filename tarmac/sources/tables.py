@@ -52,6 +52,11 @@ def child_names(spark: SparkSession, path: str) -> list[str]:
     return sorted(str(s.getPath().getName()) for s in fs.listStatus(hpath))
 
 
+def committed_folders(spark: SparkSession, path: str) -> list[str]:
+    """Folders directly under ``path`` whose write has completed."""
+    return [folder for name in child_names(spark, path) if is_committed_table(spark, folder := f"{path}/{name}")]
+
+
 def read_table(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
     """Read a Parquet table; pass ``schema`` to keep partition columns at their stored types."""
     reader = spark.read

@@ -10,7 +10,8 @@ a checkpoint location, so a restart after a stop resumes where it left off.
   version, so a replayed batch rewrites the same result.
 * Silver merge: ``foreachBatch`` applies each micro-batch's deliveries in
   ascending ``delivered_at`` with the one-pass load replay against the stored
-  silver, and records each applied batch so a replay does not apply it twice.
+  silver, and records each applied batch so a replay does not apply it twice. A
+  delivery may span micro-batches.
 """
 
 from __future__ import annotations
@@ -22,14 +23,9 @@ from pyspark.sql.streaming import StreamingQuery
 from tarmac.operators.merge import replay_insert_only_loads
 from tarmac.plans.bronze import bronze_rows
 from tarmac.plans.gold import MART_MEASURES
-from tarmac.plans.silver import load_dates, read_silver, silver_rows
-from tarmac.sources.schemas import (
-    FLIGHT_RECORD_SCHEMA,
-    SILVER_COLUMNS,
-    SILVER_MERGE_KEYS,
-    SILVER_PARTITION_COLUMNS,
-)
-from tarmac.sources.tables import VersionedTable, append_table, create_table, path_exists, replace_table
+from tarmac.plans.silver import add_merged_rows, load_dates, merged_loads, read_silver, silver_rows, started_version
+from tarmac.sources.schemas import FLIGHT_RECORD_SCHEMA, SILVER_MERGE_KEYS
+from tarmac.sources.tables import VersionedTable, append_table, path_exists, replace_table
 
 
 def record_stream(spark: SparkSession, directory: str, file_glob: str = "*.parquet", files_per_trigger: int | None = 1) -> DataFrame:
@@ -79,7 +75,8 @@ def start_route_mart(spark: SparkSession, records: DataFrame, mart_base: str, ch
 class StreamingSilverMerge:
     """Merge each micro-batch of deliveries into silver insert-only, loads in ``delivered_at`` order.
 
-    A delivery must land within one micro-batch: read the stream with ``files_per_trigger=None`` when deliveries span files.
+    Deliveries must arrive in that order across micro-batches, but one may span several: its rows are stored with their
+    ``delivered_at``, so later rows of a key's first delivery still come in. A layout rewrite drops that column, so run it between deliveries.
     """
 
     def __init__(self, spark: SparkSession, silver_base: str, log_path: str, load_col: str = "delivered_at"):
@@ -89,6 +86,9 @@ class StreamingSilverMerge:
         self.load_col = load_col
 
     def _applied(self, epoch: int) -> bool:
+        current = self.table.current_path()
+        if current and f"batch{epoch}" in merged_loads(self.spark, current):
+            return True
         if not path_exists(self.spark, self.log_path):
             return False
         return self.spark.read.schema("epoch bigint").parquet(self.log_path).where(F.col("epoch") == epoch).limit(1).count() > 0
@@ -97,14 +97,9 @@ class StreamingSilverMerge:
         if self._applied(epoch):
             return
         rows = silver_rows(bronze_rows(batch), keep=[self.load_col])
-        current = self.table.current_path()
-        if current is None:
-            inserted = replay_insert_only_loads(rows, SILVER_MERGE_KEYS, self.load_col)
-            create_table(inserted.select(*SILVER_COLUMNS), self.table.next_path(), SILVER_PARTITION_COLUMNS)
-        else:
-            target = read_silver(self.spark, current).where(F.col("FlightDate").isin(load_dates(rows)))
-            inserted = replay_insert_only_loads(rows, SILVER_MERGE_KEYS, self.load_col, target)
-            append_table(inserted.select(*SILVER_COLUMNS), current, SILVER_PARTITION_COLUMNS)
+        current = started_version(rows, self.table)
+        target = read_silver(self.spark, current, self.load_col).where(F.col("FlightDate").isin(load_dates(rows)))
+        add_merged_rows(replay_insert_only_loads(rows, SILVER_MERGE_KEYS, self.load_col, target), current, f"batch{epoch}")
         append_table(self.spark.createDataFrame([(epoch,)], "epoch bigint"), self.log_path)
 
     def start(self, records: DataFrame, checkpoint: str, available_now: bool = True) -> StreamingQuery:

@@ -6,7 +6,7 @@ import os
 from pyspark.sql import functions as F
 
 from tarmac.plans.bronze import BronzeIngest, bronze_rows, bronze_successive_loads, read_bronze
-from tarmac.plans.silver import IncrementalSilverMerge, read_silver, replayed_silver
+from tarmac.plans.silver import IncrementalSilverMerge, added_folder, read_silver, replayed_silver, silver_rows
 from tarmac.sources.flights import read_flight_records
 
 
@@ -106,3 +106,26 @@ def test_bronze_ingest_from_raw_csv_files(spark, data_root, scratch):
     stored = read_bronze(spark, f"{scratch}/bronze")
     assert stored.count() == records.where(F.col("FlightDate").isNotNull()).count()
     assert stored.where(F.col("DepTime").startswith("0")).count() > 0
+
+
+def test_a_stopped_merge_leaves_no_rows_and_runs_again_in_full(spark, data_root, scratch):
+    records = read_flight_records(spark, os.path.join(data_root, "sf0.001")).where(F.col("delivered_at") < F.lit(dt.datetime(2024, 3, 6)))
+    merger = IncrementalSilverMerge(spark, f"{scratch}/silver", f"{scratch}/loads")
+    first, second, *_ = merger.pending_loads(records)
+    merger.apply(records, first)
+    version = merger.table.current_path()
+    # As after a stop midway: some rows of the second load are stored, but the write never finished.
+    part = silver_rows(records.where(F.col("delivered_at") == F.lit(second))).limit(5)
+    part.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").partitionBy("FlightDate").parquet(f"{added_folder(version)}/load=stopped.1")
+    merger.run(records)
+    assert multiset(read_silver(spark, merger.table.current_path())) == multiset(replayed_silver(records))
+
+
+def test_a_stored_load_missing_from_the_log_is_not_applied_twice(spark, data_root, scratch):
+    records = read_flight_records(spark, os.path.join(data_root, "sf0.001")).where(F.col("delivered_at") < F.lit(dt.datetime(2024, 3, 4)))
+    # Without flight numbers every row would be inserted again.
+    records = records.withColumn("Flight_Number_Marketing_Airline", F.lit(None).cast("long"))
+    IncrementalSilverMerge(spark, f"{scratch}/silver", f"{scratch}/loads").run(records)
+    restarted = IncrementalSilverMerge(spark, f"{scratch}/silver", f"{scratch}/another-log")
+    assert restarted.run(records) == 0 and len(restarted.applied_loads()) > 0
+    assert multiset(read_silver(spark, restarted.table.current_path())) == multiset(replayed_silver(records))

@@ -115,3 +115,19 @@ def test_partitioned_writes_leave_few_files(spark, data_root, scratch):
     records = read_table(spark, f"{data_root}/sf0.001/flight_records.parquet").where("FlightDate is not null")
     create_table(records.repartition(8), f"{scratch}/table", ["FlightDate"])
     assert data_file_count(spark, f"{scratch}/table") < 2 * records.select("FlightDate").distinct().count()
+
+
+def test_a_delivery_may_span_micro_batches(spark, data_root, scratch):
+    from tarmac.plans.silver import replayed_silver
+
+    records = read_flight_records(spark, os.path.join(data_root, "sf0.001")).where("delivered_at < timestamp_ntz'2024-03-06 00:00:00'")
+    merger = StreamingSilverMerge(spark, f"{scratch}/silver", f"{scratch}/applied")
+    epoch = 0
+    for load in sorted(r[0] for r in records.select("delivered_at").distinct().collect()):
+        delivery = records.where(F.col("delivered_at") == F.lit(load))
+        for half in (0, 1):
+            merger.apply_batch(delivery.where(F.pmod("record_id", F.lit(2)) == half), epoch)
+            epoch += 1
+    merger.apply_batch(records, epoch - 1)  # replayed after a restart
+    got = read_silver(spark, merger.table.current_path())
+    assert Counter(map(tuple, got.collect())) == Counter(map(tuple, replayed_silver(records).collect()))

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 # Score buckets per group used to split the exact ROC AUC prefix sums.
-AUC_BUCKETS = 4096
+AUC_BUCKETS = 256
 # Probabilities are clipped to [eps, 1 - eps] before taking logs.
 LOG_LOSS_EPS = 1e-15
 
@@ -75,9 +75,9 @@ def exact_roc_auc(
     either class. Plan: count positives and negatives per distinct score (a
     partial aggregate, so ties and repeats collapse before any shuffle), then
     form each score's count of negatives ranked below it from two prefix sums:
-    one over equal-width score buckets (at most ``AUC_BUCKETS`` rows per group)
-    and one within each bucket. A group's work is thus spread over its buckets
-    rather than held by a single task.
+    one over score buckets (at most ``AUC_BUCKETS`` rows per group)
+    and one within each bucket. Buckets are cut at approximate quantiles of the distinct scores, so a
+    group's work spreads evenly however its scores are distributed.
     """
     whole = not groups
     if whole:
@@ -92,13 +92,11 @@ def exact_roc_auc(
             _count(F.col(label) != 1, weight).cast("double").alias("__neg"),
         )
     )
-    ranges = per_score.groupBy(*groups).agg(F.min(score).alias("__lo"), F.max(score).alias("__hi"))
-    width = F.col("__hi") - F.col("__lo")
-    bucket = F.when(width <= 0, F.lit(0)).otherwise(
-        F.least(F.floor((s - F.col("__lo")) / width * AUC_BUCKETS), F.lit(AUC_BUCKETS - 1))
-    ).cast("int")
+    shares = [i / AUC_BUCKETS for i in range(1, AUC_BUCKETS)]
+    cuts = per_score.groupBy(*groups).agg(F.percentile_approx(score, shares).alias("__cuts"))
+    bucket = F.size(F.filter("__cuts", lambda cut: cut < s))
     # One row per group; adaptive execution broadcasts it when it is small.
-    bucketed = per_score.join(ranges, groups, "inner").withColumn("__bucket", bucket).drop("__lo", "__hi")
+    bucketed = per_score.join(cuts, groups, "inner").withColumn("__bucket", bucket).drop("__cuts")
 
     keys = groups + ["__bucket"]
     bucket_neg = bucketed.groupBy(*keys).agg(F.sum("__neg").alias("__bneg"))

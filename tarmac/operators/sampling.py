@@ -10,9 +10,8 @@ task holding all rows:
    give the same result. Identical rows get independent keys and no bucket is hot, however skewed the data.
 2. The row of a wanted rank inside a stratum is found by descending a
    4096-way histogram of the key bits: each level is one grouped count
-   (at most 4096 rows per wanted rank reach the driver), and once the bucket
-   holding the rank is small (under ``MAX_RESOLVE_ROWS``) its keys are
-   collected and sorted on the driver.
+   (at most 4096 rows per wanted rank reach the driver). After the last level
+   a bucket holds the rows that agree in 48 random bits, hardly ever more than one, and their keys are sorted on the driver.
 3. Rows are labelled by comparing their key with those thresholds, a
    narrow projection.
 
@@ -34,8 +33,7 @@ from tarmac.session import new_run_dir
 KEY_BITS = 53
 STEP_BITS = 12
 FANOUT = 1 << STEP_BITS
-MAX_LEVELS = 4
-MAX_RESOLVE_ROWS = 100_000
+LEVELS = KEY_BITS // STEP_BITS
 KEY, ROW_ID = "__k", "__id"
 # Identical rows that one task numbers at a time.
 COPY_BLOCK = 10_000
@@ -123,9 +121,9 @@ def rank_thresholds(
                     before += c
                 if chosen is None:
                     raise ValueError(f"rank {r} exceeds the rows of stratum {s!r}")
-                b, c = chosen
+                b, _ = chosen
                 child = (s, level + 1, (prefix << STEP_BITS) | b)
-                target = resolve if (c <= MAX_RESOLVE_ROWS or level + 1 >= MAX_LEVELS) else next_pending
+                target = resolve if level + 1 == LEVELS else next_pending
                 target.setdefault(child, []).append(r - before)
                 next_origin[child + (r - before,)] = origin[(s, level, prefix, r)]
         origin = next_origin

@@ -99,3 +99,10 @@ def test_threshold_sweep_matches_brute_force(spark):
         assert got[t].predicted_positive == pp
         assert got[t].precision == pytest.approx(precision) and got[t].recall == pytest.approx(recall)
     assert got[0.2].recall >= got[0.5].recall >= got[0.8].recall
+
+
+def test_auc_is_exact_beside_an_outlying_score(spark):
+    rnd = random.Random(3)
+    rows = [(float(rnd.randint(0, 1)), rnd.random()) for _ in range(400)] + [(1.0, 1e9)]
+    got = exact_roc_auc(spark.createDataFrame(rows, "actual double, probability double"), []).first()
+    assert got.roc_auc == pytest.approx(brute_auc(rows)) and got.scored_rows == 401

@@ -6,7 +6,6 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from tarmac.operators import sampling
 from tarmac.operators.sampling import assign_folds, exact_sample, exact_train_test_split, stratified_test_sizes
 
 
@@ -65,16 +64,13 @@ def test_exact_sample_is_a_sub_multiset(rows):
     assert sum(Counter(tuple(r) for r in exact_sample(rows, 10_000, 42).collect()).values()) == rows.count()
 
 
-def test_thresholds_descend_when_buckets_are_large(rows, monkeypatch):
-    # Force the histogram descent to go several levels deep.
-    monkeypatch.setattr(sampling, "MAX_RESOLVE_ROWS", 1)
+def test_stratified_test_rows_add_up_exactly(rows):
     out = exact_train_test_split(rows, 0.3, 7, stratify="label")
     n_test = Counter(r.split for r in out.select("split").collect())["test"]
     assert n_test == math.ceil(0.3 * rows.count())
 
 
-def test_folds_exact_when_descent_goes_deep(rows, monkeypatch):
-    monkeypatch.setattr(sampling, "MAX_RESOLVE_ROWS", 1)
+def test_five_folds_are_near_equal_per_class(rows):
     out = assign_folds(rows, 5, 3, stratify="label")
     per = Counter((r.fold, r.label) for r in out.select("fold", "label").collect())
     n_by = Counter(r.label for r in rows.collect())

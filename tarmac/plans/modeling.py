@@ -306,7 +306,17 @@ def csv_drop_delay_scoring(spark: SparkSession, input_dir: str) -> DataFrame:
     """Score cleaned rows of newly landed CSV files with the saved classifier."""
     model = saved_classifier(spark, input_dir)
     rows = landed_silver_rows(spark, land_files(spark, input_dir, new_run_dir(spark, "csv_drop_delay_scoring")))
-    return score_classifier(model, rows, ["file_name", "line_no"])
+    return score_landed(model, rows)
+
+
+def score_landed(model: PipelineModel, rows: DataFrame) -> DataFrame:
+    """Probability and class of every landed row; both are NULL where a numeric feature is missing, as the model has no value for it."""
+    complete = F.lit(True)
+    for name in NUMERIC_FEATURES:
+        complete = complete & F.col(name).isNotNull()
+    filled = rows.withColumn("complete", complete).fillna(0, NUMERIC_FEATURES)
+    scored = score_classifier(model, filled, ["file_name", "line_no", "complete"])
+    return scored.select("file_name", "line_no", *[F.when(F.col("complete"), F.col(c)).alias(c) for c in ("probability", "prediction")])
 
 
 def _full_fit(mart: DataFrame, numeric, categorical, estimator) -> list[tuple[str, float]]:

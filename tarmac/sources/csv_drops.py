@@ -9,7 +9,7 @@ Line rules: drop a leading byte-order mark from the header and one trailing
 carriage return from every line; skip blank lines and repeated headers; split
 on commas outside double quotes, remove enclosing quotes and read ``""`` inside
 quotes as one quote; empty fields are NULL. Numeric fields are trimmed of
-spaces. A data line is rejected, for the first reason that applies, when its
+spaces; an integer column keeps every digit, drops a fraction and is NULL beyond 64 bits. A data line is rejected, for the first reason that applies, when its
 field count differs from the header's (``field_count``), its ``FlightDate`` is
 missing or not a real ``yyyy-MM-dd`` date (``bad_date``), or a non-empty
 numeric field is not a plain decimal number (``bad_number``).
@@ -127,7 +127,7 @@ def parse_landed_lines(lines: DataFrame) -> DataFrame:
         if typ == "string":
             value = F.col(f"__raw_{name}")
         elif typ == "bigint":
-            value = F.col(f"__num_{name}").try_cast("double").cast("bigint")
+            value = F.col(f"__num_{name}").try_cast("decimal(38,6)").try_cast("bigint")
         else:
             value = F.col(f"__num_{name}").try_cast("double")
         typed.append(value.alias(name))

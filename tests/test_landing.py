@@ -5,6 +5,7 @@ import datetime as dt
 import os
 import re
 from collections import Counter
+from decimal import Decimal
 
 from tarmac.sources.csv_drops import CSV_FIELDS, accepted_rows, file_audit, parse_landed_lines, read_csv_drops, rejected_lines
 
@@ -55,7 +56,7 @@ def brute_force(lines):
                     elif not NUMBER.match(v):
                         bad = True
                     else:
-                        v = int(float(v)) if typ == "bigint" else float(v)
+                        v = int(Decimal(v)) if typ == "bigint" else float(v)
                 typed.append(v)
             if bad:
                 rejected.append((f, n, "bad_number"))
@@ -102,3 +103,12 @@ def test_made_up_lines_cover_each_rule(spark):
     assert bad == {6: "field_count", 7: "bad_date", 8: "bad_number"}
     a = file_audit(parsed).first()
     assert (a.header_columns, a.has_bom, a.crlf, a.lines, a.blank_lines, a.header_repeats) == (5, True, True, 8, 1, 1)
+
+
+def test_integers_keep_every_digit(spark):
+    # Invented lines: a flight number beyond 2^53, one with a fraction and one beyond 64 bits.
+    numbers = ["9007199254740993", " 12.50", "99999999999999999999"]
+    lines = [("f.csv", 1, "FlightDate,Flight_Number_Marketing_Airline")] + [("f.csv", i, f"2024-03-01,{n}") for i, n in enumerate(numbers, 2)]
+    parsed = parse_landed_lines(spark.createDataFrame(lines, "file_name string, line_no bigint, line string"))
+    got = {r.line_no: r.Flight_Number_Marketing_Airline for r in accepted_rows(parsed).collect()}
+    assert got == {2: 9007199254740993, 3: 12, 4: None}

@@ -5,6 +5,7 @@ from __future__ import annotations
 import base64
 import os
 from collections.abc import Callable, Iterator
+from heapq import heapify, heappop, heappush
 from zlib import crc32
 
 import numpy as np
@@ -28,21 +29,31 @@ def read_ranks(path: str) -> dict[bytes, int]:
 
 
 def merge_word(word: bytes, ranks: dict[bytes, int]) -> list[int]:
-    """Token ids of one pre-token: the neighbouring pair of lowest rank merges first, the leftmost of equals."""
+    """Token ids of one pre-token: the neighbouring pair of lowest rank merges first, the leftmost of equals.
+
+    Pairs wait in a heap, so a pre-token of a million bytes takes time in proportion to n log n.
+    """
     whole = ranks.get(word)
     if whole is not None:
         return [whole]
-    parts = [word[i : i + 1] for i in range(len(word))]
-    pairs = [ranks.get(a + b, 1 << 31) for a, b in zip(parts, parts[1:], strict=False)]
-    while pairs and (best := min(pairs)) < 1 << 31:
-        i = pairs.index(best)
-        parts[i : i + 2] = [parts[i] + parts[i + 1]]
-        del pairs[i]
-        if i:
-            pairs[i - 1] = ranks.get(parts[i - 1] + parts[i], 1 << 31)
-        if i < len(pairs):
-            pairs[i] = ranks.get(parts[i] + parts[i + 1], 1 << 31)
-    return [ranks[p] for p in parts]
+    size = len(word)
+    ends = list(range(1, size + 1))  # of the part that starts here; 0 when it has joined another
+    before = list(range(-1, size))
+    pairs = [(ranks[word[i : i + 2]], i, i + 2) for i in range(size - 1) if word[i : i + 2] in ranks]
+    heapify(pairs)
+    while pairs:
+        _, start, end = heappop(pairs)
+        middle = ends[start]
+        if not middle or middle == size or ends[middle] != end:
+            continue  # one of the two has merged since
+        ends[start], ends[middle], before[end] = end, 0, start
+        for left in (before[start], start):
+            if left >= 0 and ends[left] < size:
+                right = ends[ends[left]]
+                rank = ranks.get(word[left:right])
+                if rank is not None:
+                    heappush(pairs, (rank, left, right))
+    return [ranks[word[i:end]] for i, end in enumerate(ends) if end]
 
 
 def ragged(flat: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:

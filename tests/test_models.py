@@ -174,3 +174,17 @@ def test_forest_beats_a_constant_and_survives_save_and_load(spark, scratch):
     model.write().save(f"{scratch}/forest")
     again = score_classifier(PipelineModel.load(f"{scratch}/forest"), df, ["is_delayed"])
     assert sorted(tuple(r) for r in again.collect()) == sorted(tuple(r) for r in scored.collect())
+
+
+def test_landed_rows_without_a_distance_get_no_score(spark):
+    from tarmac.plans.modeling import CATEGORICAL_FEATURES, LABEL, NUMERIC_FEATURES, score_landed
+
+    names = [*NUMERIC_FEATURES, *CATEGORICAL_FEATURES]
+    rows = [(*[float(i * (k + 3) % 11) for k in range(len(NUMERIC_FEATURES))], *[f"O{i % 3}"] * len(CATEGORICAL_FEATURES), i % 2) for i in range(40)]
+    df = spark.createDataFrame(rows, [*names, LABEL])
+    model = Pipeline(stages=[*encoding_stages(NUMERIC_FEATURES, CATEGORICAL_FEATURES), BalancedLogisticRegression(labelCol=LABEL)]).fit(df)
+    landed = df.selectExpr(*names, "'f.csv' as file_name", "monotonically_increasing_id() as line_no")
+    missing = landed.limit(1).selectExpr(*[f"if(true, null, {c}) as {c}" if c == "Distance" else c for c in names], "file_name", "-1L as line_no")
+    got = {r.line_no: (r.probability, r.prediction) for r in score_landed(model, landed.union(missing)).collect()}
+    assert len(got) == 41 and got.pop(-1) == (None, None)
+    assert all(0 < p < 1 and c == int(p > 0.5) for p, c in got.values())

@@ -2,7 +2,10 @@
 
 A line goes down the tree by its number of words and its leading words, where words with digits count as
 variable. In a leaf, a line's rarest words by position, at most a fifth of them, are taken for variable fields; what is left is
-its template. Leaves that few documents reach are cut off before any word of them is counted.
+its template. Leaves that too few documents reach are cut off before any word of them is counted.
+
+A long line hardly comes about twice by chance, so it recurs from the second document on. Short ones are often
+ordinary phrases and need more documents.
 """
 
 from __future__ import annotations
@@ -16,20 +19,28 @@ from tarmac.session import new_run_dir
 FIELD = "<*>"
 
 
-def find_recurring_lines(lines: DataFrame, min_docs: int = 10, depth: int = 3, similar: float = 0.8) -> DataFrame:
-    """``row``, ``line_no`` of the lines to drop: all of a template seen in ``min_docs`` documents or more, except its first.
+def find_recurring_lines(lines: DataFrame, min_docs: int = 10, depth: int = 3, similar: float = 0.8, long_words: int = 8) -> DataFrame:
+    """``row``, ``line_no`` of the lines to drop: all of a recurring template, except its first.
 
-    ``lines`` has ``row`` (the document's key), ``doc_id``, ``line_no`` and ``line``. The first
-    occurrence, by document id, stays, so no content is lost entirely. Lines of one template
+    A template recurs if it is seen in ``min_docs`` documents or, from ``long_words`` words on, in two of different text.
+    ``lines`` has ``row`` (the document's key), ``copy`` (a key of its text), ``doc_id``, ``line_no`` and ``line``. The first
+    occurrence, by document id, stays, so no content is lost entirely. In fewer than ``min_docs`` documents it
+    also stays in exact copies of its document, which thus remain copies. Lines of one template
     agree in at least the share ``similar`` of their words.
     """
     spark = lines.sparkSession
     words = F.transform(word_array(F.col("line")), lambda w: F.when(w.rlike("[0-9]"), FIELD).otherwise(w))
     parsed = lines.where(F.col("line").rlike(WORD)).withColumn("words", words)
     parsed = parsed.select(
-        "row", "doc_id", "line_no", F.xxhash64(F.size("words"), F.slice("words", 1, depth)).alias("leaf"), F.array_join("words", " ").alias("masked")
+        "row",
+        "copy",
+        "doc_id",
+        "line_no",
+        F.when(F.size("words") >= long_words, min(2, min_docs)).otherwise(min_docs).alias("bound"),
+        F.xxhash64(F.size("words"), F.slice("words", 1, depth)).alias("leaf"),
+        F.array_join("words", " ").alias("masked"),
     )
-    busy = parsed.select("leaf", "row").distinct().groupBy("leaf").count().where(F.col("count") >= min_docs).select("leaf")
+    busy = parsed.select("leaf", "bound", "row").distinct().groupBy("leaf", "bound").count().where(F.col("count") >= F.col("bound")).select("leaf")
     stored = new_run_dir(spark, "recurring-lines")
     parsed.join(busy, "leaf").withColumn("content", F.xxhash64("leaf", "masked")).write.parquet(stored)
     placed = spark.read.parquet(stored)
@@ -46,10 +57,16 @@ def find_recurring_lines(lines: DataFrame, min_docs: int = 10, depth: int = 3, s
     constant = F.transform("words", lambda w: F.when(w["seen"] >= F.col("support"), w["word"]).otherwise(FIELD))
     templates = by_line.select("content", F.xxhash64("leaf", constant).alias("template"))
 
-    found = placed.select("row", "doc_id", "line_no", "content").join(templates, "content").drop("content")
-    in_document = found.groupBy("template", "row").agg(F.min(F.struct("doc_id", "row", "line_no")).alias("first"))
-    recurring = in_document.groupBy("template").agg(F.count("*").alias("docs"), F.min("first").alias("first")).where(F.col("docs") >= min_docs)
-    return found.join(recurring, "template").where(F.struct("doc_id", "row", "line_no") != F.col("first")).select("row", "line_no")
+    found = placed.select("row", "copy", "doc_id", "line_no", "bound", "content").join(templates, "content").drop("content")
+    in_document = found.groupBy("template", "bound", "row", "copy").agg(F.min(F.struct("doc_id", "row", "line_no", "copy")).alias("first"))
+    recurring = (
+        in_document.groupBy("template", "bound")
+        .agg(F.count("*").alias("docs"), F.min("first").alias("first"), (F.min("copy") != F.max("copy")).alias("differ"))
+        .where((F.col("docs") >= min_docs) | (F.col("docs") >= F.col("bound")) & F.col("differ"))
+        .drop("bound")
+    )
+    same_row = (F.col("row") == F.col("first.row")) | (F.col("docs") < min_docs) & (F.col("copy") == F.col("first.copy"))
+    return found.join(recurring, "template").where(~(same_row & (F.col("line_no") == F.col("first.line_no")))).select("row", "line_no")
 
 
 def drop_recurring_lines(docs: DataFrame, min_docs: int = 10) -> DataFrame:
@@ -59,7 +76,7 @@ def drop_recurring_lines(docs: DataFrame, min_docs: int = 10) -> DataFrame:
     the same result. Other columns are left alone.
     """
     keyed = docs.select(F.struct("*").alias("doc"), F.xxhash64("doc_id", "text").alias("row"))
-    lines = keyed.select("row", "doc.doc_id", F.posexplode(F.split("doc.text", "\n", -1)).alias("line_no", "line"))
+    lines = keyed.select("row", F.xxhash64("doc.text").alias("copy"), "doc.doc_id", F.posexplode(F.split("doc.text", "\n", -1)).alias("line_no", "line"))
     dropped = find_recurring_lines(lines, min_docs).groupBy("row").agg(F.collect_set("line_no").alias("dropped"))
     held = keyed.join(dropped, "row", "left").withColumn("lines", F.split("doc.text", "\n", -1))
     left = F.transform(F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), F.col("dropped")), lambda i: F.col("lines")[i])

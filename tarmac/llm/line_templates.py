@@ -2,7 +2,8 @@
 
 A line goes down the tree by its number of words and its leading words, where words with digits count as
 variable. In a leaf, a line's rarest words by position, at most a fifth of them, are taken for variable fields; what is left is
-its template. Leaves that too few documents reach are cut off before any word of them is counted.
+its template. Words with digits always count among that fifth; a line with more of them, such as a row of a
+number table, has no template and recurs only as the same text. Leaves that too few documents reach are cut off before any word of them is counted.
 
 A long line hardly comes about twice by chance, so it recurs from the second document on. Short ones are often
 ordinary phrases and need more documents.
@@ -26,38 +27,57 @@ def find_recurring_lines(lines: DataFrame, min_docs: int = 10, depth: int = 3, s
     ``lines`` has ``row`` (the document's key), ``copy`` (a key of its text), ``doc_id``, ``line_no`` and ``line``. The first
     occurrence, by document id, stays, so no content is lost entirely. In fewer than ``min_docs`` documents it
     also stays in exact copies of its document, which thus remain copies. Lines of one template
-    agree in at least the share ``similar`` of their words.
+    agree in at least the share ``similar`` of their words, not counting words with digits; other lines are templates of their own.
     """
     spark = lines.sparkSession
-    words = F.transform(word_array(F.col("line")), lambda w: F.when(w.rlike("[0-9]"), FIELD).otherwise(w))
-    parsed = lines.where(F.col("line").rlike(WORD)).withColumn("words", words)
-    parsed = parsed.select(
-        "row",
-        "copy",
-        "doc_id",
-        "line_no",
-        F.when(F.size("words") >= long_words, min(2, min_docs)).otherwise(min_docs).alias("bound"),
-        F.xxhash64(F.size("words"), F.slice("words", 1, depth)).alias("leaf"),
-        F.array_join("words", " ").alias("masked"),
+    words = lines.where(F.col("line").rlike(WORD)).withColumn("words", word_array(F.col("line")))
+    masked = F.when(F.col("line").rlike("[0-9]"), F.transform("words", lambda w: F.when(w.rlike("[0-9]"), FIELD).otherwise(w))).otherwise(F.col("words"))
+    n_constant = F.ceil(F.size("words") * similar).cast("int")
+    # A line without enough constant words gets a leaf of its own text.
+    has_template = F.size(F.filter("masked", lambda w: w != FIELD)) >= n_constant
+    parsed = (
+        words.withColumn("masked", masked)
+        .withColumn("known", F.when(has_template, F.col("masked")).otherwise(F.col("words")))
+        .select(
+            "row",
+            "copy",
+            "doc_id",
+            "line_no",
+            F.when(F.size("known") >= long_words, min(2, min_docs)).otherwise(min_docs).alias("bound"),
+            F.xxhash64(F.size("known"), F.when(has_template, F.slice("known", 1, depth)).otherwise(F.col("known"))).alias("leaf"),
+            F.xxhash64("known").alias("content"),
+            F.array_join("known", " ").alias("masked"),
+        )
+    )
+    busy = (
+        parsed.groupBy("leaf", "bound", "row")
+        .agg(F.min("content").alias("low"), F.max("content").alias("high"))
+        .groupBy("leaf", "bound")
+        .agg(F.count("*").alias("docs"), (F.min("low") != F.max("high")).alias("mixed"))
+        .where(F.col("docs") >= F.col("bound"))
+        .select("leaf", "mixed")
     )
-    busy = parsed.select("leaf", "bound", "row").distinct().groupBy("leaf", "bound").count().where(F.col("count") >= F.col("bound")).select("leaf")
     stored = new_run_dir(spark, "recurring-lines")
-    parsed.join(busy, "leaf").withColumn("content", F.xxhash64("leaf", "masked")).write.parquet(stored)
+    # Only leaves with different lines need their words compared.
+    text = F.when(F.col("mixed"), F.col("masked"))
+    parsed.join(busy, "leaf").withColumn("masked", text).drop("mixed").write.parquet(stored)
     placed = spark.read.parquet(stored)
 
-    contents = placed.groupBy("content", "leaf", "masked").agg(F.count("*").alias("n"))
+    contents = placed.where("masked is not null").groupBy("content", "leaf", "masked").agg(F.count("*").alias("n"))
     fields = contents.select("content", "leaf", "n", F.posexplode(F.split("masked", " ")).alias("place", "word"))
-    frequency = fields.groupBy("leaf", "place", "word").agg(F.sum("n").alias("seen"))
+    frequency = fields.groupBy("leaf", "place", "word").agg(F.when(F.col("word") == FIELD, 0).otherwise(F.sum("n")).alias("seen"))
     by_line = (
         fields.join(frequency, ["leaf", "place", "word"])
         .groupBy("content", "leaf")
-        .agg(F.array_sort(F.collect_list(F.struct("place", "word", "seen"))).alias("words"))
-        .withColumn("support", F.sort_array(F.transform("words", lambda w: w["seen"]), False)[F.ceil(F.size("words") * similar).cast("int") - 1])
+        .agg(F.sort_array(F.collect_list(F.struct("place", "word", "seen"))).alias("words"))
     )
-    constant = F.transform("words", lambda w: F.when(w["seen"] >= F.col("support"), w["word"]).otherwise(FIELD))
+    support = F.sort_array(F.col("words.seen"), False)[n_constant - 1]
+    # Passed in as an element, the support is computed once a line instead of once a word.
+    constant = F.transform(F.array(support), lambda least: F.transform("words", lambda w: F.when(w["seen"] >= least, w["word"]).otherwise(FIELD)))[0]
     templates = by_line.select("content", F.xxhash64("leaf", constant).alias("template"))
 
-    found = placed.select("row", "copy", "doc_id", "line_no", "bound", "content").join(templates, "content").drop("content")
+    template = F.coalesce("template", "content").alias("template")
+    found = placed.join(templates, "content", "left").select("row", "copy", "doc_id", "line_no", "bound", template)
     in_document = found.groupBy("template", "bound", "row", "copy").agg(F.min(F.struct("doc_id", "row", "line_no", "copy")).alias("first"))
     recurring = (
         in_document.groupBy("template", "bound")

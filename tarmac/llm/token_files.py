@@ -23,6 +23,7 @@ from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 import xxhash
 import zstandard
@@ -32,8 +33,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from tarmac.llm.byte_bpe import PRE_TOKEN
-from tarmac.llm.text import read_documents, text_batches
+from tarmac.llm.byte_bpe import PRE_TOKEN, ragged
+from tarmac.llm.text import read_documents
 from tarmac.session import new_run_dir
 
 SKIPPABLE, SEEKABLE = 0x184D2A5E, 0x8F92EAB1
@@ -42,6 +43,7 @@ ENTRY, FOOTER = np.dtype([("packed", "<u4"), ("plain", "<u4"), ("checksum", "<u4
 TOKENIZER_FILE = "byte_bpe_50k.json"
 #: A byte-level tokenizer never joins what lies before a blank to the visible character after it.
 PIECE_END = re.compile(r" (?=[!-~\w])")
+BLANK_BEFORE_UNSEEN = r" ([^!-~\pL\pN]|$)"
 #: Stands before a piece that no blank precedes.
 MARK = "\0"
 MANIFEST = "file string, first_id long, last_id long, documents long, tokens long"
@@ -119,8 +121,9 @@ class TokenFileReader:
 class PieceEncoder:
     """Token ids of whole texts by a byte-level tokenizer that splits words by ``PRE_TOKEN``.
 
-    Texts are cut at blanks into pieces, and only new pieces that aren't plain words are cut further, so the tokenizer sees a word once.
-    Pieces and words are known by their letters after a blank, or after a mark where no blank precedes. About ``held`` are remembered.
+    Texts are cut at blanks, and only the distinct pieces of a batch leave Arrow. New ones that aren't plain words are
+    cut further, so the tokenizer sees a word once. Pieces and words are known by their letters after a blank, or after a mark where no blank
+    precedes. About ``held`` are remembered.
     """
 
     def __init__(self, definition: str, held: int = 1_000_000):
@@ -136,24 +139,48 @@ class PieceEncoder:
         words = self.split_words(spelled(piece))
         return [w[1:] if w[0] == " " and w[1:2] != MARK else MARK + w for w in words]
 
-    def __call__(self, texts: list[str | None]) -> list[bytes]:
+    def _ids(self, pieces: list[str]) -> list[bytes]:
         known = self.known
         if len(known) > self.held:
             known.clear()
-        split = [PIECE_END.split(MARK + t) if t else [] for t in texts]
-        new = {piece for pieces in split for piece in pieces if piece not in known}
+        new = [piece for piece in pieces if piece not in known]
         mixed = {piece: self._words(piece) for piece in new if not piece.isalpha()}
-        unseen = list(new.difference(mixed).union(w for words in mixed.values() for w in words if w not in known))
+        unseen = list({piece for piece in new if piece not in mixed}.union(w for words in mixed.values() for w in words if w not in known))
         encoded = self.encode_batch(list(map(spelled, unseen)), add_special_tokens=False)
         known.update(zip(unseen, (pack_ids(e.ids) for e in encoded), strict=True))
         known.update([(piece, b"".join(map(known.__getitem__, words))) for piece, words in mixed.items()])
-        return [b"".join(map(known.__getitem__, pieces)) for pieces in split]
+        return list(map(known.__getitem__, pieces))
+
+    def __call__(self, texts: pa.Array) -> Iterator[bytes]:
+        """The ids of every text, in order."""
+        marked = pc.binary_join_element_wise(MARK, pc.fill_null(texts, ""), "")
+        # Where something unseen follows a blank, not every blank is a place to cut.
+        plain = pc.invert(pc.match_substring_regex(marked, BLANK_BEFORE_UNSEEN))
+        careful = pa.array([PIECE_END.split(t) for t in marked.filter(pc.invert(plain)).to_pylist()], pa.list_(pa.string()))
+        split = pa.concat_arrays([pc.split_pattern(marked.filter(plain), " "), careful])
+        coded = split.flatten().dictionary_encode()
+        ids = self._ids(coded.dictionary.to_pylist())
+        sizes = np.fromiter(map(len, ids), np.int64, len(ids)) // 4
+        places = coded.indices.to_numpy()
+        line = ragged(np.frombuffer(b"".join(ids), "<u4"), (np.cumsum(sizes) - sizes)[places], sizes[places])
+        ends = np.concatenate(([0], np.cumsum(sizes[places])))[np.concatenate(([0], np.cumsum(pc.list_value_length(split).to_numpy())))]
+        order = np.argsort(np.argsort(~plain.to_numpy(zero_copy_only=False), kind="stable"))
+        return (line[ends[k] : ends[k + 1]].tobytes() for k in order.tolist())
 
 
 def spelled(piece: str) -> str:
     return piece[1:] if piece[0:1] == MARK else " " + piece
 
 
+def sliced(batch: pa.RecordBatch, bytes_held: int = 8 << 20) -> Iterator[pa.RecordBatch]:
+    """Consecutive parts with about ``bytes_held`` of text each; a longer text is a part of its own."""
+    sizes = pc.fill_null(pc.binary_length(batch.column(1)), 0).to_numpy().astype(np.int64)
+    part = np.cumsum(sizes) // bytes_held
+    cuts = np.flatnonzero(np.diff(part, prepend=-1)).tolist()
+    for start, end in zip(cuts, [*cuts[1:], batch.num_rows], strict=True):
+        yield batch.slice(start, end - start)
+
+
 def pack_ids(ids: list[int]) -> bytes:
     return struct.pack(f"<{len(ids)}I", *ids)
 
@@ -177,11 +204,11 @@ def write_token_files(docs: DataFrame, definition: str, folder: str, end_id: int
         task = TaskContext.get()
         system, path = open_folder(folder)
         name = f"tokens-{run}-{task.partitionId():07d}-{task.taskAttemptId()}.zst"
-        for ids, texts in text_batches(batches):
+        for ids, texts in ((part.column(0), part.column(1)) for batch in batches for part in sliced(batch)):
             if writer is None:
                 system.create_dir(path, recursive=True)
                 writer = TokenFileWriter(system.open_output_stream(f"{path}/{name}", compression=None))
-            for doc_id, token_ids in zip(ids, encode(texts), strict=True):
+            for doc_id, token_ids in zip(ids.to_pylist(), encode(texts), strict=True):
                 writer.add(doc_id, token_ids + end)
                 tokens += len(token_ids) // 4 + 1
         if writer is not None:

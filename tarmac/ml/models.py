@@ -19,7 +19,7 @@ from __future__ import annotations
 
 from pyspark import keyword_only
 from pyspark.ml import Estimator
-from pyspark.ml.classification import GBTClassifier, LogisticRegression, RandomForestClassifier
+from pyspark.ml.classification import LogisticRegression, RandomForestClassifier
 from pyspark.ml.param import Param, Params, TypeConverters
 from pyspark.ml.param.shared import HasFeaturesCol, HasLabelCol, HasMaxIter, HasSeed
 from pyspark.ml.regression import LinearRegression, RandomForestRegressor
@@ -137,11 +137,6 @@ class BalancedRandomForestClassifier(Estimator, HasFeaturesCol, HasLabelCol, Has
         return rf.fit(dataset.withColumn(WEIGHT_COL, weight))
 
 
-def boosted_trees_classifier(rounds: int, depth: int, label: str, seed: int = 42) -> GBTClassifier:
-    """Gradient-boosted trees, learning rate 0.1, unweighted."""
-    return GBTClassifier(labelCol=label, maxIter=rounds, maxDepth=depth, stepSize=0.1, seed=seed)
-
-
 def random_forest_regressor(trees: int, depth: int, label: str, seed: int = 42) -> RandomForestRegressor:
     """Random forest regressor considering every feature at each split."""
     return RandomForestRegressor(labelCol=label, numTrees=trees, maxDepth=depth, featureSubsetStrategy="all", seed=seed)

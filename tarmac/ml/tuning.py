@@ -7,12 +7,6 @@ cached; every (fold, candidate) fit then runs from a thread pool, so the
 whole grid shares the cores rather than going fold by fold. Scoring is
 unweighted. The best candidate (the first on ties, so order the grid by the
 tie rule) is refitted, encoding included, on all training rows.
-
-Boosted trees get one more trick: with no row subsampling a boosted model of
-``r`` rounds is the first ``r`` trees of a longer one, so for each depth and
-fold a single fit at the largest round count is scored at every candidate
-count with ``evaluateEachIteration``. That evaluates the full grid exactly at
-a fraction of the fits.
 """
 
 from __future__ import annotations
@@ -27,7 +21,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tarmac.ml.features import encoding_stages
-from tarmac.ml.models import boosted_trees_classifier
 
 DEFAULT_PARALLELISM = 8
 
@@ -99,50 +92,3 @@ def grid_search_cv(
         encoded.release()
     results = [({p.name: v for p, v in cand.items()}, m) for cand, m in zip(grid, metrics)]
     return final, results, best
-
-
-def staged_boosting_cv(
-    train: DataFrame,
-    numeric: Sequence[str],
-    categorical: Sequence[str],
-    label: str,
-    rounds: Sequence[int],
-    depths: Sequence[int],
-    fold_col: str,
-    folds: int,
-    seed: int = 42,
-    parallelism: int = DEFAULT_PARALLELISM,
-) -> tuple[PipelineModel, list[tuple[dict, float]], int]:
-    """Grid search over boosting rounds x depth on mean validation log loss; refit the best.
-
-    Candidates are ordered rounds-major (as the grid is written) and ties go
-    to the first.
-    """
-    rounds, depths = sorted(rounds), list(depths)
-    top = max(rounds)
-    encoded = EncodedFolds(train, numeric, categorical, label, fold_col, folds)
-    try:
-
-        def fold_losses(job: tuple[int, int]) -> tuple[int, int, list[float]]:
-            fold, depth = job
-            tr, va = encoded.sets[fold]
-            booster = boosted_trees_classifier(top, depth, label, seed).fit(tr)
-            # Spark's logistic boosting loss is twice the log loss of its probabilities.
-            staged = booster.evaluateEachIteration(va)
-            return fold, depth, [staged[r - 1] / 2.0 for r in rounds]
-
-        # Deepest (longest) fits first, and all of them at once: the fits are driver-bound, not core-bound.
-        jobs = [(f, d) for d in sorted(depths, reverse=True) for f in range(folds)]
-        totals: dict[tuple[int, int], float] = {}
-        for _, depth, losses in _pool_map(fold_losses, jobs, max(parallelism, len(jobs))):
-            for r, loss in zip(rounds, losses):
-                totals[(r, depth)] = totals.get((r, depth), 0.0) + loss / folds
-        results = [({"maxIter": r, "maxDepth": d}, totals[(r, d)]) for r in rounds for d in depths]
-        best = min(range(len(results)), key=lambda i: (results[i][1], i))
-        best_rounds, best_depth = results[best][0]["maxIter"], results[best][0]["maxDepth"]
-        final = Pipeline(
-            stages=encoding_stages(numeric, categorical) + [boosted_trees_classifier(best_rounds, best_depth, label, seed)]
-        ).fit(encoded.data)
-    finally:
-        encoded.release()
-    return final, results, best

@@ -18,9 +18,10 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tarmac.ml.boosting import boosted_grid_losses, fit_boosted_trees, score_boosted_trees
 from tarmac.ml.evaluation import classification_report, regression_report, score_classifier, score_regressor
 from tarmac.ml.models import BalancedLogisticRegression, BalancedRandomForestClassifier, RidgeRegression, random_forest_regressor
-from tarmac.ml.tuning import grid_search_cv, staged_boosting_cv
+from tarmac.ml.tuning import grid_search_cv
 from tarmac.operators.sampling import KEY, ROW_ID, assign_folds, exact_train_test_split
 from tarmac.plans.modeling import (
     LABEL,
@@ -85,11 +86,11 @@ def tune_forest_classifier(train: DataFrame, test: DataFrame) -> dict:
 
 
 def tune_boosted_classifier(train: DataFrame, test: DataFrame) -> dict:
-    model, cv, best = staged_boosting_cv(
-        train, NUMERIC_FEATURES, CATEGORICAL_FEATURES, LABEL, BOOSTED_ROUNDS, BOOSTED_DEPTHS, "fold", CLASSIFIER_FOLDS, SEED
-    )
-    report = classification_report(score_classifier(model, test, [LABEL]), LABEL)
-    return {**report, "best_rounds": int(cv[best][0]["maxIter"]), "best_depth": int(cv[best][0]["maxDepth"])}
+    losses = boosted_grid_losses(train, NUMERIC_FEATURES, CATEGORICAL_FEATURES, LABEL, "fold", CLASSIFIER_FOLDS, BOOSTED_ROUNDS, BOOSTED_DEPTHS)
+    best = losses.orderBy("mean_log_loss", "rounds", "depth").first()
+    model = fit_boosted_trees(train, NUMERIC_FEATURES, CATEGORICAL_FEATURES, LABEL, best["rounds"], best["depth"])
+    report = classification_report(score_boosted_trees(model, test, LABEL), LABEL)
+    return {**report, "best_rounds": best["rounds"], "best_depth": best["depth"]}
 
 
 def tune_forest_regressor(train: DataFrame, test: DataFrame) -> dict:

@@ -1,4 +1,4 @@
-"""Encoding and models: fixture cases, NumPy solutions of the objectives, persistence, boosting prefixes."""
+"""Encoding and models: fixture cases, NumPy solutions of the objectives, persistence."""
 
 import numpy as np
 import pytest
@@ -10,7 +10,7 @@ from pyspark.ml.linalg import Vectors
 
 from tarmac.ml.evaluation import importance_shares, score_classifier
 from tarmac.ml.features import PopulationStandardScaler, encoding_stages, feature_names
-from tarmac.ml.models import BalancedLogisticRegression, RidgeRegression, balanced_weight_column, boosted_trees_classifier
+from tarmac.ml.models import BalancedLogisticRegression, RidgeRegression, balanced_weight_column
 
 
 def test_population_scaling(spark):
@@ -104,22 +104,6 @@ def test_saved_pipeline_scores_the_same_and_ignores_partitioning(spark, scratch)
     assert a == b
 
 
-def test_boosted_model_with_fewer_rounds_is_a_prefix(spark):
-    rng = np.random.default_rng(1)
-    x = rng.normal(size=(200, 2))
-    y = (x[:, 0] + x[:, 1] ** 2 > 0.5).astype(float)
-    df = spark.createDataFrame([(Vectors.dense(x[i]), float(y[i])) for i in range(200)], ["features", "label"])
-    long = boosted_trees_classifier(6, 3, "label").fit(df)
-    short = boosted_trees_classifier(3, 3, "label").fit(df)
-    def shape(tree):
-        return tree.toDebugString.split("\n", 1)[1]
-
-    assert [shape(t) for t in long.trees[:3]] == [shape(t) for t in short.trees]
-    assert list(long.treeWeights[:3]) == list(short.treeWeights)
-    staged = long.evaluateEachIteration(df)
-    assert staged[2] == pytest.approx(short.evaluateEachIteration(df)[-1])
-
-
 def test_grid_search_matches_mllib_cross_validator(spark):
     from pyspark.ml.evaluation import RegressionEvaluator
     from pyspark.ml.tuning import CrossValidator

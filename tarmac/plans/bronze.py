@@ -4,8 +4,8 @@ Batch rules: a batch is N *observed* days in ascending order, rows with a
 NULL ``FlightDate`` belong to no batch and are not written, nothing is
 de-duplicated, and an unparseable date fails the load.
 
-Batches are counted anew for every load. A run writes all loads that the table lacks to one new folder,
-``run=<id>/load=<name>/batch_id=<n>``, in a single Spark job. Readers see only folders whose write has
+Batches are counted anew for every load, or for every run where a run brings many small loads such as files. A run writes all loads
+that the table lacks to one new folder, ``run=<number>.<id>/load=<name>/batch_id=<n>``, in a single Spark job. Readers see only folders whose write has
 committed, so a stop at any point leaves whole loads, and a restart writes the
 others again in full. Nothing is overwritten or deleted.
 """
@@ -15,7 +15,7 @@ from __future__ import annotations
 import uuid
 from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -24,7 +24,7 @@ from tarmac.operators.batching import batch_sizes, day_batch_calendar
 from tarmac.session import new_run_dir
 from tarmac.sources.flights import read_flight_csv, read_flight_records
 from tarmac.sources.schemas import BRONZE_SCHEMA, FLIGHT_RECORD_COLUMNS
-from tarmac.sources.tables import child_names, committed_folders, create_table
+from tarmac.sources.tables import child_names, committed_folders, create_table, staged_loads
 
 DEFAULT_BATCH_SIZE_DAYS = 7
 BRONZE_COLUMNS = FLIGHT_RECORD_COLUMNS + ["Date"]
@@ -38,14 +38,27 @@ def bronze_rows(records: DataFrame) -> DataFrame:
 
 def read_bronze(spark: SparkSession, path: str, load: str | None = None) -> DataFrame:
     """The stored rows, of one load when it is named; other loads' folders are then not read."""
-    runs = committed_folders(spark, path)
-    if not runs:
-        return spark.createDataFrame([], BRONZE_TABLE_SCHEMA)
-    schema = T.StructType([*BRONZE_TABLE_SCHEMA.fields, T.StructField("load", T.StringType())])
-    stored = spark.read.schema(schema).option("basePath", path).parquet(*runs)
+    stored = read_bronze_runs(spark, path)
     return (stored if load is None else stored.where(F.col("load") == load)).select(*BRONZE_COLUMNS, "batch_id")
 
 
+def read_bronze_runs(spark: SparkSession, path: str) -> DataFrame:
+    """The stored rows with their ``load`` and with ``load_no``, the number of the run that stored them, from 0."""
+    runs = committed_folders(spark, path)
+    schema = T.StructType([*BRONZE_TABLE_SCHEMA.fields, T.StructField("load", T.StringType()), T.StructField("run", T.StringType())])
+    stored = spark.read.schema(schema).option("basePath", path).parquet(*runs) if runs else spark.createDataFrame([], schema)
+    return stored.withColumn("load_no", F.substring_index("run", ".", 1).cast("long")).drop("run")
+
+
+def load_name(load: Column) -> Column:
+    return F.coalesce(load.cast("string"), F.lit("unnamed"))
+
+
+def observed_days(records: DataFrame, load: Column) -> list[tuple[str, str]]:
+    """Every load's flight dates: bounded by the calendar, not by the number of records."""
+    return [tuple(r) for r in records.where("FlightDate is not null").select(load_name(load), "FlightDate").distinct().collect()]
+
+
 class BronzeIngest:
     """Append loads to bronze, each in batches of ``batch_size_days`` of its distinct days."""
 
@@ -59,23 +72,27 @@ class BronzeIngest:
         folders = [name for run in committed_folders(self.spark, self.bronze_path) for name in child_names(self.spark, run)]
         return {unquote(name.removeprefix("load=")) for name in folders if name.startswith("load=")}
 
-    def run(self, records: DataFrame, load: Column) -> list[tuple[str, int]]:
+    def run(self, records: DataFrame, load: Column, batches_by_load: bool = True, days: list[tuple[str, str]] | None = None) -> list[tuple[str, int]]:
         """Store the loads the table lacks; returns their (load, batch) pairs.
 
-        ``load`` names each record's load. A name that is already stored is skipped whole, so a new delivery needs a name of its own.
+        ``load`` names each record's load; records without a name share the load ``unnamed``. A name that is already stored is
+        skipped whole, so a new delivery needs a name of its own. Without ``batches_by_load``, all loads of the run share their batches.
+        ``days``, when known, lists the loads' flight dates as of :func:`observed_days` and saves computing them.
         """
-        named = records.withColumn("load", load.cast("string"))
-        in_load = Window.partitionBy("load").orderBy("FlightDate")
-        # One row per load and observed day: bounded by the calendar, not by the number of records.
-        days = named.where("FlightDate is not null").select("load", "FlightDate").distinct()
-        batch = F.floor((F.row_number().over(in_load) - 1) / self.batch_size_days).cast("long")
+        named = records.withColumn("load", load_name(load))
         stored = self.stored_loads()
-        pending = [tuple(r) for r in days.withColumn("batch_id", batch).collect() if r["load"] not in stored]
+        pending = sorted(d for d in (observed_days(records, load) if days is None else days) if d[0] not in stored)
         if not pending:
             return []
+        places: dict = {}
+        for name, day in sorted(pending, key=lambda p: p[1]):
+            of_load = places.setdefault(name if batches_by_load else None, {})
+            of_load.setdefault(day, len(of_load) // self.batch_size_days)
+        pending = [(name, day, places[name if batches_by_load else None][day]) for name, day in pending]
         calendar = self.spark.createDataFrame(pending, "load string, FlightDate string, batch_id bigint")
         rows = bronze_rows(named).join(calendar, ["load", "FlightDate"]).select(*BRONZE_COLUMNS, "load", "batch_id")
-        create_table(rows, f"{self.bronze_path}/run={uuid.uuid4().hex}", ["load", "batch_id"])
+        number = len(committed_folders(self.spark, self.bronze_path))
+        create_table(rows, f"{self.bronze_path}/run={number:06d}.{uuid.uuid4().hex}", ["load", "batch_id"])
         return sorted({(name, number) for name, _, number in pending})
 
 
@@ -123,17 +140,32 @@ def bronze_day_batch_ingest(spark: SparkSession, input_dir: str) -> DataFrame:
 
 
 def bronze_successive_loads(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Append every delivery as a load with batches of its own; return the stored bronze rows."""
+    """Append every delivery to the table the earlier ones left, in batches of its own; return the stored bronze rows."""
     run = new_run_dir(spark, "bronze_successive_loads")
     ingest = BronzeIngest(spark, f"{run}/bronze")
-    ingest.run(read_flight_records(spark, input_dir), F.col("delivered_at"))
+    load_deliveries(ingest, read_flight_records(spark, input_dir), f"{run}/deliveries")
     return read_bronze(spark, ingest.bronze_path)
 
 
+def load_deliveries(ingest: BronzeIngest, records: DataFrame, staged: str) -> None:
+    """Load one delivery after another, oldest first. After a stop, a new call skips the stored ones."""
+    days: dict = {}
+    for delivered_at, day in records.where("FlightDate is not null").select("delivered_at", "FlightDate").distinct().collect():
+        days.setdefault(delivered_at, []).append(day)
+    for delivered_at, rows in staged_loads(records, "delivered_at", staged):
+        name = "unnamed" if delivered_at is None else str(delivered_at)
+        ingest.run(rows, F.lit(name), days=[(name, day) for day in days.get(delivered_at, [])])
+
+
 def load_csv_export(spark: SparkSession, export: str, bronze_path: str) -> DataFrame:
-    """Load a folder of CSV files, whatever their column orders, into bronze as one load; return the stored rows."""
-    BronzeIngest(spark, bronze_path).run(read_flight_csv(spark, export), F.lit(export))
-    return read_bronze(spark, bronze_path, export)
+    """Append the CSV files under ``export`` that bronze lacks, whatever their column orders; return all stored rows.
+
+    A file is known by its path below the folder, so the folder may grow between calls. The files of a call share their batches.
+    """
+    ingest = BronzeIngest(spark, bronze_path)
+    new = read_flight_csv(spark, export, ingest.stored_loads(), "file")
+    ingest.run(new, F.col("file"), batches_by_load=False)
+    return read_bronze_runs(spark, bronze_path).select(*BRONZE_COLUMNS, "load_no", "batch_id")
 
 
 def ingest_batch_summary(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -184,6 +216,14 @@ SELECT r.*, CAST(r.FlightDate AS DATE) AS Date, c.batch_id
 FROM flight_records r JOIN c ON CAST(r.FlightDate AS DATE) = c.Date
 """
 
+# Bronze after one delivery was loaded after another, each in batches of its own.
+SUCCESSIVE_LOADS_SQL = """
+WITH d AS (SELECT delivered_at, FlightDate, CAST((row_number() OVER (PARTITION BY delivered_at ORDER BY FlightDate) - 1) // 7 AS BIGINT) AS batch_id
+           FROM (SELECT DISTINCT delivered_at, FlightDate FROM flight_records WHERE FlightDate IS NOT NULL))
+SELECT r.*, CAST(r.FlightDate AS DATE) AS Date, batch_id
+FROM flight_records r JOIN d ON r.FlightDate = d.FlightDate AND r.delivered_at IS NOT DISTINCT FROM d.delivered_at
+"""
+
 # Rows per delivery by days between flight date and delivery.
 DELIVERY_LATENESS_PROFILE_SQL = """
 SELECT delivered_at,
@@ -202,3 +242,15 @@ CSV_EXPORT_BRONZE_SQL = f"""
 WITH b AS ({BRONZE_DAY_BATCH_INGEST_SQL})
 SELECT * REPLACE (nullif(DepTime, '') AS DepTime, nullif(ArrTime, '') AS ArrTime) FROM b
 """
+
+# Bronze after an export folder was loaded after every seventh file and once more at the end. Every run has batches of its own.
+GROWING_EXPORT_SQL = """
+WITH files AS (
+  SELECT source_file, CAST((row_number() OVER (ORDER BY source_file) - 1) // 7 AS BIGINT) AS load_no
+  FROM (SELECT DISTINCT source_file FROM flight_records)),
+r AS (SELECT * FROM flight_records JOIN files USING (source_file) WHERE FlightDate IS NOT NULL),
+d AS (SELECT load_no, FlightDate, CAST((row_number() OVER (PARTITION BY load_no ORDER BY FlightDate) - 1) // 7 AS BIGINT) AS batch_id
+      FROM (SELECT DISTINCT load_no, FlightDate FROM r))
+SELECT r.* EXCLUDE (load_no) REPLACE (nullif(DepTime, '') AS DepTime, nullif(ArrTime, '') AS ArrTime), CAST(FlightDate AS DATE) AS Date, load_no, batch_id
+FROM r JOIN d USING (load_no, FlightDate)
+"""

@@ -134,8 +134,61 @@ def cleaning_rule_rejections(spark: SparkSession, input_dir: str) -> DataFrame:
     )
 
 
+#: Delay minutes of the monthly report by the feed's columns.
+DELAY_CAUSES = {
+    "carrier_minutes": "CarrierDelay",
+    "weather_minutes": "WeatherDelay",
+    "nas_minutes": "NASDelay",
+    "security_minutes": "SecurityDelay",
+    "late_aircraft_minutes": "LateAircraftDelay",
+}
+
+
+def on_time_performance(records: DataFrame) -> DataFrame:
+    """Flights per month, carrier and origin by outcome, their punctual share and their delay minutes by cause.
+
+    A flight is a record in its last delivered version, found by a grouped maximum, so re-sent rows count once. Cancelled comes before
+    diverted, then late (15 minutes or more) and on time; ``unknown`` is what fits none.
+    """
+    keys = ["Year", "Month", "Marketing_Airline_Network", "Origin"]
+    facts = [*keys, "Cancelled", "Diverted", "ArrDelayMinutes", *DELAY_CAUSES.values()]
+    flights = records.groupBy("record_id").agg(F.max_by(F.struct(*facts), "delivered_at").alias("last")).select("last.*")
+    outcome = (
+        F.when(F.col("Cancelled") == 1, "cancelled")
+        .when(F.col("Diverted") == 1, "diverted")
+        .when(F.col("ArrDelayMinutes") >= PIPELINE_DELAY_THRESHOLD, "late")
+        .when(F.col("ArrDelayMinutes") < PIPELINE_DELAY_THRESHOLD, "on_time")
+        .otherwise("unknown")
+    )
+    counts = [F.count_if(outcome == name).alias(name) for name in ("cancelled", "diverted", "late", "on_time", "unknown")]
+    minutes = [F.sum(F.coalesce(column, F.lit(0.0))).alias(name) for name, column in DELAY_CAUSES.items()]
+    report = flights.groupBy(*keys).agg(F.count(F.lit(1)).alias("flights"), *counts, *minutes)
+    return report.select(*keys, "flights", "cancelled", "diverted", "late", "on_time", "unknown", (F.col("on_time") / F.col("flights")).alias("on_time_share"), *DELAY_CAUSES)
+
+
+def on_time_performance_report(spark: SparkSession, input_dir: str) -> DataFrame:
+    """The monthly on-time report per carrier and origin, stored as a table that each run replaces."""
+    base = f"{new_run_dir(spark, 'on_time_performance_report')}/on_time_report"
+    report = on_time_performance(read_flight_records(spark, input_dir))
+    replace_table(spark, report, base)
+    return read_current(spark, base).select(*report.columns)
+
+
 # Reference SQL (DuckDB, over the delivered records as ``flight_records``) ------------
 
+ON_TIME_PERFORMANCE_SQL = """
+WITH f AS (SELECT DISTINCT ON (record_id) * FROM flight_records ORDER BY record_id, delivered_at DESC),
+o AS (SELECT *, CASE WHEN Cancelled = 1 THEN 'cancelled' WHEN Diverted = 1 THEN 'diverted'
+                     WHEN ArrDelayMinutes >= 15 THEN 'late' WHEN ArrDelayMinutes < 15 THEN 'on_time' ELSE 'unknown' END AS outcome FROM f)
+SELECT Year, Month, Marketing_Airline_Network, Origin, count(*) AS flights,
+       count(*) FILTER (WHERE outcome = 'cancelled') AS cancelled, count(*) FILTER (WHERE outcome = 'diverted') AS diverted,
+       count(*) FILTER (WHERE outcome = 'late') AS late, count(*) FILTER (WHERE outcome = 'on_time') AS on_time,
+       count(*) FILTER (WHERE outcome = 'unknown') AS unknown, count(*) FILTER (WHERE outcome = 'on_time') / count(*) AS on_time_share,
+       sum(coalesce(CarrierDelay, 0)) AS carrier_minutes, sum(coalesce(WeatherDelay, 0)) AS weather_minutes, sum(coalesce(NASDelay, 0)) AS nas_minutes,
+       sum(coalesce(SecurityDelay, 0)) AS security_minutes, sum(coalesce(LateAircraftDelay, 0)) AS late_aircraft_minutes
+FROM o GROUP BY ALL
+"""
+
 ROUTE_DELAY_MART_SQL = f"""
 WITH silver AS ({SILVER_SQL})
 SELECT route, dep_hour, avg(ArrDelayMinutes) AS avg_arr_delay, avg(DepDelayMinutes) AS avg_dep_delay

@@ -37,6 +37,7 @@ from tarmac.sources.tables import (
     create_table,
     path_exists,
     read_table,
+    staged_loads,
     total_bytes,
 )
 
@@ -379,9 +380,10 @@ def read_latest_versions(spark: SparkSession, table: str) -> DataFrame:
 
 def silver_with_corrections(spark: SparkSession, input_dir: str) -> DataFrame:
     """Silver in which every record has its last delivered version; records whose last version fails the cleaning are gone."""
-    table = f"{new_run_dir(spark, 'silver_with_corrections')}/silver"
-    apply_versions(read_flight_records(spark, input_dir), table)
-    return read_latest_versions(spark, table)
+    run = new_run_dir(spark, "silver_with_corrections")
+    for _, delivery in staged_loads(read_flight_records(spark, input_dir), "delivered_at", f"{run}/deliveries"):
+        apply_versions(delivery, f"{run}/silver")
+    return read_latest_versions(spark, f"{run}/silver")
 
 
 def file_skipping(spark: SparkSession, before: str, after: str) -> DataFrame:

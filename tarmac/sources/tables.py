@@ -6,7 +6,10 @@ works on local disks, HDFS and object stores.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
@@ -33,16 +36,20 @@ def total_bytes(spark: SparkSession, path: str) -> int:
     return int(fs.getContentSummary(hpath).getLength())
 
 
-def data_file_count(spark: SparkSession, path: str) -> int:
-    """Number of Parquet data files under ``path``."""
+def data_files(spark: SparkSession, path: str) -> list[str]:
+    """All files under ``path`` in order of their names, without hidden ones and markers (names that begin with a dot or an underscore)."""
     fs, hpath = _fs_path(spark, path)
-    it = fs.listFiles(hpath, True)
-    n = 0
+    found, it = [], fs.listFiles(hpath, True)
     while it.hasNext():
-        name = it.next().getPath().getName()
-        if name.endswith(".parquet"):
-            n += 1
-    return n
+        file = it.next().getPath()
+        if not file.getName().startswith((".", "_")):
+            found.append(str(file.toString()))
+    return sorted(found)
+
+
+def data_file_count(spark: SparkSession, path: str) -> int:
+    """Number of Parquet data files under ``path``."""
+    return sum(name.endswith(".parquet") for name in data_files(spark, path))
 
 
 def child_names(spark: SparkSession, path: str) -> list[str]:
@@ -86,6 +93,17 @@ def create_table(df: DataFrame, path: str, partition_by: list[str] | None = None
     writer.parquet(path)
 
 
+def staged_loads(df: DataFrame, column: str, path: str) -> Iterator[tuple[object, DataFrame]]:
+    """Each value of ``column`` with its rows, ascending, rows without a value first.
+
+    The rows are stored once under ``path``, a new folder, so that each load reads its own part only.
+    """
+    create_table(df, path, [column])
+    rows = read_table(df.sparkSession, path, df.schema).select(df.columns)
+    for (value,) in rows.select(column).distinct().orderBy(column).collect():
+        yield value, rows.where(F.col(column).eqNullSafe(F.lit(value)))
+
+
 class VersionedTable:
     """A table whose rewrites go to a new version folder, then become current.
 

@@ -2,13 +2,15 @@
 
 import os
 
+import pytest
 from oracle import duckdb_rows, same_rows
 from pyspark.sql import functions as F
 
+from tarmac.plans.bronze import BronzeIngest, load_csv_export, load_deliveries, read_bronze_runs
 from tarmac.plans.modeling import weekly_delay_backtest
 from tarmac.plans.silver import apply_versions, file_skipping, read_latest_versions, silver_with_corrections
 from tarmac.plans.whole_run import NEXT_EXPORT_ROW_COUNTS_SQL, next_export_run
-from tarmac.sources.flights import read_flight_csv, read_flight_records
+from tarmac.sources.flights import csv_layouts, read_flight_csv, read_flight_records
 
 
 def test_csv_columns_bind_by_name_across_files(spark, scratch):
@@ -60,3 +62,60 @@ def test_next_export_updates_every_table_and_model(spark, data_root):
     folder = os.path.join(data_root, "sf0.001")
     ok, message = same_rows([tuple(r) for r in next_export_run(spark, folder).collect()], duckdb_rows(folder, NEXT_EXPORT_ROW_COUNTS_SQL)[1])
     assert ok, message
+
+
+def test_an_export_folder_may_grow_between_loads(spark, scratch):
+    def land(name, days):
+        with open(f"{scratch}/export/{name}", "w", encoding="utf-8") as f:
+            f.write("FlightDate,Origin\n" + "".join(f"2024-03-{d:02d},AAA\n" for d in days) + ",nowhere\n")
+
+    os.makedirs(f"{scratch}/export/sub folder+1")
+    land("sub folder+1/one.csv", range(1, 10))
+    first = load_csv_export(spark, f"{scratch}/export", f"{scratch}/bronze")
+    assert {(r.Date.day, r.load_no, r.batch_id) for r in first.collect()} == {(d, 0, (d - 1) // 7) for d in range(1, 10)}
+    land("two.csv", [5, 5])
+    land("three.csv", [6])
+    for _ in range(2):  # a call on an unchanged folder adds nothing
+        rows = load_csv_export(spark, f"{scratch}/export", f"{scratch}/bronze").collect()
+        assert len(rows) == 12 and sorted((r.Date.day, r.batch_id) for r in rows if r.load_no == 1) == [(5, 0), (5, 0), (6, 0)]
+
+
+def test_plain_csv_files_are_split_and_broken_lines_are_not(spark, scratch):
+    os.makedirs(f"{scratch}/raw")
+    for name, city in (("plain", '"Celle, ""X"""'), ("broken", '"Celle\nNord"')):
+        with open(f"{scratch}/raw/{name}.csv", "w", encoding="utf-8") as f:
+            f.write("Origin,OriginCityName\n" + "".join(f"A{i},{city}\n" for i in range(20_000)))
+    assert {key[1]: len(files) for key, files in csv_layouts(spark, f"{scratch}/raw").items()} == {False: 1, True: 1}
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "64k")
+    try:
+        rows = read_flight_csv(spark, f"{scratch}/raw", file_column="file")
+        tasks = {r[0]: r[1] for r in rows.select("file", F.spark_partition_id().alias("task")).groupBy("file").agg(F.count_distinct("task")).collect()}
+        assert tasks["plain.csv"] > 3 and tasks["broken.csv"] == 1
+        found = {(r[0], r[1]): r[2] for r in rows.groupBy("file", "OriginCityName").agg(F.count_distinct("Origin")).collect()}
+        assert found == {("plain.csv", 'Celle, "X"'): 20_000, ("broken.csv", "Celle\nNord"): 20_000}
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+
+
+def test_deliveries_are_loaded_one_by_one_and_resume_after_a_stop(spark, data_root, scratch):
+    folder = os.path.join(data_root, "sf0.001")
+    records = read_flight_records(spark, folder).where("delivered_at < '2024-03-08'")
+    records = records.unionByName(records.limit(3).withColumn("delivered_at", F.lit(None).cast("timestamp_ntz")))
+
+    class Stopped(BronzeIngest):
+        left = 3
+
+        def run(self, *args, **kwargs):
+            if not self.left:
+                raise KeyboardInterrupt
+            self.left -= 1
+            return super().run(*args, **kwargs)
+
+    with pytest.raises(KeyboardInterrupt):
+        load_deliveries(Stopped(spark, f"{scratch}/bronze"), records, f"{scratch}/first")
+    assert read_bronze_runs(spark, f"{scratch}/bronze").select("load_no").distinct().count() == 3
+    load_deliveries(BronzeIngest(spark, f"{scratch}/bronze"), records, f"{scratch}/second")
+    stored = read_bronze_runs(spark, f"{scratch}/bronze")
+    loads = stored.groupBy("load_no").agg(F.min("delivered_at"), F.max("delivered_at")).orderBy("load_no").collect()
+    assert all(r[1] == r[2] for r in loads) and [r[1] for r in loads[1:]] == sorted(r[1] for r in loads[1:]) and loads[0][1] is None
+    assert sorted(map(str, stored.select(records.columns).collect())) == sorted(map(str, records.where("FlightDate is not null").collect()))

@@ -13,6 +13,8 @@ CASES = [
     ("delay_feature_mart", gold.delay_feature_mart, gold.DELAY_FEATURE_MART_SQL),
     ("delay_label_balance", gold.delay_label_balance, gold.DELAY_LABEL_BALANCE_SQL),
     ("cleaning_rule_rejections", gold.cleaning_rule_rejections, gold.CLEANING_RULE_REJECTIONS_SQL),
+    ("on_time_performance_report", gold.on_time_performance_report, gold.ON_TIME_PERFORMANCE_SQL),
+    ("bronze_successive_loads", bronze.bronze_successive_loads, bronze.SUCCESSIVE_LOADS_SQL),
     ("merged_silver_route_mart", gold.merged_silver_route_mart, gold.MERGED_SILVER_ROUTE_MART_SQL),
     ("bronze_day_batch_ingest", bronze.bronze_day_batch_ingest, bronze.BRONZE_DAY_BATCH_INGEST_SQL),
     ("ingest_batch_summary", bronze.ingest_batch_summary, bronze.INGEST_BATCH_SUMMARY_SQL),

@@ -140,7 +140,7 @@ def traverse(grams: BlockGrams, counts: np.ndarray, tokens: int, words: int, str
     return base, score, known
 
 
-def score_documents(docs: DataFrame, order: int = 2, strength: float = 30.0) -> DataFrame:
+def score_documents(docs: DataFrame, order: int = 3, strength: float = 30.0) -> DataFrame:
     """Scores of every whole text under a model of the documents outside the held-out tenth.
 
     Returns ``doc_id``, ``held_out``, ``n_tokens``, ``n_known``, ``train_tokens``, ``base_score`` (single tokens) and

@@ -5,8 +5,8 @@ variable. In a leaf, a line's rarest words by position, at most a fifth of them,
 its template. Words with digits always count among that fifth; a line with more of them, such as a row of a
 number table, has no template and recurs only as the same text. Leaves that too few documents reach are cut off before any word of them is counted.
 
-A long line hardly comes about twice by chance, so it recurs from the second document on. Short ones are often
-ordinary phrases and need more documents.
+In fewer documents than a template needs, a line goes only where its very text recurs. A long line hardly comes about twice by chance, so
+that counts from the second document on; short ones are often ordinary phrases and stay.
 """
 
 from __future__ import annotations
@@ -21,12 +21,10 @@ FIELD = "<*>"
 
 
 def find_recurring_lines(lines: DataFrame, min_docs: int = 10, depth: int = 3, similar: float = 0.8, long_words: int = 8) -> DataFrame:
-    """``row``, ``line_no`` of the lines to drop: all of a recurring template, except its first.
+    """``row``, ``line_no`` of the lines to drop (some twice): all of a template in ``min_docs`` documents, except its first, and :func:`find_repeated_texts`.
 
-    A template recurs if it is seen in ``min_docs`` documents or, from ``long_words`` words on, in two of different text.
     ``lines`` has ``row`` (the document's key), ``copy`` (a key of its text), ``doc_id``, ``line_no`` and ``line``. The first
-    occurrence, by document id, stays, so no content is lost entirely. In fewer than ``min_docs`` documents it
-    also stays in exact copies of its document, which thus remain copies. Lines of one template
+    occurrence, by document id, stays, so no content is lost entirely. Lines of one template
     agree in at least the share ``similar`` of their words, not counting words with digits; other lines are templates of their own.
     """
     spark = lines.sparkSession
@@ -40,21 +38,19 @@ def find_recurring_lines(lines: DataFrame, min_docs: int = 10, depth: int = 3, s
         .withColumn("known", F.when(has_template, F.col("masked")).otherwise(F.col("words")))
         .select(
             "row",
-            "copy",
             "doc_id",
             "line_no",
-            F.when(F.size("known") >= long_words, min(2, min_docs)).otherwise(min_docs).alias("bound"),
             F.xxhash64(F.size("known"), F.when(has_template, F.slice("known", 1, depth)).otherwise(F.col("known"))).alias("leaf"),
             F.xxhash64("known").alias("content"),
             F.array_join("known", " ").alias("masked"),
         )
     )
     busy = (
-        parsed.groupBy("leaf", "bound", "row")
+        parsed.groupBy("leaf", "row")
         .agg(F.min("content").alias("low"), F.max("content").alias("high"))
-        .groupBy("leaf", "bound")
+        .groupBy("leaf")
         .agg(F.count("*").alias("docs"), (F.min("low") != F.max("high")).alias("mixed"))
-        .where(F.col("docs") >= F.col("bound"))
+        .where(F.col("docs") >= min_docs)
         .select("leaf", "mixed")
     )
     stored = new_run_dir(spark, "recurring-lines")
@@ -77,16 +73,29 @@ def find_recurring_lines(lines: DataFrame, min_docs: int = 10, depth: int = 3, s
     templates = by_line.select("content", F.xxhash64("leaf", constant).alias("template"))
 
     template = F.coalesce("template", "content").alias("template")
-    found = placed.join(templates, "content", "left").select("row", "copy", "doc_id", "line_no", "bound", template)
-    in_document = found.groupBy("template", "bound", "row", "copy").agg(F.min(F.struct("doc_id", "row", "line_no", "copy")).alias("first"))
-    recurring = (
-        in_document.groupBy("template", "bound")
-        .agg(F.count("*").alias("docs"), F.min("first").alias("first"), (F.min("copy") != F.max("copy")).alias("differ"))
-        .where((F.col("docs") >= min_docs) | (F.col("docs") >= F.col("bound")) & F.col("differ"))
-        .drop("bound")
+    found = placed.join(templates, "content", "left").select("row", "doc_id", "line_no", template)
+    in_document = found.groupBy("template", "row").agg(F.min(F.struct("doc_id", "row", "line_no")).alias("first"))
+    recurring = in_document.groupBy("template").agg(F.count("*").alias("docs"), F.min("first").alias("first")).where(F.col("docs") >= min_docs)
+    is_first = (F.col("row") == F.col("first.row")) & (F.col("line_no") == F.col("first.line_no"))
+    of_templates = found.join(recurring, "template").where(~is_first).select("row", "line_no")
+    return of_templates.unionByName(find_repeated_texts(lines, long_words))
+
+
+def find_repeated_texts(lines: DataFrame, long_words: int) -> DataFrame:
+    """``row``, ``line_no`` of lines of ``long_words`` words or more whose very text stands in an earlier document.
+
+    The first occurrence stays, and so it does in exact copies of its document, which thus remain copies.
+    """
+    blank = WORD.replace("^", "").removesuffix("+")
+    long = F.col("line").rlike(f"(?:{WORD}{blank}+){{{long_words - 1}}}{WORD}")
+    keyed = lines.where(long).select("row", "copy", "doc_id", "line_no", F.xxhash64("line").alias("text"))
+    repeated = (
+        keyed.groupBy("text")
+        .agg((F.min("copy") != F.max("copy")).alias("differ"), F.min(F.struct("doc_id", "row", "line_no", "copy")).alias("first"))
+        .where("differ")
     )
-    same_row = (F.col("row") == F.col("first.row")) | (F.col("docs") < min_docs) & (F.col("copy") == F.col("first.copy"))
-    return found.join(recurring, "template").where(~(same_row & (F.col("line_no") == F.col("first.line_no")))).select("row", "line_no")
+    is_first = (F.col("copy") == F.col("first.copy")) & (F.col("line_no") == F.col("first.line_no"))
+    return keyed.join(repeated, "text").where(~is_first).select("row", "line_no")
 
 
 def drop_recurring_lines(docs: DataFrame, min_docs: int = 10) -> DataFrame:

@@ -49,24 +49,46 @@ RULES = (
 LEDGER = "blob string, rules array<string>, findings array<struct<rule:string,start:int,end:int>>"
 
 
+#: Pieces of a text that are walked at once; arrays grow by copying, so short walks keep texts with very many findings fast.
+WALK = 256
+
+
 def _spans(text: Column, rule: Rule) -> Column:
     """``struct(rule, start, end)`` of the rule's findings in the text, in code points with exclusive ends.
 
-    The matches and the pieces between them add up to the text, so running lengths give the positions.
+    The matches and the pieces between them add up to the text, so running lengths give the positions. First the
+    starts of all walks are found, then the findings of each.
     """
     matches = F.regexp_extract_all(text, F.lit(rule.pattern), F.lit(0))
-    parts = F.arrays_zip(F.split(text, rule.pattern, -1).alias("gap"), matches.alias("match"))
     secret = lambda m: F.length(F.regexp_extract(m, rule.pattern, rule.secret) if rule.secret else m)
-    start = F.struct(F.lit(0).alias("at"), F.array().cast("array<struct<rule:string,start:int,end:int>>").alias("found"))
+    measured = F.transform(
+        F.arrays_zip(F.split(text, rule.pattern, -1).alias("gap"), matches.alias("match")),
+        lambda p: F.struct(
+            F.length(p["gap"]).alias("gap"), F.coalesce(F.length(p["match"]), F.lit(0)).alias("match"), F.coalesce(secret(p["match"]) >= rule.least, F.lit(False)).alias("kept")
+        ),
+    )
+    none = F.array().cast("array<struct<rule:string,start:int,end:int>>")
 
     def step(state: Column, part: Column) -> Column:
-        begin = state["at"] + F.length(part["gap"])
-        end = begin + F.coalesce(F.length(part["match"]), F.lit(0))
+        begin = state["at"] + part["gap"]
+        end = begin + part["match"]
         finding = F.struct(F.lit(rule.key).alias("rule"), begin.alias("start"), end.alias("end"))
-        kept = F.when(F.coalesce(secret(part["match"]) >= rule.least, F.lit(False)), F.array(finding)).otherwise(F.array())
-        return F.struct(end.alias("at"), F.concat(state["found"], kept).alias("found"))
-
-    return F.aggregate(parts, start, step, lambda state: state["found"])
+        return F.struct(end.alias("at"), F.when(part["kept"], F.concat(state["found"], F.array(finding))).otherwise(state["found"]).alias("found"))
+
+    def walk(starts: Column, parts: Column) -> Column:
+        piece = lambda number: F.slice(parts, number * WALK + 1, F.lit(WALK))
+        return F.flatten(
+            F.transform(starts, lambda at, number: F.aggregate(piece(number), F.struct(at.alias("at"), none.alias("found")), step, lambda state: state["found"]))
+        )
+
+    def starts(parts: Column) -> Column:
+        walks = F.sequence(F.lit(0), F.floor((F.size(parts) - 1) / WALK).cast("int"))
+        lengths = F.transform(walks, lambda n: F.aggregate(F.slice(parts, n * WALK + 1, F.lit(WALK)), F.lit(0), lambda total, p: total + p["gap"] + p["match"]))
+        grown = F.aggregate(lengths, F.array(F.lit(0)), lambda ends, length: F.concat(ends, F.array(F.element_at(ends, -1) + length)))
+        return F.slice(grown, 1, F.size(walks))
+
+    # Handed on as an element, the measured pieces are computed once.
+    return F.transform(F.array(measured), lambda parts: walk(starts(parts), parts))[0]
 
 
 def findings(text: Column, seen: Column, rules: tuple[Rule, ...]) -> Column:

@@ -105,7 +105,9 @@ class RidgeRegression(Estimator, HasFeaturesCol, HasLabelCol, DefaultParamsReada
             regParam=reg,
             standardization=False,
             fitIntercept=True,
-            solver="normal",
+            solver="auto",  # normal equations up to 4,096 features, iterations beyond
+            maxIter=1000,
+            tol=1e-10,
         )
         return lr.fit(dataset)
 

@@ -41,6 +41,7 @@ from tarmac.ml.evaluation import (
 )
 from tarmac.ml.features import encoding_stages, feature_columns
 from tarmac.ml.models import BalancedLogisticRegression, RidgeRegression
+from tarmac.ml.ridge import ridge_grid_mse
 from tarmac.ml.tuning import grid_search_cv
 from tarmac.operators.sampling import KEY, ROW_ID, assign_folds, exact_train_test_split
 from tarmac.plans.gold import PIPELINE_DELAY_THRESHOLD, feature_mart_from_records, silver_from_records
@@ -175,13 +176,20 @@ def regression_task(mart: DataFrame) -> TaskResult:
     """Plain split, 3-fold grid search over alpha, refit, held-out evaluation."""
     numeric, categorical = task_features(mart)
     data = split_for_task(mart, None, TASK_FOLDS)
-    est = RidgeRegression(labelCol=TARGET)
-    grid = [{est.alpha: a} for a in RIDGE_ALPHA]
-    model, cv, best = grid_search_cv(data.train, numeric, categorical, est, grid, mse_evaluator(), "fold", TASK_FOLDS)
+    model, cv, best = tuned_ridge(data.train, numeric, categorical, TASK_FOLDS, RIDGE_ALPHA)
     report = regression_report(score_regressor(model, data.test, [TARGET]), TARGET)
     return TaskResult(model, cv, cv[best][0], report, data.train_rows, data.test_rows, {"features": (numeric, categorical)})
 
 
+def tuned_ridge(train: DataFrame, numeric: list[str], categorical: list[str], folds: int, alphas: list[float]) -> tuple[PipelineModel, list[tuple[dict, float]], int]:
+    """Ridge with the penalty of least cross-validated error (the first of equals), refitted on all of ``train``; also every penalty's error."""
+    (category,) = categorical
+    errors = ridge_grid_mse(train, numeric, category, TARGET, "fold", folds, alphas)
+    best = min(range(len(alphas)), key=errors.__getitem__)
+    model = Pipeline(stages=[*encoding_stages(numeric, categorical), RidgeRegression(labelCol=TARGET, alpha=alphas[best])]).fit(train)
+    return model, [({"alpha": a}, e) for a, e in zip(alphas, errors, strict=True)], best
+
+
 def run_classifier_tuning(spark: SparkSession, input_dir: str) -> str:
     """The classification task on the feature mart built from ``input_dir``; returns the run's folder."""
     mart = feature_mart_from_records(spark, input_dir, PIPELINE_DELAY_THRESHOLD)

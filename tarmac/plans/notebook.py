@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from tarmac.ml.boosting import boosted_grid_losses, fit_boosted_trees, score_boosted_trees
 from tarmac.ml.evaluation import classification_report, regression_report, score_classifier, score_regressor
-from tarmac.ml.models import BalancedLogisticRegression, BalancedRandomForestClassifier, RidgeRegression, random_forest_regressor
+from tarmac.ml.models import BalancedLogisticRegression, BalancedRandomForestClassifier, random_forest_regressor
 from tarmac.ml.tuning import grid_search_cv
 from tarmac.operators.sampling import KEY, ROW_ID, assign_folds, exact_train_test_split
 from tarmac.plans.modeling import (
@@ -34,6 +34,7 @@ from tarmac.plans.modeling import (
     mse_evaluator,
     save_report,
     task_runs,
+    tuned_ridge,
 )
 from tarmac.plans.preparation import notebook_sample
 from tarmac.sources.schemas import CATEGORICAL_FEATURES, NUMERIC_FEATURES
@@ -106,9 +107,7 @@ def tune_forest_regressor(train: DataFrame, test: DataFrame) -> dict:
 
 def tune_ridge(train: DataFrame, test: DataFrame) -> dict:
     folded = assign_folds(train, NOTEBOOK_RIDGE_FOLDS, SEED)
-    est = RidgeRegression(labelCol=TARGET)
-    grid = [{est.alpha: a} for a in NOTEBOOK_RIDGE_ALPHA]
-    model, cv, best = grid_search_cv(folded, NUMERIC_FEATURES, CATEGORICAL_FEATURES, est, grid, mse_evaluator(), "fold", NOTEBOOK_RIDGE_FOLDS)
+    model, cv, best = tuned_ridge(folded, NUMERIC_FEATURES, CATEGORICAL_FEATURES, NOTEBOOK_RIDGE_FOLDS, NOTEBOOK_RIDGE_ALPHA)
     report = regression_report(score_regressor(model, test, [TARGET]), TARGET)
     return {**report, "best_alpha": float(cv[best][0]["alpha"])}
 

@@ -10,15 +10,15 @@ from tarmac.session import new_run_dir
 from tarmac.sources.schemas import BRONZE_SCHEMA
 from tarmac.sources.flights import flight_records_path
 from tarmac.sources.tables import child_names, read_current, read_table
-from tarmac.streaming.flights import StreamingSilverMerge, record_stream, start_bronze_append, start_route_mart
+from tarmac.streaming.flights import BATCH_BYTES, StreamingSilverMerge, record_stream, start_bronze_append, start_route_mart
 
 
-def stored_record_stream(spark: SparkSession, input_dir: str, files_per_trigger: int | None = 1) -> DataFrame:
-    """The delivered records as a stream, whether the table is one file or a folder of files."""
+def stored_record_stream(spark: SparkSession, input_dir: str, bytes_per_trigger: int | None = BATCH_BYTES) -> DataFrame:
+    """The delivered records as a stream, whether the table is one file or a folder of files; with None, all of them in one micro-batch."""
     table = flight_records_path(input_dir)
     if child_names(spark, table) == [table.rsplit("/", 1)[1]]:
-        return record_stream(spark, input_dir.rstrip("/"), "flight_records*.parquet", files_per_trigger)
-    return record_stream(spark, table, files_per_trigger=files_per_trigger)
+        return record_stream(spark, input_dir.rstrip("/"), "flight_records*.parquet", None, bytes_per_trigger)
+    return record_stream(spark, table, files_per_trigger=None, bytes_per_trigger=bytes_per_trigger)
 
 
 def streaming_bronze_append(spark: SparkSession, input_dir: str) -> DataFrame:

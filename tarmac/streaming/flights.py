@@ -28,14 +28,23 @@ from tarmac.sources.schemas import FLIGHT_RECORD_SCHEMA, SILVER_MERGE_KEYS
 from tarmac.sources.tables import VersionedTable, append_table, path_exists, replace_table
 
 
-def record_stream(spark: SparkSession, directory: str, file_glob: str = "*.parquet", files_per_trigger: int | None = 1) -> DataFrame:
+# What a micro-batch takes of a backlog. Every batch costs a fixed number of tasks, so small ones would make many files slow.
+BATCH_BYTES = 1 << 30
+
+
+def record_stream(
+    spark: SparkSession, directory: str, file_glob: str = "*.parquet", files_per_trigger: int | None = 1, bytes_per_trigger: int | None = None
+) -> DataFrame:
     """Delivered records read as a stream of the Parquet files landing in ``directory``.
 
     Files whose names match ``file_glob`` are picked up in arrival order, one
-    per micro-batch by default; with ``files_per_trigger`` None, all that have landed.
+    per micro-batch by default; with ``files_per_trigger`` None, all that have landed. With ``bytes_per_trigger``, a
+    micro-batch instead takes files up to that size together, and always at least one.
     """
     reader = spark.readStream.schema(FLIGHT_RECORD_SCHEMA).option("pathGlobFilter", file_glob)
-    if files_per_trigger:
+    if bytes_per_trigger:
+        reader = reader.option("maxBytesPerTrigger", bytes_per_trigger)
+    elif files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", files_per_trigger)
     return reader.parquet(directory)
 

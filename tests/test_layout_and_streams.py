@@ -10,7 +10,7 @@ from tarmac.plans.bronze import bronze_rows
 from tarmac.plans.silver import optimize_silver_layout, read_silver, silver_rows
 from tarmac.sources.flights import read_flight_records
 from tarmac.sources.schemas import SILVER_PARTITION_COLUMNS
-from tarmac.sources.tables import VersionedTable, create_table, data_file_count, read_current, read_table
+from tarmac.sources.tables import VersionedTable, child_names, create_table, data_file_count, read_current, read_table
 from tarmac.streaming.flights import StreamingSilverMerge, record_stream, start_bronze_append, start_route_mart
 
 
@@ -131,3 +131,10 @@ def test_a_delivery_may_span_micro_batches(spark, data_root, scratch):
     merger.apply_batch(records, epoch - 1)  # replayed after a restart
     got = read_silver(spark, merger.table.current_path())
     assert Counter(map(tuple, got.collect())) == Counter(map(tuple, replayed_silver(records).collect()))
+
+
+def test_streams_take_many_small_files_in_one_micro_batch(spark, data_root, scratch):
+    records = read_flight_records(spark, os.path.join(data_root, "sf0.001"))
+    records.repartition(6).write.parquet(f"{scratch}/flight_records.parquet")
+    start_route_mart(spark, streams.stored_record_stream(spark, scratch), f"{scratch}/mart", f"{scratch}/cp").awaitTermination()
+    assert [name for name in child_names(spark, f"{scratch}/cp/commits") if name.isdigit()] == ["0"]

@@ -90,6 +90,16 @@ def test_layout_splits_a_hot_group_of_identical_rows(spark):
     assert len(sizes) == 4 and max(sizes) < 0.4 * 40000 and sum(sizes) == 40000
 
 
+def test_layout_limits_the_rows_a_task_sorts(spark):
+    from tarmac.operators.layout import clustered_compacted
+
+    # Rows that compress so well that one file would hold them all.
+    df = spark.range(40000).select(F.lit("2024-03-01").alias("FlightDate"), F.lit("AAABBB").alias("route"))
+    out = clustered_compacted(df, ["FlightDate"], ["route"], [], 1000, input_rows=40000, task_rows=10000)
+    sizes = [r[1] for r in out.groupBy(F.spark_partition_id()).count().collect()]
+    assert len(sizes) == 4 and max(sizes) < 0.4 * 40000 and sum(sizes) == 40000
+
+
 def test_stream_append_fails_on_an_unparseable_date(spark, data_root, scratch):
     import pytest
     from pyspark.errors import StreamingQueryException

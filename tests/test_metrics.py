@@ -6,7 +6,9 @@ import random
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
+from tarmac.ml.evaluation import classification_report
 from tarmac.operators.metrics import confusion_metrics, exact_roc_auc, mean_log_loss, regression_metrics
 
 
@@ -106,3 +108,17 @@ def test_auc_is_exact_beside_an_outlying_score(spark):
     rows = [(float(rnd.randint(0, 1)), rnd.random()) for _ in range(400)] + [(1.0, 1e9)]
     got = exact_roc_auc(spark.createDataFrame(rows, "actual double, probability double"), []).first()
     assert got.roc_auc == pytest.approx(brute_auc(rows)) and got.scored_rows == 401
+
+
+def test_a_report_scores_every_row_once(spark):
+    scored = spark.sparkContext.accumulator(0)
+
+    @F.udf("double")
+    def probability(x):
+        scored.add(1)
+        return x / 100
+
+    rows = spark.range(100).select((F.col("id") % 2).cast("int").alias("label"), probability("id").alias("probability"), F.lit(1).alias("prediction"))
+    report = classification_report(rows, "label")
+    assert report["test_rows"] == 100 and report["roc_auc"] == pytest.approx(0.51)
+    assert scored.value == 100

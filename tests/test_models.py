@@ -11,6 +11,7 @@ from pyspark.ml.linalg import Vectors
 from tarmac.ml.evaluation import importance_shares, score_classifier
 from tarmac.ml.features import PopulationStandardScaler, encoding_stages, feature_names
 from tarmac.ml.models import BalancedLogisticRegression, RidgeRegression, balanced_weight_column
+from tarmac.plans.modeling import held_out_rows
 
 
 def test_population_scaling(spark):
@@ -172,3 +173,8 @@ def test_landed_rows_without_a_distance_get_no_score(spark):
     got = {r.line_no: (r.probability, r.prediction) for r in score_landed(model, landed.union(missing)).collect()}
     assert len(got) == 41 and got.pop(-1) == (None, None)
     assert all(0 < p < 1 and c == int(p > 0.5) for p, c in got.values())
+
+
+def test_held_out_rows_are_those_stored_with_the_run(spark, scratch):
+    spark.createDataFrame([(1, 0.5)], "is_delayed int, Distance double").write.parquet(f"{scratch}/run/held_out")
+    assert [tuple(r) for r in held_out_rows(spark, f"{scratch}/no-input", f"{scratch}/run").collect()] == [(1, 0.5)]

@@ -82,3 +82,13 @@ def test_five_folds_are_near_equal_per_class(rows):
 def test_split_does_not_depend_on_how_the_input_is_split(spark, rows):
     first, second = (exact_train_test_split(df, 0.2, 42).where("split = 'test'").select(*rows.columns) for df in (rows, rows.repartition(7)))
     assert Counter(map(tuple, first.collect())) == Counter(map(tuple, second.collect()))
+
+
+def test_folds_of_a_split_keep_its_keys(rows, monkeypatch):
+    split = exact_train_test_split(rows, 0.2, 42, stratify="label")
+    monkeypatch.setattr("tarmac.operators.sampling.with_random_key", None)  # keying the rows again would fail
+    out = assign_folds(split.where(F.col("split") == "train"), 3, 42, stratify="label")
+    sizes = Counter((r.label, r.fold) for r in out.collect())
+    for label in (0, 1):
+        of_label = [sizes[label, fold] for fold in range(3)]
+        assert min(of_label) > 0 and max(of_label) - min(of_label) <= 1

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tarmac.plans import streams
 from tarmac.plans.bronze import bronze_rows
-from tarmac.plans.silver import optimize_silver_layout, read_silver, silver_rows
+from tarmac.plans.silver import file_ranges, optimize_silver_layout, read_silver, silver_rows
 from tarmac.sources.flights import read_flight_records
 from tarmac.sources.schemas import SILVER_PARTITION_COLUMNS
 from tarmac.sources.tables import VersionedTable, child_names, create_table, data_file_count, read_current, read_table
@@ -148,3 +148,11 @@ def test_streams_take_many_small_files_in_one_micro_batch(spark, data_root, scra
     records.repartition(6).write.parquet(f"{scratch}/flight_records.parquet")
     start_route_mart(spark, streams.stored_record_stream(spark, scratch), f"{scratch}/mart", f"{scratch}/cp").awaitTermination()
     assert [name for name in child_names(spark, f"{scratch}/cp/commits") if name.isdigit()] == ["0"]
+
+
+def test_file_ranges_count_before_they_sort(spark, scratch):
+    spark.createDataFrame([("BA",), ("AB",), ("AB",), (None,)], "route string").coalesce(1).write.parquet(f"{scratch}/rows")
+    ranges = file_ranges(spark.read.parquet(f"{scratch}/rows"))
+    assert [(r["first"], r["last"], r["rows"]) for r in ranges.collect()] == [("AB", "BA", 4)]
+    plan = ranges._jdf.queryExecution().sparkPlan().toString().splitlines()
+    assert "HashAggregate" in [line for line in plan if "Aggregate" in line][-1]

@@ -4,6 +4,7 @@ import numpy as np
 import pytest
 from pyspark.ml.evaluation import MulticlassClassificationEvaluator
 
+from tarmac.ml import logistic
 from tarmac.ml.logistic import logistic_grid_log_loss
 from tarmac.ml.models import BalancedLogisticRegression
 from tarmac.ml.tuning import grid_search_cv
@@ -34,3 +35,11 @@ def test_tuning_does_not_run_a_fit_per_fold_and_candidate(spark, monkeypatch):
     monkeypatch.setattr(BalancedLogisticRegression, "_fit", lambda self, rows: fits.append(1) or fit(self, rows))
     _, losses, best = tuned_logistic(sample_rows(spark), ["distance", "hour"], ["origin"], 3, [(c, m) for c in (1.0, 10.0) for m in (100, 300)])
     assert len(fits) == 1 and len(losses) == 4 and best % 2 == 0
+
+
+def test_passes_read_blocks_instead_of_single_rows(spark, monkeypatch):
+    read, sums = [], logistic.loss_sums
+    monkeypatch.setattr(logistic, "loss_sums", lambda rows, *rest: read.append(rows.count()) or sums(rows, *rest))
+    rows = sample_rows(spark).coalesce(2)
+    logistic_grid_log_loss(rows, ["distance", "hour"], "origin", "is_delayed", "fold", 3, [(1.0, 100)])
+    assert len(read) > 2 and max(read) <= 2

@@ -10,6 +10,7 @@ from tarmac.plans.bronze import BronzeIngest, load_csv_export, load_deliveries,
 from tarmac.plans.modeling import weekly_delay_backtest
 from tarmac.plans.silver import apply_versions, file_skipping, read_latest_versions, silver_with_corrections
 from tarmac.plans.whole_run import NEXT_EXPORT_ROW_COUNTS_SQL, next_export_run
+from tarmac.sources import tables
 from tarmac.sources.flights import csv_layouts, read_flight_csv, read_flight_records
 
 
@@ -119,3 +120,11 @@ def test_deliveries_are_loaded_one_by_one_and_resume_after_a_stop(spark, data_ro
     loads = stored.groupBy("load_no").agg(F.min("delivered_at"), F.max("delivered_at")).orderBy("load_no").collect()
     assert all(r[1] == r[2] for r in loads) and [r[1] for r in loads[1:]] == sorted(r[1] for r in loads[1:]) and loads[0][1] is None
     assert sorted(map(str, stored.select(records.columns).collect())) == sorted(map(str, records.where("FlightDate is not null").collect()))
+
+
+def test_a_large_delivery_is_staged_in_files_that_tasks_can_share(spark, scratch, monkeypatch):
+    monkeypatch.setattr(tables, "STAGED_FILE_ROWS", 10)
+    rows = spark.range(100).withColumn("part", F.lit("one"))
+    ((value, staged),) = tables.staged_loads(rows, "part", f"{scratch}/staged")
+    assert value == "one" and sorted(r[0] for r in staged.collect()) == list(range(100))
+    assert tables.data_file_count(spark, f"{scratch}/staged") >= 10

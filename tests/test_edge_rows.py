@@ -3,7 +3,9 @@
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
+from test_plans import plan_text
 
+from tarmac.functions.parsing import strict_iso_date, valid_iso_date
 from tarmac.operators.aggregates import grouped_means
 from tarmac.operators.batching import batch_sizes, day_batch_calendar
 from tarmac.operators.merge import insert_only_merge
@@ -122,3 +124,12 @@ def test_csv_files_round_trip_to_typed_records(spark, data_root, scratch):
         return Counter(tuple(None if v == "" else v for v in r) for r in rows)
 
     assert norm(back.collect()) == norm(records.collect())
+
+
+def test_dates_are_read_strictly_and_without_a_date_format(spark):
+    good, bad = ["2024-02-29", "0001-01-01", "9999-12-31"], ["2023-02-29", "2024-1-01", "2024-01-01\n", " 2024-01-01", "2024-01-01T00", "+2024-01-01", ""]
+    rows = spark.createDataFrame([(t,) for t in [*good, *bad, None]], "day string")
+    assert {r.day for r in rows.where(valid_iso_date(F.col("day"))).collect()} == set(good)
+    dates = rows.where(F.col("day").isin(good) | F.col("day").isNull()).select("day", strict_iso_date(F.col("day")).alias("date"))
+    assert all((r.date and r.date.isoformat()) == r.day for r in dates.collect())
+    assert "gettimestamp" not in plan_text(dates).lower()  # a format takes longer to apply than all else a load does with a row

@@ -3,13 +3,15 @@
 import os
 from collections import Counter
 
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
+from test_plans import plan_text
 
-from tarmac.plans import streams
+from tarmac.plans import bronze, streams
 from tarmac.plans.bronze import bronze_rows
 from tarmac.plans.silver import file_ranges, optimize_silver_layout, read_silver, silver_rows
 from tarmac.sources.flights import read_flight_records
-from tarmac.sources.schemas import SILVER_PARTITION_COLUMNS
+from tarmac.sources.schemas import FLIGHT_RECORD_COLUMNS, SILVER_PARTITION_COLUMNS
 from tarmac.sources.tables import VersionedTable, child_names, create_table, data_file_count, read_current, read_table
 from tarmac.streaming.flights import StreamingSilverMerge, record_stream, start_bronze_append, start_route_mart
 
@@ -156,3 +158,12 @@ def test_file_ranges_count_before_they_sort(spark, scratch):
     assert [(r["first"], r["last"], r["rows"]) for r in ranges.collect()] == [("AB", "BA", 4)]
     plan = ranges._jdf.queryExecution().sparkPlan().toString().splitlines()
     assert "HashAggregate" in [line for line in plan if "Aggregate" in line][-1]
+
+
+def test_a_load_shuffles_its_rows_once_and_writes_them_unsorted(spark, scratch, monkeypatch):
+    setting, seen, write = "spark.sql.maxConcurrentOutputFileWriters", [], DataFrameWriter.parquet
+    monkeypatch.setattr(DataFrameWriter, "parquet", lambda self, path: seen.append((int(spark.conf.get(setting)), plan_text(self._df))) or write(self, path))
+    records = spark.createDataFrame([(i, f"2024-01-{i % 20 + 1:02d}") for i in range(100)], "record_id long, FlightDate string")
+    bronze.BronzeIngest(spark, f"{scratch}/bronze").run(records.select(*[F.col(c) if c in records.columns else F.lit(None).alias(c) for c in FLIGHT_RECORD_COLUMNS]), F.lit("all"))
+    ((files, plan),) = seen
+    assert files > 0 and "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan and plan.count("hashpartitioning(") == 1

@@ -6,6 +6,7 @@ import pytest
 from oracle import duckdb_rows, same_rows
 from pyspark.sql import functions as F
 
+from tarmac.plans import silver
 from tarmac.plans.bronze import BronzeIngest, load_csv_export, load_deliveries, read_bronze_runs
 from tarmac.plans.modeling import weekly_delay_backtest
 from tarmac.plans.silver import apply_versions, file_skipping, read_latest_versions, silver_with_corrections
@@ -128,3 +129,13 @@ def test_a_large_delivery_is_staged_in_files_that_tasks_can_share(spark, scratch
     ((value, staged),) = tables.staged_loads(rows, "part", f"{scratch}/staged")
     assert value == "one" and sorted(r[0] for r in staged.collect()) == list(range(100))
     assert tables.data_file_count(spark, f"{scratch}/staged") >= 10
+
+
+def test_newest_versions_are_found_by_tasks_of_bounded_size(spark, scratch, monkeypatch):
+    monkeypatch.setattr(silver, "VERSIONS_PER_TASK", 100)
+    day, sent = "2024-01-01", F.expr("timestamp_ntz'2024-01-02' + make_interval(0, 0, 0, 0, 0, 0, id)")
+    versions = spark.range(1000).select(F.when(F.col("id") < 600, 0).otherwise(F.col("id")).alias("record_id"), sent.alias("delivered_at"), F.lit(day).alias("FlightDate"), F.col("id").cast("double").alias("ArrDelayMinutes"), F.lit(True).alias("kept"))
+    tables.append_table(versions, f"{scratch}/silver", ["FlightDate"])
+    newest = silver.read_latest_versions(spark, f"{scratch}/silver")
+    assert newest.rdd.getNumPartitions() == 10
+    assert {r.record_id: r.ArrDelayMinutes for r in newest.collect()} == {0: 599.0} | {i: float(i) for i in range(600, 1000)}
